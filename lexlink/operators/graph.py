@@ -19,13 +19,22 @@ from lexlink.runtime import broadcast_if_small
 NULL, BLANK, NO_COLON, BAD_ID, ACCEPTED = "null", "blank", "no_colon", "bad_id", "accepted"
 
 
-def _pieces(line: Column) -> tuple[Column, Column, Column]:
-    """Trimmed line, raw source text and the trimmed non-empty target pieces."""
+# One target piece: an id with optional control characters (U+0000..U+001F) around it.
+_ID_PIECE = r"[\x00-\x1f]*+[+-]?[0-9]++[\x00-\x1f]*+"
+# A target segment whose every space-separated piece is an id. Possessive
+# quantifiers keep the match linear on lines with thousands of targets.
+VALID_TARGETS = rf"^ *+(?:{_ID_PIECE}(?: ++|$))*+$"
+_ID_DIGITS = r"[+-]?[0-9]+"
+# A digit run with 19 or more significant digits: the only ids that can leave the 64-bit range.
+_LONG_DIGITS = r"[1-9][0-9]{18}"
+
+
+def _split_line(line: Column) -> tuple[Column, Column, Column]:
+    """Trimmed line, trimmed source text and the text between the first and second ':'."""
     trimmed = java_trim(line)
     source = java_trim(F.substring_index(trimmed, ":", 1))
     middle = F.substring_index(F.substring_index(trimmed, ":", 2), ":", -1)
-    pieces = F.transform(F.filter(F.split(middle, " "), lambda p: p != ""), java_trim)
-    return trimmed, source, pieces
+    return trimmed, source, middle
 
 
 def classify_links(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -34,16 +43,22 @@ def classify_links(lines: DataFrame, line_col: str = "line", id_col: str = "line
     A row is blank when empty after trimming, ``no_colon`` without a ':',
     ``bad_id`` when the source or any target piece is not a signed 64-bit
     decimal, else accepted. Text after a second ':' is ignored.
+
+    The target segment is checked with one regex and its ids are cut out
+    and cast as a whole array. The range check on that array runs only for
+    segments holding a digit run long enough to overflow.
     """
     line = F.col(line_col)
-    trimmed, source, pieces = _pieces(line)
+    trimmed, source, middle = _split_line(line)
     src = parse_id(source)
-    targets = F.transform(pieces, parse_id)
+    targets = F.regexp_extract_all(middle, F.lit(_ID_DIGITS), 0).try_cast("array<bigint>")
+    overflow = middle.rlike(_LONG_DIGITS) & (
+        F.size(F.array_compact(targets)) != F.size(targets))
     status = (
         F.when(line.isNull(), F.lit(NULL))
         .when(trimmed == "", F.lit(BLANK))
         .when(F.instr(trimmed, ":") == 0, F.lit(NO_COLON))
-        .when(src.isNull() | ~F.forall(targets, lambda t: t.isNotNull()), F.lit(BAD_ID))
+        .when(src.isNull() | ~middle.rlike(VALID_TARGETS) | overflow, F.lit(BAD_ID))
         .otherwise(F.lit(ACCEPTED))
     )
     return lines.select(
@@ -58,7 +73,8 @@ def classify_links_str(lines: DataFrame, line_col: str = "line", id_col: str = "
     Any text is an id here, so only blank and colon-less rows fail.
     """
     line = F.col(line_col)
-    trimmed, source, pieces = _pieces(line)
+    trimmed, source, middle = _split_line(line)
+    pieces = F.regexp_extract_all(middle, F.lit("[^ ]+"), 0)
     status = (
         F.when(line.isNull(), F.lit(NULL))
         .when(trimmed == "", F.lit(BLANK))
@@ -67,7 +83,8 @@ def classify_links_str(lines: DataFrame, line_col: str = "line", id_col: str = "
     )
     return lines.select(
         F.col(id_col).alias("line_id"), line.alias("line"), status.alias("status"),
-        F.lower(source).alias("src"), F.transform(pieces, F.lower).alias("targets"),
+        F.lower(source).alias("src"),
+        F.transform(pieces, lambda p: F.lower(java_trim(p))).alias("targets"),
     )
 
 
@@ -106,13 +123,11 @@ def explode_links(adj: DataFrame) -> DataFrame:
 def link_contributions(adj: DataFrame) -> DataFrame:
     """``(page, w INT)``: a 0 for each row's source and a 1 per target occurrence.
 
-    Built with one ``inline`` over each row, so the adjacency is scanned once.
+    One ``posexplode`` over ``[src] + targets`` per row: position 0 is the
+    source mark, so the adjacency is scanned once and no lambda runs.
     """
-    marks = F.concat(
-        F.array(F.struct(F.col("src").alias("page"), F.lit(0).alias("w"))),
-        F.transform("targets", lambda t: F.struct(t.alias("page"), F.lit(1).alias("w"))),
-    )
-    return adj.select(F.inline(marks))
+    marks = adj.select(F.posexplode(F.concat(F.array("src"), F.col("targets"))).alias("i", "page"))
+    return marks.select("page", F.when(F.col("i") == 0, 0).otherwise(1).cast("int").alias("w"))
 
 
 def in_degree(adj: DataFrame) -> DataFrame:

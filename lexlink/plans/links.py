@@ -20,6 +20,7 @@ from lexlink.operators import graph as G
 from lexlink.operators import ranking as R
 from lexlink.plans.titles import DEFAULT_N, WIDE_N
 from lexlink.sources import text as io
+from lexlink.runtime import spread
 from lexlink.sources.tables import table
 
 # Quantiles reported for the in-degree distribution.
@@ -60,12 +61,17 @@ def in_degree_histogram(adj: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- table folders
 
+def _crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl lines, spread over all cores when the table arrives in few splits."""
+    return spread(table(spark, folder, "link_lines").select("line_id", "line"))
+
+
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return G.classify_links(table(spark, folder, "link_lines"))
+    return G.classify_links(_crawl(spark, folder))
 
 
 def _classified_str(spark: SparkSession, folder: str) -> DataFrame:
-    return G.classify_links_str(table(spark, folder, "link_lines"))
+    return G.classify_links_str(_crawl(spark, folder))
 
 
 def _adj(spark: SparkSession, folder: str) -> DataFrame:

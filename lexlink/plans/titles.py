@@ -316,3 +316,41 @@ SELECT token, cnt FROM counts ORDER BY cnt DESC, token DESC LIMIT 10"""
 TOP_TEN_PROSE_SUMMARY_SQL = "WITH " + PROSE_TERMS_CTE + """,
 top AS (SELECT cnt FROM counts ORDER BY cnt DESC, token DESC LIMIT 10)""" + _SUMMARY_SELECT.format(
     src="top")
+
+_TITLE_TOKEN_ROWS = """
+toks AS (
+  SELECT line_id, u.token AS tok, (u.pos - 1)::INT AS pos
+  FROM (SELECT line_id, regexp_extract_all(line, (SELECT p FROM pat)) AS arr
+        FROM title_lines WHERE line IS NOT NULL) l,
+       unnest(l.arr) WITH ORDINALITY AS u(token, pos)
+)"""
+
+TITLE_TOKEN_POSITIONS_SQL = "WITH " + TITLE_RAW_TOKENS_CTE + "," + _TITLE_TOKEN_ROWS + """
+SELECT line_id, pos, tok AS token FROM toks"""
+
+NORMALIZED_TITLE_TOKEN_POSITIONS_SQL = (
+    "WITH " + TITLE_RAW_TOKENS_CTE + "," + _TITLE_TOKEN_ROWS + f"""
+SELECT line_id, pos, {_lower_sql(_jtrim_sql('tok'))} AS token FROM toks""")
+
+NON_STOP_TITLE_TOKEN_POSITIONS_SQL = (
+    "WITH " + TITLE_RAW_TOKENS_CTE + "," + _TITLE_TOKEN_ROWS + f"""
+SELECT line_id, pos, token FROM (
+  SELECT line_id, pos, {_lower_sql(_jtrim_sql('tok'))} AS token FROM toks)
+WHERE token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)""")
+
+_PROSE_TOKEN_ROWS = r"""
+WITH toks AS (
+  SELECT line_id, u.token AS token, (u.pos - 1)::INT AS pos
+  FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r,;.?!\-:@\[\](){}_*/]+') AS arr
+        FROM prose_lines WHERE line IS NOT NULL) l,
+       unnest(l.arr) WITH ORDINALITY AS u(token, pos)
+)"""
+
+PROSE_TOKEN_POSITIONS_SQL = _PROSE_TOKEN_ROWS + "\nSELECT line_id, pos, token FROM toks"
+
+PROSE_UNCOMMON_TOKEN_POSITIONS_SQL = _PROSE_TOKEN_ROWS + f"""
+SELECT line_id, pos, token FROM toks
+WHERE {_lower_sql(_jtrim_sql('token'))} NOT IN
+      ('the', 'a', 'an', 'and', 'of', 'to', 'in', 'am', 'is', 'are', 'at', 'not')"""
+
+STOP_LIST_SQL = "SELECT DISTINCT word AS token FROM stop_words WHERE word IS NOT NULL"
