@@ -192,6 +192,11 @@ def league_member_rank_from_tables(spark: SparkSession, folder: str) -> DataFram
     return league_member_rank(_adj(spark, folder), _league_int(spark, folder))
 
 
+def league_member_rank_str_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """League members ranked by whole-graph in-degree, ids compared as normalized text."""
+    return league_member_rank(_adj_str(spark, folder), _league_str(spark, folder))
+
+
 def read_league_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _league_str(spark, folder)
 
@@ -354,5 +359,8 @@ SELECT page, cnt FROM member_deg WHERE cnt > 0 ORDER BY cnt DESC, page DESC LIMI
 MEMBER_DEGREE_RANKS_SQL = "WITH " + LINK_ROWS_CTE + "," + LEAGUE_INT_CTE + """
 SELECT page, (rank() OVER (ORDER BY cnt) - 1)::BIGINT AS rank
 FROM deg WHERE page IN (SELECT page FROM league)"""
+MEMBER_DEGREE_RANKS_STR_SQL = "WITH " + LINK_ROWS_STR_CTE + "," + LEAGUE_STR_CTE + """
+SELECT page, (rank() OVER (ORDER BY cnt) - 1)::BIGINT AS rank
+FROM deg WHERE page IN (SELECT page FROM league)"""
 LEAGUE_IDS_SQL = "WITH " + LEAGUE_INT_CTE + "\nSELECT page FROM league"
 LEAGUE_TEXT_IDS_SQL = "WITH " + LEAGUE_STR_CTE + "\nSELECT page FROM league"

@@ -57,6 +57,8 @@ CASES = {
     "league_rank_str": (L.league_rank_str_from_tables, L.MEMBER_TARGET_RANKS_STR_SQL),
     "top_league_targets": (L.top_league_targets_from_tables, L.TOP_TEN_MEMBER_TARGETS_SQL),
     "league_member_rank": (L.league_member_rank_from_tables, L.MEMBER_DEGREE_RANKS_SQL),
+    "league_member_rank_str": (L.league_member_rank_str_from_tables,
+                               L.MEMBER_DEGREE_RANKS_STR_SQL),
     "read_league_lines": (L.read_league_lines_from_tables, L.LEAGUE_TEXT_IDS_SQL),
     "read_league_tokens": (L.read_league_tokens_from_tables, L.LEAGUE_IDS_SQL),
 }
