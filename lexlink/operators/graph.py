@@ -164,7 +164,7 @@ def keep_league_sources(adj: DataFrame, league: DataFrame) -> DataFrame:
     The league is broadcast after a size check; repeated members do not
     multiply rows because the join is a semi join.
     """
-    members = league.select("page").distinct()
+    members = league.select("page")
     return adj.join(broadcast_if_small(members), adj["src"] == members["page"], "left_semi")
 
 
@@ -198,50 +198,65 @@ def league_members_str(league_lines: DataFrame, line_col: str = "line") -> DataF
     )
 
 
-def link_graph_summary(classified: DataFrame) -> DataFrame:
-    """One-row profile of a classified crawl.
+_MARKS_TYPE = "array<struct<kind:string,a:bigint,b:bigint,w:bigint>>"
 
-    Three aggregations, each ending in one row: row outcomes and link
-    counts over the lines; pages, sources and orphans over the per-page
-    marks; distinct ``(src, dst)`` pairs. The rows are combined by a union
-    and a last global sum, so no join is needed.
-    """
-    cols = ["null_rows", "blank_rows", "rejected_rows", "accepted_rows", "sources",
-            "pages", "links", "self_links", "distinct_links", "orphans"]
 
-    def one_row(df: DataFrame, **values: Column) -> DataFrame:
-        return df.agg(*[values.get(c, F.lit(None).cast("bigint")).alias(c) for c in cols])
+def link_graph_summary(classified: DataFrame) -> DataFrame:
+    """One-row profile of a classified crawl, from a single scan and a single shuffle.
 
+    Each row emits tagged marks: its outcome, its number of self-links
+    and, when accepted, a page mark per source and target and a pair mark
+    per link. One ``groupBy`` on (kind, a, b) folds them, with partial
+    aggregation collapsing the few outcome keys and hot pages map-side. A
+    last global aggregation reads off the figures.
+    """
     status = F.col("status")
-    is_acc = status == ACCEPTED
-    rows = one_row(
-        classified,
-        null_rows=F.count_if(status == NULL),
-        blank_rows=F.count_if(status == BLANK),
-        rejected_rows=F.count_if(status.isin(NO_COLON, BAD_ID)),
-        accepted_rows=F.count_if(is_acc),
-        links=F.sum(F.when(is_acc, F.size("targets")).otherwise(0)),
-        self_links=F.sum(F.when(
-            is_acc, F.size(F.filter("targets", lambda t: t == F.col("src")))).otherwise(0)),
+    accepted_row = status == ACCEPTED
+    outcome = (
+        F.when(status == NULL, 0).when(status == BLANK, 1)
+        .when(status.isin(NO_COLON, BAD_ID), 2).otherwise(3).cast("bigint")
     )
-    adj = accepted(classified)
-    per_page = (
-        link_contributions(adj)
-        .groupBy("page")
-        .agg(F.sum("w").alias("cnt"), F.min("w").alias("min_w"))
+    none = F.lit(None).cast("bigint")
+
+    def mark(kind: str, a: Column, b: Column, w: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"),
+                        w.cast("bigint").alias("w"))
+
+    src = F.col("src")
+    link_marks = F.concat(
+        F.array(mark("self", none, none, F.size(F.filter("targets", lambda t: t == src))),
+                mark("page", src, none, F.lit(0))),
+        F.transform("targets", lambda t: mark("page", t, none, F.lit(1))),
+        F.transform("targets", lambda t: mark("pair", src, t, F.lit(1))),
     )
-    pages = one_row(
-        per_page,
-        pages=F.count(F.lit(1)),
-        sources=F.count_if(F.col("min_w") == 0),
-        orphans=F.count_if(F.col("cnt") == 0),
+    marks = F.concat(
+        F.array(mark("outcome", outcome, none, F.lit(1))),
+        F.when(accepted_row, link_marks).otherwise(F.array().cast(_MARKS_TYPE)),
     )
-    pairs = explode_links(adj).groupBy("src", "dst").agg(F.lit(1).alias("one"))
-    distinct = one_row(pairs, distinct_links=F.count(F.lit(1)))
-    total = rows.unionByName(pages).unionByName(distinct).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
+    folded = (
+        classified.select(F.inline(marks))
+        .groupBy("kind", "a", "b")
+        .agg(F.sum("w").alias("s"), F.min("w").alias("mn"))
     )
-    return total.select(
+    kind, a = F.col("kind"), F.col("a")
+
+    def total(cond: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("bigint")
+
+    is_page = kind == "page"
+    one = F.lit(1)
+    return folded.agg(
+        total((kind == "outcome") & (a == 0), F.col("s")).alias("null_rows"),
+        total((kind == "outcome") & (a == 1), F.col("s")).alias("blank_rows"),
+        total((kind == "outcome") & (a == 2), F.col("s")).alias("rejected_rows"),
+        total((kind == "outcome") & (a == 3), F.col("s")).alias("accepted_rows"),
+        total(is_page & (F.col("mn") == 0), one).alias("sources"),
+        total(is_page, one).alias("pages"),
+        total(is_page, F.col("s")).alias("links"),
+        total(kind == "self", F.col("s")).alias("self_links"),
+        total(kind == "pair", one).alias("distinct_links"),
+        total(is_page & (F.col("s") == 0), one).alias("orphans"),
+    ).select(
         "null_rows", "blank_rows", "rejected_rows", "accepted_rows", "sources", "pages",
         "links", "self_links", (F.col("links") - F.col("distinct_links")).alias("repeated_links"),
         "orphans",

@@ -90,7 +90,7 @@ def drop_stopwords(tokens: DataFrame, stopwords: DataFrame, col: str = "token")
     The stop list is broadcast after a size check, so the token side is
     never shuffled for this step.
     """
-    stop = stopwords.select(F.col("token").alias(col)).distinct()
+    stop = stopwords.select(F.col("token").alias(col))
     return tokens.join(broadcast_if_small(stop), col, "left_anti").select(*tokens.columns)
 
 

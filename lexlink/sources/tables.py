@@ -19,17 +19,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stop_list(stop_words: DataFrame, col: str = "word") -> DataFrame:
-    """Distinct stop-list entries exactly as stored, as column ``token``.
+    """Stop-list entries exactly as stored, as column ``token`` (repeats kept).
 
     No trimming or case folding: ``'The'`` and ``'the'`` are different
-    entries and an empty entry is the token ``''``.
+    entries and an empty entry is the token ``''``. Repeats do not matter
+    to the anti join that drops stop words, so they are not removed here.
     """
-    return stop_words.where(F.col(col).isNotNull()).select(F.col(col).alias("token")).distinct()
+    return stop_words.where(F.col(col).isNotNull()).select(F.col(col).alias("token"))
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop list of a table folder (``stop_words.word``)."""
-    return stop_list(table(spark, folder, "stop_words"))
+    """Distinct entries of the stop list of a table folder (``stop_words.word``)."""
+    return stop_list(table(spark, folder, "stop_words")).distinct()
 
 
 def read_league_lines(spark: SparkSession, folder: str) -> DataFrame:
