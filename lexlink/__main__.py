@@ -24,6 +24,8 @@ def parser() -> argparse.ArgumentParser:
             sp.add_argument("-n", type=int, default=10, help="how many to keep (default 10)")
         if crawl:
             sp.add_argument("--quarantine", help="folder for rejected crawl lines")
+        sp.add_argument("--input-format", choices=files.INPUT_FORMATS, default="text",
+                        help="text files, or Parquet with a line column (default text)")
         sp.add_argument("input")
         sp.add_argument("output")
 
@@ -42,22 +44,23 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"lexlink-{args.job}").getOrCreate()
+    fmt = args.input_format
     run = {
         "title-count": lambda: files.title_count_files(
-            spark, args.input, args.stopwords, args.delimiters, args.output),
+            spark, args.input, args.stopwords, args.delimiters, args.output, fmt),
         "top-titles": lambda: files.top_titles_files(
-            spark, args.input, args.stopwords, args.delimiters, args.output, args.n),
+            spark, args.input, args.stopwords, args.delimiters, args.output, args.n, fmt),
         "top-title-statistics": lambda: files.top_title_statistics_files(
-            spark, args.input, args.stopwords, args.delimiters, args.output, args.n),
-        "top-words": lambda: files.top_words_files(spark, args.input, args.output, args.n),
+            spark, args.input, args.stopwords, args.delimiters, args.output, args.n, fmt),
+        "top-words": lambda: files.top_words_files(spark, args.input, args.output, args.n, fmt),
         "orphan-pages": lambda: files.orphan_pages_files(
-            spark, args.input, args.output, args.quarantine),
+            spark, args.input, args.output, args.quarantine, fmt),
         "top-popular-links": lambda: files.top_popular_links_files(
-            spark, args.input, args.output, args.n, args.quarantine),
+            spark, args.input, args.output, args.n, args.quarantine, fmt),
         "league-rank": lambda: files.league_rank_str_files(
-            spark, args.input, args.league, args.output),
+            spark, args.input, args.league, args.output, fmt),
         "league-rank-int": lambda: files.league_rank_int_files(
-            spark, args.input, args.league, args.output, args.quarantine),
+            spark, args.input, args.league, args.output, args.quarantine, fmt),
     }
     run[args.job]()
 

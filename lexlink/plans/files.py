@@ -20,69 +20,91 @@ from lexlink.plans import titles as T
 from lexlink.sources import text as io
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "line")
+# Main inputs are text files, or Parquet tables with a ``line`` column (and ``line_id``).
+INPUT_FORMATS = ("text", "parquet")
 
 
-def _title_inputs(spark: SparkSession, lines: str, stopwords: str, delimiters: str):
+def read_input(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """``(line_id, line)`` of a text or Parquet input; text lines are numbered by position."""
+    if fmt not in INPUT_FORMATS:
+        raise ValueError(f"input format must be one of {INPUT_FORMATS}")
+    if fmt == "parquet":
+        df = spark.read.parquet(path)
+        line_id = F.col("line_id") if "line_id" in df.columns else F.monotonically_increasing_id()
+        return df.select(line_id.alias("line_id"), "line")
+    return io.read_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"), "line")
+
+
+def _title_inputs(spark: SparkSession, lines: str, stopwords: str, delimiters: str,
+                  fmt: str = "text"):
     chars = X.delimiter_chars(io.read_lines(spark, delimiters))
     stop = io.stop_words_from_lines(io.read_lines(spark, stopwords))
-    return io.read_lines(spark, lines), chars, stop
+    return read_input(spark, lines, fmt), chars, stop
 
 
-def _crawl(spark: SparkSession, crawl: str, quarantine: str | None, text_ids: bool = False):
+def _crawl(spark: SparkSession, crawl: str, quarantine: str | None, text_ids: bool = False,
+           fmt: str = "text"):
     classify = G.classify_links_str if text_ids else G.classify_links
-    classified = classify(_numbered(io.read_lines(spark, crawl)))
+    classified = classify(read_input(spark, crawl, fmt))
     if quarantine:
         io.write_quarantine(G.rejected(classified), quarantine)
     return G.accepted(classified)
 
 
 def title_count_files(spark: SparkSession, lines: str, stopwords: str, delimiters: str,
-                      out: str) -> None:
+                      out: str, fmt: str = "text") -> None:
     """``token<TAB>count`` for every normalized non-stop title token, key-ordered per file."""
-    T.write_title_count(T.title_counts(*_title_inputs(spark, lines, stopwords, delimiters)), out)
+    inputs = _title_inputs(spark, lines, stopwords, delimiters, fmt)
+    T.write_title_count(T.title_counts(*inputs), out)
 
 
 def top_titles_files(spark: SparkSession, lines: str, stopwords: str, delimiters: str,
-                     out: str, n: int = T.DEFAULT_N) -> None:
+                     out: str, n: int = T.DEFAULT_N, fmt: str = "text") -> None:
     """The ``n`` most frequent title tokens as one file, smallest first."""
-    T.write_top(T.top_titles(*_title_inputs(spark, lines, stopwords, delimiters), n), out)
+    inputs = _title_inputs(spark, lines, stopwords, delimiters, fmt)
+    T.write_top(T.top_titles(*inputs, n), out)
 
 
 def top_title_statistics_files(spark: SparkSession, lines: str, stopwords: str,
-                               delimiters: str, out: str, n: int = T.DEFAULT_N) -> None:
+                               delimiters: str, out: str, n: int = T.DEFAULT_N,
+                               fmt: str = "text") -> None:
     """``stat<TAB>value`` lines (Mean, Sum, Min, Max, Var) over the top ``n`` title counts."""
-    summary = T.top_title_statistics(*_title_inputs(spark, lines, stopwords, delimiters), n)
+    inputs = _title_inputs(spark, lines, stopwords, delimiters, fmt)
+    summary = T.top_title_statistics(*inputs, n)
     T.write_summary(summary, out)
 
 
-def top_words_files(spark: SparkSession, lines: str, out: str, n: int = T.DEFAULT_N) -> None:
+def top_words_files(spark: SparkSession, lines: str, out: str, n: int = T.DEFAULT_N,
+                    fmt: str = "text") -> None:
     """The ``n`` most frequent prose words as one file, smallest first."""
-    T.write_top(T.top_words(io.read_lines(spark, lines), n), out)
+    T.write_top(T.top_words(read_input(spark, lines, fmt), n), out)
 
 
 def orphan_pages_files(spark: SparkSession, crawl: str, out: str,
-                       quarantine: str | None = None) -> None:
+                       quarantine: str | None = None, fmt: str = "text") -> None:
     """One orphan page id per line, ordered by value within each file."""
-    L.write_orphans(L.orphan_pages(_crawl(spark, crawl, quarantine)), out)
+    L.write_orphans(L.orphan_pages(_crawl(spark, crawl, quarantine, fmt=fmt)), out)
 
 
 def top_popular_links_files(spark: SparkSession, crawl: str, out: str, n: int = T.DEFAULT_N,
-                            quarantine: str | None = None) -> None:
+                            quarantine: str | None = None, fmt: str = "text") -> None:
     """The ``n`` most linked pages as one ``page<TAB>count`` file, least linked first."""
-    T.write_top(L.top_popular_links(_crawl(spark, crawl, quarantine), n), out, key="page")
+    top = L.top_popular_links(_crawl(spark, crawl, quarantine, fmt=fmt), n)
+    T.write_top(top, out, key="page")
 
 
-def league_rank_str_files(spark: SparkSession, crawl: str, league: str, out: str) -> None:
+def league_rank_str_files(spark: SparkSession, crawl: str, league: str, out: str,
+                          fmt: str = "text") -> None:
     """``page<TAB>rank`` in one file for pages linked from members, ids as text."""
     members = G.league_members_str(io.read_lines(spark, league))
-    L.write_ranking(L.league_rank(_crawl(spark, crawl, None, text_ids=True), members), out)
+    adj = _crawl(spark, crawl, None, text_ids=True, fmt=fmt)
+    L.write_ranking(L.league_rank(adj, members), out)
 
 
 def league_rank_int_files(spark: SparkSession, crawl: str, league: str, out: str,
-                          quarantine: str | None = None) -> None:
+                          quarantine: str | None = None, fmt: str = "text") -> None:
     """As :func:`league_rank_str_files` with integer ids; replaces an existing output."""
     members = G.league_members_int(io.read_lines(spark, league))
-    ranked = L.league_rank(_crawl(spark, crawl, quarantine), members)
+    ranked = L.league_rank(_crawl(spark, crawl, quarantine, fmt=fmt), members)
     L.write_ranking(ranked, out, mode="overwrite")

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from lexlink.plans import files
+from lexlink.plans import links as L
 from lexlink.sources import text as io
 from tests.conftest import rows
 
@@ -82,3 +83,14 @@ def test_league_jobs(spark, inputs, scratch):
     write(out_int, "old.txt", "stale\n")
     files.league_rank_int_files(spark, inputs["links"], inputs["league_tokens"], out_int)
     assert read_out(spark, out_int) == ["2\t0", "9\t1", "10\t2"]
+
+
+def test_parquet_crawl_input(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    out, quarantine = os.path.join(scratch, "top"), os.path.join(scratch, "q")
+    files.top_popular_links_files(spark, f"{folder}/link_lines.parquet", out, 10, quarantine,
+                                  fmt="parquet")
+    expected = [f"{p}\t{c}" for p, c in rows(L.top_popular_links_from_tables(spark, folder))]
+    assert read_out(spark, out) == expected
+    rejected = L.reject_link_lines_from_tables(spark, folder)
+    assert sorted(rows(spark.read.parquet(quarantine))) == sorted(rows(rejected))
