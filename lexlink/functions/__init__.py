@@ -5,6 +5,7 @@ from lexlink.functions.text import (
     PROSE_DELIMITERS,
     char_class,
     java_trim,
+    lower_root,
     normalize,
     token_pattern,
     tokens_of,
@@ -17,6 +18,7 @@ __all__ = [
     "ID_PATTERN",
     "char_class",
     "java_trim",
+    "lower_root",
     "normalize",
     "parse_id",
     "token_pattern",

@@ -25,9 +25,22 @@ def java_trim(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(LOW_CHARS))
 
 
+def lower_root(col: Column | str) -> Column:
+    """Lower-case by Unicode's full, locale-independent mapping (root locale).
+
+    Spark's plain ``lower`` follows the JVM's default locale for non-ASCII
+    text (a Turkish locale maps ``I`` to dotless ``ı``). Lower-casing under
+    the ICU ``UNICODE`` collation uses the root locale instead; the result is
+    brought back to the default binary collation so that grouping, joins and
+    ordering compare bytes.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.collate(F.lower(F.collate(c, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize(col: Column | str) -> Column:
-    """Java-trim, then lower-case with Spark's locale-independent full case mapping."""
-    return F.lower(java_trim(col))
+    """Java-trim, then lower-case by the locale-independent Unicode mapping."""
+    return lower_root(java_trim(col))
 
 
 def char_class(chars: Iterable[str]) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexlink.functions.ids import parse_id
-from lexlink.functions.text import java_trim
+from lexlink.functions.text import java_trim, lower_root, normalize
 from lexlink.runtime import broadcast_if_small
 
 # Outcomes of a link line.
@@ -83,8 +83,8 @@ def classify_links_str(lines: DataFrame, line_col: str = "line", id_col: str = "
     )
     return lines.select(
         F.col(id_col).alias("line_id"), line.alias("line"), status.alias("status"),
-        F.lower(source).alias("src"),
-        F.transform(pieces, lambda p: F.lower(java_trim(p))).alias("targets"),
+        lower_root(source).alias("src"),
+        F.transform(pieces, normalize).alias("targets"),
     )
 
 
@@ -193,7 +193,7 @@ def league_members_str(league_lines: DataFrame, line_col: str = "line") -> DataF
     """Distinct trimmed, lower-cased league lines; a blank line gives ''."""
     return (
         league_lines.where(F.col(line_col).isNotNull())
-        .select(F.lower(java_trim(line_col)).alias("page"))
+        .select(normalize(line_col).alias("page"))
         .distinct()
     )
 
