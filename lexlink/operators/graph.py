@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from lexlink.functions.ids import parse_id
 from lexlink.functions.text import java_trim, lower_root, normalize
@@ -24,6 +25,12 @@ _ID_PIECE = r"[\x00-\x1f]*+[+-]?[0-9]++[\x00-\x1f]*+"
 # A target segment whose every space-separated piece is an id. Possessive
 # quantifiers keep the match linear on lines with thousands of targets.
 VALID_TARGETS = rf"^ *+(?:{_ID_PIECE}(?: ++|$))*+$"
+# A whole trimmed line whose source and targets are all ids: source, ':', the
+# target segment, then the end or a second ':' with anything after it.
+VALID_LINE = (
+    rf"(?s)^[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+:"
+    rf" *+(?:{_ID_PIECE}(?: ++|$|(?=:)))*+(?::.*)?$"
+)
 _ID_DIGITS = r"[+-]?[0-9]+"
 # A digit run with 19 or more significant digits: the only ids that can leave the 64-bit range.
 _LONG_DIGITS = r"[1-9][0-9]{18}"
@@ -44,21 +51,22 @@ def classify_links(lines: DataFrame, line_col: str = "line", id_col: str = "line
     ``bad_id`` when the source or any target piece is not a signed 64-bit
     decimal, else accepted. Text after a second ':' is ignored.
 
-    The target segment is checked with one regex and its ids are cut out
-    and cast as a whole array. The range check on that array runs only for
-    segments holding a digit run long enough to overflow.
+    Syntax is checked with one regex over the trimmed line, so a filter on
+    the outcome (which Catalyst evaluates apart from the projection) stays
+    cheap. Target ids are cut out and cast as a whole array; the range
+    check runs only for lines holding a digit run long enough to overflow.
     """
     line = F.col(line_col)
     trimmed, source, middle = _split_line(line)
     src = parse_id(source)
     targets = F.regexp_extract_all(middle, F.lit(_ID_DIGITS), 0).try_cast("array<bigint>")
-    overflow = middle.rlike(_LONG_DIGITS) & (
-        F.size(F.array_compact(targets)) != F.size(targets))
+    overflow = trimmed.rlike(_LONG_DIGITS) & (
+        src.isNull() | (F.size(F.array_compact(targets)) != F.size(targets)))
     status = (
         F.when(line.isNull(), F.lit(NULL))
         .when(trimmed == "", F.lit(BLANK))
         .when(F.instr(trimmed, ":") == 0, F.lit(NO_COLON))
-        .when(src.isNull() | ~middle.rlike(VALID_TARGETS) | overflow, F.lit(BAD_ID))
+        .when(~trimmed.rlike(VALID_LINE) | overflow, F.lit(BAD_ID))
         .otherwise(F.lit(ACCEPTED))
     )
     return lines.select(
@@ -88,16 +96,29 @@ def classify_links_str(lines: DataFrame, line_col: str = "line", id_col: str = "
     )
 
 
+def _keep(classified: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``classified`` meeting ``cond``, as a zero-or-one-row expansion of each row.
+
+    A plain filter on the outcome would be pushed below the projection
+    that parses the line, re-evaluating the whole parse inside the filter
+    (and below a spreading shuffle). Expanding each row into zero or one
+    rows keeps the parse a single projection, computed once per row.
+    """
+    fields = StructType([classified.schema[c] for c in cols])
+    row = F.array(F.struct(*cols))
+    return classified.select(F.inline(F.when(cond, row).otherwise(
+        F.array().cast(ArrayType(fields)))))
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """``(line_id, src, targets)`` of accepted rows, in line order, duplicates kept."""
-    return classified.where(F.col("status") == ACCEPTED).select("line_id", "src", "targets")
+    return _keep(classified, F.col("status") == ACCEPTED, ["line_id", "src", "targets"])
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """Quarantine rows: ``(line_id, line, reason)`` for each row that cannot be parsed."""
-    return classified.where(F.col("status").isin(NO_COLON, BAD_ID)).select(
-        "line_id", "line", F.col("status").alias("reason")
-    )
+    reasons = classified.withColumnRenamed("status", "reason")
+    return _keep(reasons, F.col("reason").isin(NO_COLON, BAD_ID), ["line_id", "line", "reason"])
 
 
 def parse_adjacency_int(lines: DataFrame, **kw) -> DataFrame:
