@@ -6,7 +6,9 @@ running count per key and each micro-batch emits only the keys it
 changed. ``foreachBatch`` writes those rows to ``<table>/batch_id=N``,
 replacing that folder if the batch is run again after a failure, so the
 table ends up with each batch exactly once. The current value of a key
-is its row from the highest batch. Progress (file offsets and state)
+is its row from the highest batch. Every few batches the whole table is
+saved as a snapshot, so a read covers the newest snapshot and the
+batches after it, not the whole history. Progress (file offsets and state)
 lives in the checkpoint folder, so a restarted job resumes where it
 stopped, and late rows count like any other: there is no time window.
 """
@@ -26,10 +28,14 @@ from lexlink.runtime import checkpoint_dir, path_exists
 from lexlink.sources.tables import stop_list, table
 
 # Bumped when the layout of saved state or tables changes.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 TOP_N = 10
 
+# Every this many micro-batches the current table is saved as a snapshot, so a
+# read covers one snapshot and at most this many batches.
+SNAPSHOT_EVERY = 20
+
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job's checkpoint and tables, one per job and source."""
@@ -55,17 +61,83 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+def _snapshot_dir(table_dir: str) -> str:
+    return f"{table_dir}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, table_dir: str, upto: int | None = None):
+    """Batch id of the newest committed snapshot (at most ``upto``), or ``None``."""
+    snaps = _snapshot_dir(table_dir)
+    if not path_exists(spark, snaps):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snaps)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            bid = int(name.split("=", 1)[1])
+            if upto is None or bid <= upto:
+                done.append(bid)
+    return max(done) if done else None
+
+
+def _rows_since(spark: SparkSession, table_dir: str, schema: str, upto: int | None = None):
+    """Saved rows tagged with ``batch_id``: the newest snapshot plus the batches after it."""
+    tagged = f"{schema}, batch_id long"
+    snap = _newest_snapshot(spark, table_dir, upto)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{_snapshot_dir(table_dir)}/upto={snap}")
+                     .withColumn("batch_id", F.lit(snap).cast("long")))
+    if path_exists(spark, table_dir):
+        rows = spark.read.schema(tagged).parquet(table_dir)
+        if snap is not None:
+            rows = rows.where(F.col("batch_id") > snap)
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        parts.append(rows)
+    if not parts:
+        return None
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _newest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str,
+                upto: int | None = None) -> DataFrame:
     """Current table: for each key, its row from the highest batch that wrote it."""
     empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, table_dir):
+    rows = _rows_since(spark, table_dir, schema, upto)
+    if rows is None:
         return empty
-    values = [c for c in empty.columns if c not in keys]
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(table_dir)
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v")
-    )
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _newest_per_key(rows, keys, [c for c in empty.columns if c not in keys])
+
+
+def keyed_batch_writer(spark: SparkSession, table_dir: str, keys: list[str], schema: str,
+                       every: int | None = None):
+    """``foreachBatch`` function: save a batch's changed rows, and a snapshot every ``every``.
+
+    ``every`` defaults to :data:`SNAPSHOT_EVERY`. A snapshot ``upto=N``
+    holds the whole table as of batch N; it is written again, identically,
+    if batch N is re-run.
+    """
+    every = SNAPSHOT_EVERY if every is None else every
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, table_dir, batch_id)
+        if every and batch_id % every == every - 1:
+            snapshot = latest_rows(spark, table_dir, keys, schema, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{_snapshot_dir(table_dir)}/upto={batch_id}")
+    return write
 
 
 def _latest_batch(spark: SparkSession, table_dir: str, schema: str, before: int | None = None):
@@ -104,9 +176,9 @@ def title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimit
     lines = arriving_rows(spark, folder, name_glob, schema, files_per_batch)
     pattern_source = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
     counts = X.count_tokens(X.title_terms(lines, pattern_source, stopwords))
-    table_dir = f"{root}/counts"
-    _run(counts, lambda df, bid: write_batch(df, table_dir, bid), f"{root}/checkpoint")
-    return latest_rows(spark, table_dir, ["token"], "token string, cnt long")
+    table_dir, schema = f"{root}/counts", "token string, cnt long"
+    _run(counts, keyed_batch_writer(spark, table_dir, ["token"], schema), f"{root}/checkpoint")
+    return latest_rows(spark, table_dir, ["token"], schema)
 
 
 def _degree_updates(spark: SparkSession, folder: str, name_glob: str, root: str,
@@ -129,9 +201,9 @@ def in_degree_stream(spark: SparkSession, folder: str, name_glob: str, root: str
                      files_per_batch: int | None = None) -> DataFrame:
     """Process every crawl file that has arrived; return the current in-degree table."""
     degrees = _degree_updates(spark, folder, name_glob, root, files_per_batch)
-    table_dir = f"{root}/degrees"
-    _run(degrees, lambda df, bid: write_batch(df, table_dir, bid), f"{root}/checkpoint")
-    return latest_rows(spark, table_dir, ["page"], "page long, cnt long")
+    table_dir, schema = f"{root}/degrees", "page long, cnt long"
+    _run(degrees, keyed_batch_writer(spark, table_dir, ["page"], schema), f"{root}/checkpoint")
+    return latest_rows(spark, table_dir, ["page"], schema)
 
 
 def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
@@ -145,10 +217,11 @@ def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str
     degrees = _degree_updates(spark, folder, name_glob, root, files_per_batch)
     degree_dir, top_dir = f"{root}/degrees", f"{root}/top"
     schema = "page long, cnt long"
+    save_degrees = keyed_batch_writer(spark, degree_dir, ["page"], schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, degree_dir, batch_id)
+        save_degrees(batch, batch_id)
         candidates = batch
         previous = _latest_batch(spark, top_dir, schema, before=batch_id)
         if previous is not None:

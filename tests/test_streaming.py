@@ -63,3 +63,15 @@ def test_in_degree_and_top_links_resume(spark, data_dir, scratch):
     assert rows(top) == rows(L.top_popular_links(adj))
     quarantined = spark.read.parquet(os.path.join(scratch, "deg", "quarantine"))
     assert sorted(rows(quarantined)) == sorted(rows(G.reject_link_lines(crawl)))
+
+
+def test_snapshots_bound_what_a_read_covers(spark, data_dir, scratch, monkeypatch):
+    odd = f"{data_dir}/odd"
+    crawl = spark.read.parquet(f"{odd}/link_lines.parquet")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "deg")
+    land(crawl, landing, 7)
+    monkeypatch.setattr(ST, "SNAPSHOT_EVERY", 3)
+    degrees = ST.in_degree_stream(spark, landing, "arrival-*.parquet", root, 1)
+    snaps = sorted(os.listdir(os.path.join(root, "degrees_snapshots")))
+    assert snaps == ["upto=2", "upto=5"]
+    assert sorted(rows(degrees)) == sorted(rows(G.in_degree(G.parse_adjacency_int(crawl))))
