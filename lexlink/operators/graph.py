@@ -160,6 +160,12 @@ def in_degree(adj: DataFrame) -> DataFrame:
     )
 
 
+def out_degree(adj: DataFrame) -> DataFrame:
+    """``(page, cnt)`` for every source: its target occurrences over all its rows (0 for ``5:``)."""
+    return adj.groupBy(F.col("src").alias("page")).agg(
+        F.sum(F.size("targets")).cast("bigint").alias("cnt"))
+
+
 def target_counts(adj: DataFrame) -> DataFrame:
     """``(page, cnt)`` for pages that are targeted at least once."""
     return (

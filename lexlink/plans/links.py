@@ -114,6 +114,11 @@ def in_degree_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return G.in_degree(_adj(spark, folder))
 
 
+def out_degree_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-link count of every source page of the crawl (repeats count)."""
+    return G.out_degree(_adj(spark, folder))
+
+
 def in_degree_str_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return G.in_degree(_adj_str(spark, folder))
 
@@ -303,6 +308,8 @@ SELECT line_id, line, status AS reason FROM classified WHERE status IN ('no_colo
 LINK_PAIRS_SQL = "WITH " + LINK_ROWS_CTE + "\nSELECT src, dst FROM links"
 LINK_MARKS_SQL = "WITH " + LINK_ROWS_CTE + "\nSELECT page, w::INT AS w FROM contrib"
 PAGE_IN_DEGREES_SQL = "WITH " + LINK_ROWS_CTE + "\nSELECT page, cnt FROM deg"
+SOURCE_OUT_DEGREES_SQL = "WITH " + LINK_ROWS_CTE + """
+SELECT src AS page, sum(len(targets))::BIGINT AS cnt FROM adj GROUP BY src"""
 PAGE_IN_DEGREES_STR_SQL = "WITH " + LINK_ROWS_STR_CTE + "\nSELECT page, cnt FROM deg"
 UNLINKED_TEXT_PAGES_SQL = "WITH " + LINK_ROWS_STR_CTE + "\nSELECT page FROM deg WHERE cnt = 0"
 LINKED_PAGES_SQL = "WITH " + LINK_ROWS_CTE + "\nSELECT page, cnt FROM deg WHERE cnt > 0"

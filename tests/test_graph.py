@@ -27,6 +27,11 @@ def test_in_degree_zeros_and_duplicates(crawl):
     assert got == [(1, 0), (2, 2), (3, 1), (4, 0), (5, 0), (9, 3), (10, 3), (20, 1)]
 
 
+def test_out_degree(spark):
+    lines = spark.createDataFrame([(1, "1: 2 2"), (2, "1: 3"), (3, "5:")], "line_id long, line string")
+    assert sorted(rows(G.out_degree(G.parse_adjacency_int(lines)))) == [(1, 3), (5, 0)]
+
+
 def test_orphans_exclude_self_linked(crawl):
     assert sorted(rows(L.orphan_pages(G.parse_adjacency_int(crawl)))) == [(1,), (4,), (5,)]
 

@@ -41,6 +41,7 @@ CASES = {
     "link_contributions": (L.link_contributions_from_tables, L.LINK_MARKS_SQL),
     "in_degree": (L.in_degree_from_tables, L.PAGE_IN_DEGREES_SQL),
     "in_degree_str": (L.in_degree_str_from_tables, L.PAGE_IN_DEGREES_STR_SQL),
+    "out_degree": (L.out_degree_from_tables, L.SOURCE_OUT_DEGREES_SQL),
     "keep_unlinked": (L.keep_unlinked_from_tables, L.UNLINKED_TEXT_PAGES_SQL),
     "keep_linked": (L.keep_linked_from_tables, L.LINKED_PAGES_SQL),
     "orphan_pages": (L.orphan_pages_from_tables, L.ORPHAN_PAGES_SQL),
