@@ -30,19 +30,20 @@ PROSE_PATTERN = token_pattern(PROSE_DELIMITERS)
 def delimiter_chars(delimiter_lines: DataFrame, line_col: str = "line") -> str:
     """Every distinct character of every delimiter line, as one string.
 
-    The distinct set is computed by Spark; only the characters (bounded by
+    The distinct set is built by Spark, one partial set per task; only the
+    characters (a set bounded by the alphabet, checked against
     ``MAX_DELIMITERS``) reach the driver, where they become a regex class.
     """
     chars = (
         delimiter_lines.where(F.col(line_col).isNotNull())
         .select(F.explode(F.regexp_extract_all(F.col(line_col), F.lit("(?s)."), 0)).alias("c"))
-        .distinct()
-        .limit(MAX_DELIMITERS + 1)
-        .collect()
+        .agg(F.collect_set("c").alias("chars"))
+        .first()
+        .chars
     )
     if len(chars) > MAX_DELIMITERS:
         raise ValueError(f"more than {MAX_DELIMITERS} distinct delimiter characters")
-    return "".join(sorted(row.c for row in chars))
+    return "".join(sorted(chars))
 
 
 def title_pattern(delimiters: str | DataFrame) -> str:

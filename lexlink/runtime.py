@@ -5,21 +5,39 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Side tables (stop lists, leagues, small histograms) up to this many rows are broadcast.
+# Side tables (stop lists, leagues, small histograms) within both bounds are broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's strings plus 8 per other column: a size measure for the check."""
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, StringType)
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = F.lit(0)
+    for w in widths:
+        total = total + w
+    return total
 
-    The count reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the planner falls back to a shuffled join on the key.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its rows and bytes against the bounds.
+
+    The check reads at most ``max_rows + 1`` rows per task. A larger side is
+    returned unmarked, so the planner falls back to a shuffled join on the key.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))
+    ).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from lexlink.operators import ranking as R
 from lexlink.operators import stats as S
 from lexlink.operators import text as X
 from lexlink.plans import titles as T
+from lexlink.runtime import broadcast_if_small
 from tests.conftest import rows
 
 TITLES = [
@@ -133,6 +134,14 @@ def test_delimiter_chars_from_lines(spark):
     assert X.delimiter_chars(lines) == "".join(sorted(" _,()\U0001F600"))
 
 
+def test_broadcast_only_within_bounds(spark):
+    side = spark.createDataFrame([("abc",), ("de",)], "token string")
+    hinted = broadcast_if_small(side)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
+    assert broadcast_if_small(side, max_rows=1) is side
+    assert broadcast_if_small(side, max_bytes=4) is side
+
+
 def test_supplementary_delimiter(spark):
     lines = spark.createDataFrame([(1, "a\U0001F600b")], "line_id long, line string")
     assert rows(X.tokenize_titles(lines, "\U0001F600"), "token") == [("a",), ("b",)]
