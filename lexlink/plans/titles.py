@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lexlink.operators import approx as A
 from lexlink.operators import ranking as R
 from lexlink.operators import stats as S
+from lexlink.functions.text import normalize
 from lexlink.operators import text as X
 from lexlink.sources import text as io
 from lexlink.sources.tables import stop_list, table
@@ -44,6 +45,26 @@ def top_title_statistics(lines: DataFrame, delimiters, stopwords: DataFrame,
     return S.summarize_counts(R.top_n(title_counts(lines, delimiters, stopwords), n, "token"))
 
 
+def title_line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(title, cnt)``: occurrences of each whole title, Java-trimmed and lower-cased.
+
+    NULL lines and lines that are blank after trimming are not titles.
+    """
+    title = normalize(line_col)
+    return (
+        lines.where(F.col(line_col).isNotNull())
+        .select(title.alias("title"))
+        .where(F.col("title") != "")
+        .groupBy("title")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def top_title_lines(lines: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` most frequent whole titles, smallest first (greater title wins a tie)."""
+    return R.top_n_ascending(title_line_counts(lines), n, "title")
+
+
 def prose_word_count(lines: DataFrame) -> DataFrame:
     """``(token, cnt)`` of case-preserved prose words minus the common words."""
     return X.count_tokens(X.prose_terms(lines))
@@ -124,6 +145,11 @@ def counts_variance_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return S.counts_variance(R.top_n(title_count_from_tables(spark, folder), DEFAULT_N, "token"))
 
 
+def top_title_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent whole titles of the folder's title lines."""
+    return top_title_lines(table(spark, folder, "title_lines"))
+
+
 def tokenize_titles_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     lines = table(spark, folder, "title_lines")
     return X.tokenize_titles(lines, table(spark, folder, "delimiter_lines"))
@@ -354,3 +380,10 @@ WHERE {_lower_sql(_jtrim_sql('token'))} NOT IN
       ('the', 'a', 'an', 'and', 'of', 'to', 'in', 'am', 'is', 'are', 'at', 'not')"""
 
 STOP_LIST_SQL = "SELECT DISTINCT word AS token FROM stop_words WHERE word IS NOT NULL"
+
+TOP_TEN_TITLE_LINES_SQL = f"""
+WITH titles AS (
+  SELECT {_lower_sql(_jtrim_sql('line'))} AS title FROM title_lines WHERE line IS NOT NULL
+),
+counts AS (SELECT title, count(*)::BIGINT AS cnt FROM titles WHERE title <> '' GROUP BY title)
+SELECT title, cnt FROM counts ORDER BY cnt DESC, title DESC LIMIT 10"""

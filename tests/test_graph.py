@@ -151,6 +151,18 @@ def test_invariants_on_odd_crawl(spark, data_dir):
     degrees.unpersist()
 
 
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/odd/link_lines.parquet")
+    answers = []
+    for parts in ("1", "7", "32"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        adj = G.parse_adjacency_int(lines.repartition(int(parts)))
+        answers.append((sorted(rows(G.in_degree(adj))),
+                        sorted(rows(R.ordinal_rank(G.in_degree(adj), ["cnt", "page"])))))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert answers[0] == answers[1] == answers[2]
+
+
 def test_summary_of_small_crawl(spark):
     lines = spark.createDataFrame(
         [(1, "1: 2 2 1"), (2, None), (3, " "), (4, "x"), (5, "3: q"), (6, "4:"), (6, "4:")],

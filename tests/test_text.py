@@ -108,6 +108,14 @@ def test_positions_count_all_tokens_before_dropping(spark):
     assert sorted(rows(kept)) == [(5, 1, "fox"), (5, 1, "fox"), (5, 3, "end"), (5, 3, "end")]
 
 
+def test_top_title_lines(titles):
+    lines, _ = titles
+    more = lines.unionByName(lines.sparkSession.createDataFrame(
+        [(7, " red__SEA\t"), (8, "\x0b"), (9, "Blue_Sky")], "line_id long, line string"))
+    got = T.top_title_lines(more, 2)
+    assert rows(got) == [("blue_sky", 2), ("red__sea", 2)]
+
+
 def test_top_words(spark):
     lines = spark.createDataFrame([(i, t) for i, t in enumerate(PROSE)],
                                   "line_id long, line string")
