@@ -217,11 +217,13 @@ def write_orphans(orphans: DataFrame, out: str) -> None:
     io.write_keys(orphans, out, "page")
 
 
-def write_ranking(ranked: DataFrame, out: str, mode: str = io.DEFAULT_MODE) -> None:
-    """``page<TAB>rank`` lines in one file, in rank order."""
-    io.write_single_sorted(
+def write_ranking(ranked: DataFrame, out: str, mode: str = io.DEFAULT_MODE,
+                  max_single: int = io.MAX_SINGLE_FILE_ROWS) -> None:
+    """``page<TAB>rank`` lines in rank order: one file, or ordered range files when large."""
+    io.write_sorted(
         ranked, out, ["rank"],
         F.concat(F.col("page").cast("string"), F.lit("\t"), F.col("rank").cast("string")), mode,
+        max_single,
     )
 
 

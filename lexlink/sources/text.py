@@ -86,6 +86,24 @@ def write_single_sorted(df: DataFrame, path: str, order_by: list, line: Column,
        .select(line.alias("line")).write.mode(mode).text(path))
 
 
+def write_sorted(df: DataFrame, path: str, order_by: list, line: Column,
+                 mode: str = DEFAULT_MODE, max_single: int = MAX_SINGLE_FILE_ROWS) -> None:
+    """Write lines in ``order_by`` order: one file when small, else ordered range files.
+
+    Up to ``max_single`` rows go to exactly one file. A larger result is
+    range-partitioned on the order: part files follow the order by their
+    names and each is sorted, so concatenating them in name order gives
+    the whole result in order, and no task holds more than its range.
+    """
+    rows = df.limit(max_single + 1).count()
+    if rows <= max_single:
+        out = df.repartition(1)
+    else:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(max(parts, rows // max_single + 1), *order_by)
+    out.sortWithinPartitions(*order_by).select(line.alias("line")).write.mode(mode).text(path)
+
+
 def write_overwrite(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``key<TAB>value`` lines, replacing whatever the output folder held.
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from lexlink.__main__ import main
 from lexlink.plans import files
 from lexlink.plans import links as L
 from lexlink.sources import text as io
@@ -94,3 +95,9 @@ def test_parquet_crawl_input(spark, data_dir, scratch):
     assert read_out(spark, out) == expected
     rejected = L.reject_link_lines_from_tables(spark, folder)
     assert sorted(rows(spark.read.parquet(quarantine))) == sorted(rows(rejected))
+
+
+def test_command_line(spark, inputs, scratch):
+    out = os.path.join(scratch, "cli-top")
+    main(["top-popular-links", "-n", "2", inputs["links"], out])
+    assert read_out(spark, out) == ["9\t3", "10\t3"]

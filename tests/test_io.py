@@ -93,3 +93,16 @@ def test_quarantine_and_ranking_files(spark, scratch):
     L.write_ranking(ranked, os.path.join(scratch, "rank"))
     got = [line for (line,) in rows(io.read_lines(spark, os.path.join(scratch, "rank")))]
     assert got == ["2\t0", "1\t1"]
+
+
+def test_large_ranking_goes_to_ordered_range_files(spark, scratch):
+    ranked = spark.range(0, 1000).selectExpr("id * 7 AS page", "999 - id AS rank").repartition(5)
+    out = os.path.join(scratch, "ranks")
+    L.write_ranking(ranked, out, max_single=100)
+    names = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    assert len(names) > 1
+    lines = []
+    for name in names:
+        with open(os.path.join(out, name)) as fh:
+            lines.extend(fh.read().splitlines())
+    assert [int(line.split("\t")[1]) for line in lines] == list(range(1000))
