@@ -1,7 +1,7 @@
 """Link-graph operators over adjacency lines ``src: dst dst ...``.
 
-Parsing is one projection per line (string functions and array
-higher-order functions, no Python), so a crawl is read once and the
+Parsing is one projection per line (string functions, one regex check
+and one array cast; no Python), so a crawl is read once and the
 per-line work stays in the JVM. Degree counts are one ``groupBy`` over
 link contributions, whose partial aggregation absorbs hub pages.
 """
@@ -22,11 +22,9 @@ NULL, BLANK, NO_COLON, BAD_ID, ACCEPTED = "null", "blank", "no_colon", "bad_id",
 
 # One target piece: an id with optional control characters (U+0000..U+001F) around it.
 _ID_PIECE = r"[\x00-\x1f]*+[+-]?[0-9]++[\x00-\x1f]*+"
-# A target segment whose every space-separated piece is an id. Possessive
-# quantifiers keep the match linear on lines with thousands of targets.
-VALID_TARGETS = rf"^ *+(?:{_ID_PIECE}(?: ++|$))*+$"
 # A whole trimmed line whose source and targets are all ids: source, ':', the
 # target segment, then the end or a second ':' with anything after it.
+# Possessive quantifiers keep the match linear on lines with thousands of targets.
 VALID_LINE = (
     rf"(?s)^[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+:"
     rf" *+(?:{_ID_PIECE}(?: ++|$|(?=:)))*+(?::.*)?$"
@@ -51,10 +49,9 @@ def classify_links(lines: DataFrame, line_col: str = "line", id_col: str = "line
     ``bad_id`` when the source or any target piece is not a signed 64-bit
     decimal, else accepted. Text after a second ':' is ignored.
 
-    Syntax is checked with one regex over the trimmed line, so a filter on
-    the outcome (which Catalyst evaluates apart from the projection) stays
-    cheap. Target ids are cut out and cast as a whole array; the range
-    check runs only for lines holding a digit run long enough to overflow.
+    Syntax is checked with one regex over the trimmed line. Target ids are
+    cut out and cast as a whole array; the range check runs only for lines
+    holding a digit run long enough to overflow.
     """
     line = F.col(line_col)
     trimmed, source, middle = _split_line(line)

@@ -19,6 +19,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lexlink.operators import graph as G
@@ -36,6 +37,10 @@ TOP_N = 10
 # read covers one snapshot and at most this many batches.
 SNAPSHOT_EVERY = 20
 
+# Schemas of the result tables.
+_COUNT_SCHEMA = "token string, cnt long"
+_DEGREE_SCHEMA = "page long, cnt long"
+
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job's checkpoint and tables, one per job and source."""
@@ -153,16 +158,42 @@ def _latest_batch(spark: SparkSession, table_dir: str, schema: str, before: int
     return rows.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def _run(updates: DataFrame, write, checkpoint: str) -> None:
-    """Run an update-mode query over everything that has arrived, then stop."""
-    query = (
+def _start(updates: DataFrame, write, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start an update-mode query: on a processing-time trigger, or once over what has arrived."""
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _title_count_query(spark: SparkSession, folder: str, name_glob: str, delimiters,
+                       stopwords: DataFrame, root: str, files_per_batch: int | None):
+    schema = spark.read.parquet(f"{folder}/{name_glob}").schema
+    lines = arriving_rows(spark, folder, name_glob, schema, files_per_batch)
+    pattern_source = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
+    counts = X.count_tokens(X.title_terms(lines, pattern_source, stopwords))
+    writer = keyed_batch_writer(spark, f"{root}/counts", ["token"], _COUNT_SCHEMA)
+    return counts, writer
+
+
+def read_title_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current term counts kept by a title-count stream under ``root``."""
+    return latest_rows(spark, f"{root}/counts", ["token"], _COUNT_SCHEMA)
+
+
+def start_title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimiters,
+                             stopwords: DataFrame, root: str, every: str = "1 minute",
+                             files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep title term counts current, checking for new files ``every`` interval.
+
+    Returns the running query; :func:`read_title_counts` reads the table.
+    """
+    counts, writer = _title_count_query(spark, folder, name_glob, delimiters, stopwords, root,
+                                        files_per_batch)
+    return _start(counts, writer, f"{root}/checkpoint", every)
 
 
 def title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimiters,
@@ -172,70 +203,101 @@ def title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimit
 
     ``delimiters`` and ``stopwords`` are read once, when the job starts.
     """
-    schema = spark.read.parquet(f"{folder}/{name_glob}").schema
-    lines = arriving_rows(spark, folder, name_glob, schema, files_per_batch)
-    pattern_source = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
-    counts = X.count_tokens(X.title_terms(lines, pattern_source, stopwords))
-    table_dir, schema = f"{root}/counts", "token string, cnt long"
-    _run(counts, keyed_batch_writer(spark, table_dir, ["token"], schema), f"{root}/checkpoint")
-    return latest_rows(spark, table_dir, ["token"], schema)
+    counts, writer = _title_count_query(spark, folder, name_glob, delimiters, stopwords, root,
+                                        files_per_batch)
+    _start(counts, writer, f"{root}/checkpoint", None).awaitTermination()
+    return read_title_counts(spark, root)
 
 
 def _degree_updates(spark: SparkSession, folder: str, name_glob: str, root: str,
-                    files_per_batch: int | None) -> DataFrame:
-    """Streaming in-degree aggregate; rejected rows stream to ``<root>/quarantine``."""
+                    files_per_batch: int | None, every: str | None = None):
+    """Streaming in-degree aggregate, and the query quarantining rejected rows.
+
+    Rejected rows stream to ``<root>/quarantine`` (a file sink, exactly once).
+    """
     schema = spark.read.parquet(f"{folder}/{name_glob}").schema
     classified = G.classify_links(arriving_rows(spark, folder, name_glob, schema, files_per_batch))
-    quarantine = (
+    sink = (
         G.rejected(classified).writeStream.format("parquet")
         .option("path", f"{root}/quarantine")
         .option("checkpointLocation", f"{root}/quarantine_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    quarantine.awaitTermination()
-    return G.in_degree(G.accepted(classified))
+    sink = sink.trigger(processingTime=every) if every else sink.trigger(availableNow=True)
+    return G.in_degree(G.accepted(classified)), sink.start()
+
+
+def read_in_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Current in-degree table kept by an in-degree stream under ``root``."""
+    return latest_rows(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
+
+
+def start_in_degree_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
+                           every: str = "1 minute", files_per_batch: int | None = None):
+    """Keep in-degrees current; returns the running (degree, quarantine) queries."""
+    degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch, every)
+    writer = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
+    return _start(degrees, writer, f"{root}/checkpoint", every), quarantine
 
 
 def in_degree_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
                      files_per_batch: int | None = None) -> DataFrame:
     """Process every crawl file that has arrived; return the current in-degree table."""
-    degrees = _degree_updates(spark, folder, name_glob, root, files_per_batch)
-    table_dir, schema = f"{root}/degrees", "page long, cnt long"
-    _run(degrees, keyed_batch_writer(spark, table_dir, ["page"], schema), f"{root}/checkpoint")
-    return latest_rows(spark, table_dir, ["page"], schema)
+    degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch)
+    writer = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
+    _start(degrees, writer, f"{root}/checkpoint", None).awaitTermination()
+    quarantine.awaitTermination()
+    return read_in_degrees(spark, root)
 
 
-def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
-                     n: int = TOP_N, files_per_batch: int | None = None) -> DataFrame:
-    """Keep the ``n`` most linked pages current; return them, least linked first.
+def _top_links_writer(spark: SparkSession, root: str, n: int):
+    """``foreachBatch`` function saving the batch's degrees and the new top ``n``.
 
     In-degrees never fall, so the new top-``n`` is the top-``n`` of the
     previous top-``n`` and the pages the batch changed: a page outside both
     stays below the previous top-``n``. Each batch saves its top-``n``.
     """
-    degrees = _degree_updates(spark, folder, name_glob, root, files_per_batch)
-    degree_dir, top_dir = f"{root}/degrees", f"{root}/top"
-    schema = "page long, cnt long"
-    save_degrees = keyed_batch_writer(spark, degree_dir, ["page"], schema)
+    top_dir = f"{root}/top"
+    save_degrees = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         save_degrees(batch, batch_id)
         candidates = batch
-        previous = _latest_batch(spark, top_dir, schema, before=batch_id)
+        previous = _latest_batch(spark, top_dir, _DEGREE_SCHEMA, before=batch_id)
         if previous is not None:
             candidates = previous.unionByName(batch).groupBy("page").agg(F.max("cnt").alias("cnt"))
         write_batch(R.top_n(candidates, n, "page"), top_dir, batch_id)
         batch.unpersist()
+    return write
+
 
-    _run(degrees, write, f"{root}/checkpoint")
-    top = _latest_batch(spark, top_dir, schema)
+def read_top_links(spark: SparkSession, root: str) -> DataFrame:
+    """Current top pages kept by a top-links stream under ``root``, least linked first."""
+    top = _latest_batch(spark, f"{root}/top", _DEGREE_SCHEMA)
     if top is None:
-        top = spark.createDataFrame([], schema)
+        top = spark.createDataFrame([], _DEGREE_SCHEMA)
     return R.sort_by_count(top, "page")
 
 
+def start_top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
+                           n: int = TOP_N, every: str = "1 minute",
+                           files_per_batch: int | None = None):
+    """Keep the ``n`` most linked pages current; returns the running queries."""
+    degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch, every)
+    return _start(degrees, _top_links_writer(spark, root, n), f"{root}/checkpoint", every), \
+        quarantine
+
+
+def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
+                     n: int = TOP_N, files_per_batch: int | None = None) -> DataFrame:
+    """Process every crawl file that has arrived; return the top ``n``, least linked first."""
+    degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch)
+    _start(degrees, _top_links_writer(spark, root, n), f"{root}/checkpoint",
+           None).awaitTermination()
+    quarantine.awaitTermination()
+    return read_top_links(spark, root)
+
+
 # ---------------------------------------------------------------- table folders
 
 def title_count_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:

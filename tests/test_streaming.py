@@ -75,3 +75,22 @@ def test_snapshots_bound_what_a_read_covers(spark, data_dir, scratch, monkeypatc
     snaps = sorted(os.listdir(os.path.join(root, "degrees_snapshots")))
     assert snaps == ["upto=2", "upto=5"]
     assert sorted(rows(degrees)) == sorted(rows(G.in_degree(G.parse_adjacency_int(crawl))))
+
+
+def test_long_running_stream_picks_up_new_files(spark, data_dir, scratch):
+    odd = f"{data_dir}/odd"
+    crawl = spark.read.parquet(f"{odd}/link_lines.parquet")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "live")
+    land(crawl.where("line_id % 2 = 0"), landing, 1)
+    query, quarantine = ST.start_top_links_stream(spark, landing, "arrival-*.parquet", root,
+                                                  every="1 second")
+    try:
+        query.processAllAvailable()
+        land(crawl.where("line_id % 2 = 1"), landing, 1, first=1)
+        query.processAllAvailable()
+        quarantine.processAllAvailable()
+    finally:
+        query.stop()
+        quarantine.stop()
+    assert rows(ST.read_top_links(spark, root)) == rows(
+        L.top_popular_links(G.parse_adjacency_int(crawl)))
