@@ -24,6 +24,11 @@ from lexlink.runtime import broadcast_if_small, cut_lineage
 # Rows per task index: monotonically_increasing_id keeps the task number above bit 33.
 _LOCAL_BITS = 33
 
+# A histogram of distinct values is two longs per row, so this many rows stay within
+# the byte bound of a broadcast. Distinct in-degrees number at most sqrt(2 * links),
+# so this covers any crawl of up to about 10**14 links.
+HISTOGRAM_BROADCAST_ROWS = 16_000_000
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -85,11 +90,13 @@ def competition_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataF
     """Adds ``rank_col``: the number of rows whose ``value`` is strictly smaller.
 
     Works from the histogram of ``value``; the histogram is broadcast back
-    after a size check and joined on the value.
+    after a size check (up to ``HISTOGRAM_BROADCAST_ROWS`` distinct values)
+    and joined on the value.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     below = hist.select(
         value,
         (F.sum("_n").over(Window.orderBy(value)) - F.col("_n")).alias(rank_col),
     )
-    return df.join(broadcast_if_small(below), value).select(*df.columns, rank_col)
+    below = broadcast_if_small(below, max_rows=HISTOGRAM_BROADCAST_ROWS)
+    return df.join(below, value).select(*df.columns, rank_col)
