@@ -12,6 +12,7 @@ from lexlink.plans import links as L
 from lexlink.sources import text as io
 from tests.conftest import rows
 
+# Made-up input files; the crawl ends with a blank and a broken line.
 TITLES = "The_Red_Fox\nRed_fox_(animal)\nA_Tale_of_the_RED_Sea\nSea,_Sky;_and_Fox\nBlue_Sky\nred__sea\n"
 LINKS = "1: 2 9 10\n2: 9 10 10\n3: 3\n4: 2 9\n5: 20\n\nbroken line\n"
 

@@ -10,6 +10,7 @@ from lexlink.operators import ranking as R
 from lexlink.plans import links as L
 from tests.conftest import rows
 
+# A made-up crawl: a duplicate link, a self-link and target-only pages.
 LINKS = ["1: 2 9 10", "2: 9 10 10", "3: 3", "4: 2 9", "5: 20"]
 
 
@@ -121,6 +122,7 @@ def test_rejected_rows_have_reasons(edge):
 
 
 def test_text_ids(spark):
+    # Made-up lines: padded, mixed-case and colon-heavy ids.
     lines = spark.createDataFrame([(1, "007: 7 AbC \t"), (2, "x:y: z"), (3, "q"), (4, "1:  \t a")],
                                   "line_id long, line string")
     got = sorted(rows(G.parse_adjacency_str(lines)))
@@ -164,6 +166,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_summary_of_small_crawl(spark):
+    # Made-up crawl with a null, a blank, a colon-less and a bad-id row.
     lines = spark.createDataFrame(
         [(1, "1: 2 2 1"), (2, None), (3, " "), (4, "x"), (5, "3: q"), (6, "4:"), (6, "4:")],
         "line_id long, line string")

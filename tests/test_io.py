@@ -14,6 +14,7 @@ from tests.conftest import rows
 
 
 def test_read_lines_all_line_ends(spark, scratch):
+    # Made-up text with every line end, a tab and an accent.
     path = os.path.join(scratch, "in.txt")
     with open(path, "wb") as fh:
         fh.write("a\r\nb\rc\n\td é \n\n".encode("utf-8"))
@@ -33,6 +34,7 @@ def test_pairs_round_trip_and_refuse_existing(spark, scratch):
 
 
 def test_read_counts_rejects_bad_lines(spark, scratch):
+    # Deliberately broken saved-count lines, made up for the test.
     for name, text in (("notab", "abc\n"), ("badcount", "a\t1x\n")):
         path = os.path.join(scratch, name)
         with open(path, "w") as fh:

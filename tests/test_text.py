@@ -12,6 +12,7 @@ from lexlink.plans import titles as T
 from lexlink.runtime import broadcast_if_small
 from tests.conftest import rows
 
+# Made-up titles and prose for the tests, with known counts.
 TITLES = [
     "The_Red_Fox",
     "Red_fox_(animal)",
