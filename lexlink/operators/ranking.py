@@ -80,7 +80,8 @@ def ordinal_rank(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
     )
-    ranked = numbered.join(broadcast_if_small(offsets, parts), "_part")
+    # At most one row per range partition: bounded by construction, so no size check.
+    ranked = numbered.join(F.broadcast(offsets), "_part")
     return ranked.select(
         *[c for c in df.columns], (F.col("_offset") + F.col("_local")).alias(rank_col)
     )
