@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An id is an optional sign and ASCII digits; the value must fit a signed 64-bit integer.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+# \z is the absolute end: Java's $ would also match before a final U+0085, U+2028 or U+2029.
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_id(text: Column) -> Column:

@@ -24,10 +24,11 @@ NULL, BLANK, NO_COLON, BAD_ID, ACCEPTED = "null", "blank", "no_colon", "bad_id",
 _ID_PIECE = r"[\x00-\x1f]*+[+-]?[0-9]++[\x00-\x1f]*+"
 # A whole trimmed line whose source and targets are all ids: source, ':', the
 # target segment, then the end or a second ':' with anything after it.
-# Possessive quantifiers keep the match linear on lines with thousands of targets.
+# Possessive quantifiers keep the match linear on lines with thousands of targets;
+# \z is the absolute end (Java's $ would also match before a final line separator).
 VALID_LINE = (
     rf"(?s)^[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+:"
-    rf" *+(?:{_ID_PIECE}(?: ++|$|(?=:)))*+(?::.*)?$"
+    rf" *+(?:{_ID_PIECE}(?: ++|\z|(?=:)))*+(?::.*)?\z"
 )
 _ID_DIGITS = r"[+-]?[0-9]+"
 # A digit run with 19 or more significant digits: the only ids that can leave the 64-bit range.

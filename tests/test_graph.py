@@ -91,6 +91,9 @@ EDGE_LINES = [
     (11, "1: 99999999999999999999", "bad_id", None, None),
     (12, "1: 5\u00a0", "bad_id", None, None),
     (19, "1: 5 ", "accepted", 1, [5]),
+    (20, "1: 2\u0085", "bad_id", None, None),
+    (21, "1\u2028: 2", "bad_id", None, None),
+    (22, "1: 2 3\u2029", "bad_id", None, None),
     (13, "1: \u0661\u0662", "bad_id", None, None),
     (14, "\t3: 4 \t", "accepted", 3, [4]),
     (15, "1: 2 \t 3", "bad_id", None, None),
@@ -183,7 +186,8 @@ def test_histogram_sums_to_pages(crawl):
 
 
 def test_members_from_tokens(spark):
-    toks = spark.createDataFrame([("0042 42  7",), ("",), ("x -3 +5",), ("\t9",)], "line string")
+    toks = spark.createDataFrame([("0042 42  7",), ("",), ("x -3 +5",), ("\t9",), ("8\u2028",)],
+                                 "line string")
     assert sorted(rows(G.league_members_int(toks))) == [(-3,), (5,), (7,), (9,), (42,)]
     lines = spark.createDataFrame([(" 0042 ",), ("42",), ("",), ("AB",), ("42",)], "line string")
     assert sorted(rows(G.league_members_str(lines))) == [("",), ("0042",), ("42",), ("ab",)]
