@@ -3,9 +3,10 @@
 Rows arrive as Parquet files in a folder. Each job is a stateful
 streaming aggregation in update mode: Spark's state store keeps the
 running count per key and each micro-batch emits only the keys it
-changed. ``foreachBatch`` writes those rows to ``<table>/batch_id=N``,
-replacing that folder if the batch is run again after a failure, so the
-table ends up with each batch exactly once. The current value of a key
+changed. ``foreachBatch`` writes those rows to a new attempt folder under
+``<table>/batch_id=N``; a batch run again after a failure finds its
+committed attempt and writes nothing, so the table holds each batch
+exactly once and nothing is ever deleted. The current value of a key
 is its row from the highest batch. Every few batches the whole table is
 saved as a snapshot, so a read covers the newest snapshot and the
 batches after it, not the whole history. Progress (file offsets and state)
@@ -16,6 +17,7 @@ stopped, and late rows count like any other: there is no time window.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from lexlink.runtime import checkpoint_dir, path_exists
 from lexlink.sources.tables import stop_list, table
 
 # Bumped when the layout of saved state or tables changes.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 TOP_N = 10
 
@@ -57,59 +59,87 @@ def arriving_rows(spark: SparkSession, folder: str, name_glob: str, schema: Stru
     return reader.parquet(folder)
 
 
-def _batch_folder(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch_id={batch_id}"
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _children(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """``{n: path}`` for the sub-folders of ``folder`` named ``<prefix>=<n>``."""
+    if not path_exists(spark, folder):
+        return {}
+    fs, hpath = _fs(spark, folder)
+    out = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return out
+
+
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the committed (``_SUCCESS``-marked) attempt inside ``folder``, if any."""
+    if not path_exists(spark, folder):
+        return None
+    fs, hpath = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(hpath):
+        attempt = status.getPath()
+        if attempt.getName().startswith("attempt=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` into a new attempt under ``folder`` unless one is already committed.
+
+    A re-run of a micro-batch after a failure carries the same rows, so a
+    committed attempt makes the re-run a no-op; an attempt left half-written
+    by a crash stays unread, and nothing is ever deleted.
+    """
+    if _committed_attempt(df.sparkSession, folder) is None:
+        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a re-run of the same batch replaces only its own folder."""
-    df.write.mode("overwrite").parquet(_batch_folder(table_dir, batch_id))
+    """Save one micro-batch's rows as ``<table>/batch_id=N`` (once per batch)."""
+    write_once(df, f"{table_dir}/batch_id={batch_id}")
 
 
 def _snapshot_dir(table_dir: str) -> str:
     return f"{table_dir}_snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, table_dir: str, upto: int | None = None):
-    """Batch id of the newest committed snapshot (at most ``upto``), or ``None``."""
-    snaps = _snapshot_dir(table_dir)
-    if not path_exists(spark, snaps):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snaps)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            bid = int(name.split("=", 1)[1])
-            if upto is None or bid <= upto:
-                done.append(bid)
-    return max(done) if done else None
+def _committed(spark: SparkSession, folder: str, prefix: str, after: int | None = None,
+               upto: int | None = None) -> dict[int, str]:
+    """``{n: attempt path}`` of the committed ``<prefix>=<n>`` folders with after < n <= upto."""
+    out = {}
+    for n, path in _children(spark, folder, prefix).items():
+        if (after is not None and n <= after) or (upto is not None and n > upto):
+            continue
+        attempt = _committed_attempt(spark, path)
+        if attempt is not None:
+            out[n] = attempt
+    return out
+
+
+def _read_tagged(spark: SparkSession, paths: dict[int, str], schema: str) -> DataFrame:
+    """Rows of the given attempts, each tagged with its batch id."""
+    tag = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id|upto)=(\d+)/", 1)
+    return spark.read.schema(schema).parquet(*paths.values()).withColumn(
+        "batch_id", tag.cast("long"))
 
 
 def _rows_since(spark: SparkSession, table_dir: str, schema: str, upto: int | None = None):
     """Saved rows tagged with ``batch_id``: the newest snapshot plus the batches after it."""
-    tagged = f"{schema}, batch_id long"
-    snap = _newest_snapshot(spark, table_dir, upto)
-    parts = []
+    snaps = _committed(spark, _snapshot_dir(table_dir), "upto", upto=upto)
+    snap = max(snaps) if snaps else None
+    paths = dict(_committed(spark, table_dir, "batch_id", after=snap, upto=upto))
     if snap is not None:
-        parts.append(spark.read.schema(schema).parquet(f"{_snapshot_dir(table_dir)}/upto={snap}")
-                     .withColumn("batch_id", F.lit(snap).cast("long")))
-    if path_exists(spark, table_dir):
-        rows = spark.read.schema(tagged).parquet(table_dir)
-        if snap is not None:
-            rows = rows.where(F.col("batch_id") > snap)
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") <= upto)
-        parts.append(rows)
-    if not parts:
-        return None
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+        paths[snap] = snaps[snap]
+    return _read_tagged(spark, paths, schema) if paths else None
 
 
 def _newest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -132,8 +162,7 @@ def keyed_batch_writer(spark: SparkSession, table_dir: str, keys: list[str], sch
     """``foreachBatch`` function: save a batch's changed rows, and a snapshot every ``every``.
 
     ``every`` defaults to :data:`SNAPSHOT_EVERY`. A snapshot ``upto=N``
-    holds the whole table as of batch N; it is written again, identically,
-    if batch N is re-run.
+    holds the whole table as of batch N and, like a batch, is written once.
     """
     every = SNAPSHOT_EVERY if every is None else every
 
@@ -141,21 +170,18 @@ def keyed_batch_writer(spark: SparkSession, table_dir: str, keys: list[str], sch
         write_batch(df, table_dir, batch_id)
         if every and batch_id % every == every - 1:
             snapshot = latest_rows(spark, table_dir, keys, schema, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{_snapshot_dir(table_dir)}/upto={batch_id}")
+            write_once(snapshot, f"{_snapshot_dir(table_dir)}/upto={batch_id}")
     return write
 
 
 def _latest_batch(spark: SparkSession, table_dir: str, schema: str, before: int | None = None):
-    """Rows of the highest batch (below ``before``) of a table, or ``None``."""
-    if not path_exists(spark, table_dir):
-        return None
-    rows = spark.read.schema(f"{schema}, batch_id long").parquet(table_dir)
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    if last is None:
+    """Rows of the highest committed batch (below ``before``) of a table, or ``None``."""
+    batches = _committed(spark, table_dir, "batch_id",
+                         upto=None if before is None else before - 1)
+    if not batches:
         return None
-    return rows.where(F.col("batch_id") == last).drop("batch_id")
+    last = max(batches)
+    return spark.read.schema(schema).parquet(batches[last])
 
 
 def _start(updates: DataFrame, write, checkpoint: str, every: str | None) -> StreamingQuery:

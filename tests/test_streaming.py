@@ -74,6 +74,9 @@ def test_snapshots_bound_what_a_read_covers(spark, data_dir, scratch, monkeypatc
     degrees = ST.in_degree_stream(spark, landing, "arrival-*.parquet", root, 1)
     snaps = sorted(os.listdir(os.path.join(root, "degrees_snapshots")))
     assert snaps == ["upto=2", "upto=5"]
+    ST.write_batch(spark.createDataFrame([(1, 99)], "page long, cnt long"),
+                   os.path.join(root, "degrees"), 0)
+    assert len(os.listdir(os.path.join(root, "degrees", "batch_id=0"))) == 1
     assert sorted(rows(degrees)) == sorted(rows(G.in_degree(G.parse_adjacency_int(crawl))))
 
 
