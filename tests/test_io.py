@@ -108,3 +108,12 @@ def test_large_ranking_goes_to_ordered_range_files(spark, scratch):
         with open(os.path.join(out, name)) as fh:
             lines.extend(fh.read().splitlines())
     assert [int(line.split("\t")[1]) for line in lines] == list(range(1000))
+
+
+def test_read_counts_with_integer_keys(spark, scratch):
+    df = spark.createDataFrame([(7, 3), (-2, 1), (10**12, 5)], "page long, cnt long")
+    out = os.path.join(scratch, "page-counts")
+    io.write_pairs(df, out, "page", "cnt")
+    back = io.read_counts(spark, out, key_type="bigint")
+    assert back.schema.simpleString() == "struct<key:bigint,cnt:bigint>"
+    assert sorted(rows(back)) == sorted(rows(df))
