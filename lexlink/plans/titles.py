@@ -45,6 +45,43 @@ def top_title_statistics(lines: DataFrame, delimiters, stopwords: DataFrame,
     return S.summarize_counts(R.top_n(title_counts(lines, delimiters, stopwords), n, "token"))
 
 
+def title_corpus_summary(lines: DataFrame, delimiters, stopwords: DataFrame,
+                         line_col: str = "line") -> DataFrame:
+    """One-row profile of a title corpus.
+
+    ``rows``, ``null_rows``, ``empty_rows`` (lines without a token),
+    ``token_occurrences`` (raw tokens), ``stop_occurrences`` (removed by the
+    stop list), ``term_occurrences`` (kept) and ``distinct_terms``. Line
+    figures come from one aggregation over the lines; term figures from the
+    term counts. The two one-row results are combined by a union and a sum.
+    """
+    chars = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
+    line = F.col(line_col)
+    n_tokens = F.size(X.tokens_of(line, X.title_pattern(chars)))
+    cols = ["rows", "null_rows", "empty_rows", "token_occurrences", "term_occurrences",
+            "distinct_terms"]
+
+    def one_row(df: DataFrame, **values) -> DataFrame:
+        return df.agg(*[values.get(c, F.lit(None).cast("bigint")).alias(c) for c in cols])
+
+    line_stats = one_row(
+        lines,
+        rows=F.count(F.lit(1)),
+        null_rows=F.count_if(line.isNull()),
+        empty_rows=F.count_if(line.isNotNull() & (n_tokens == 0)),
+        token_occurrences=F.sum(F.when(line.isNotNull(), n_tokens)),
+    )
+    counts = title_counts(lines.select(line.alias("line")), chars, stopwords)
+    term_stats = one_row(counts, term_occurrences=F.sum("cnt"), distinct_terms=F.count(F.lit(1)))
+    total = line_stats.unionByName(term_stats).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return total.select(
+        "rows", "null_rows", "empty_rows", "token_occurrences",
+        (F.col("token_occurrences") - F.col("term_occurrences")).alias("stop_occurrences"),
+        "term_occurrences", "distinct_terms",
+    )
+
+
 def title_line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(title, cnt)``: occurrences of each whole title, Java-trimmed and lower-cased.
 
@@ -145,6 +182,11 @@ def counts_variance_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return S.counts_variance(R.top_n(title_count_from_tables(spark, folder), DEFAULT_N, "token"))
 
 
+def title_corpus_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the folder's title corpus."""
+    return title_corpus_summary(*_title_inputs(spark, folder))
+
+
 def top_title_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent whole titles of the folder's title lines."""
     return top_title_lines(table(spark, folder, "title_lines"))
@@ -387,3 +429,16 @@ WITH titles AS (
 ),
 counts AS (SELECT title, count(*)::BIGINT AS cnt FROM titles WHERE title <> '' GROUP BY title)
 SELECT title, cnt FROM counts ORDER BY cnt DESC, title DESC LIMIT 10"""
+
+TITLE_CORPUS_PROFILE_SQL = "WITH " + TITLE_TERMS_CTE + """
+SELECT
+  (SELECT count(*) FROM title_lines)::BIGINT AS rows,
+  (SELECT count(*) FILTER (WHERE line IS NULL) FROM title_lines)::BIGINT AS null_rows,
+  (SELECT count(*) FILTER (WHERE line IS NOT NULL
+     AND len(regexp_extract_all(line, (SELECT p FROM pat))) = 0) FROM title_lines)::BIGINT
+    AS empty_rows,
+  (SELECT count(*) FROM raw)::BIGINT AS token_occurrences,
+  ((SELECT count(*) FROM raw) - (SELECT coalesce(sum(cnt), 0) FROM counts))::BIGINT
+    AS stop_occurrences,
+  (SELECT coalesce(sum(cnt), 0) FROM counts)::BIGINT AS term_occurrences,
+  (SELECT count(*) FROM counts)::BIGINT AS distinct_terms"""

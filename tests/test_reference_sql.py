@@ -16,6 +16,7 @@ CASES = {
     "top_titles": (T.top_titles_from_tables, T.TOP_TEN_TITLE_TOKENS_SQL),
     "top_title_statistics": (T.top_title_statistics_from_tables, T.TOP_TEN_TITLE_SUMMARY_SQL),
     "top_title_lines": (T.top_title_lines_from_tables, T.TOP_TEN_TITLE_LINES_SQL),
+    "title_corpus_summary": (T.title_corpus_summary_from_tables, T.TITLE_CORPUS_PROFILE_SQL),
     "top_words": (T.top_words_from_tables, T.TOP_TEN_PROSE_WORDS_SQL),
     "top_words_statistics": (T.top_words_statistics_from_tables, T.TOP_TEN_PROSE_SUMMARY_SQL),
     "prose_word_count": (T.prose_word_count_from_tables, T.PROSE_WORD_COUNTS_SQL),

@@ -109,6 +109,15 @@ def test_positions_count_all_tokens_before_dropping(spark):
     assert sorted(rows(kept)) == [(5, 1, "fox"), (5, 1, "fox"), (5, 3, "end"), (5, 3, "end")]
 
 
+def test_title_corpus_summary(titles):
+    lines, stop = titles
+    more = lines.unionByName(lines.sparkSession.createDataFrame(
+        [(7, "__,;"), (8, "")], "line_id long, line string"))
+    got = T.title_corpus_summary(more, DELIMS, stop).first().asDict()
+    assert got == {"rows": 9, "null_rows": 1, "empty_rows": 2, "token_occurrences": 20,
+                   "stop_occurrences": 5, "term_occurrences": 15, "distinct_terms": 7}
+
+
 def test_top_title_lines(titles):
     lines, _ = titles
     more = lines.unionByName(lines.sparkSession.createDataFrame(
