@@ -20,7 +20,7 @@ from lexlink.operators import graph as G
 from lexlink.operators import ranking as R
 from lexlink.plans.titles import DEFAULT_N, WIDE_N
 from lexlink.sources import text as io
-from lexlink.runtime import spread
+from lexlink.runtime import broadcast_if_small, spread
 from lexlink.sources.tables import table
 
 # Quantiles reported for the in-degree distribution.
@@ -46,7 +46,7 @@ def league_rank(adj: DataFrame, league: DataFrame) -> DataFrame:
 
 def league_member_rank(adj: DataFrame, league: DataFrame) -> DataFrame:
     """Members present in the graph ranked by whole-graph in-degree; ties share a rank."""
-    members = league.select("page").distinct()
+    members = broadcast_if_small(league.select("page"))
     degrees = G.in_degree(adj).join(members, "page", "left_semi")
     return R.competition_rank(degrees, "cnt").select("page", "rank")
 
