@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lexlink.operators import approx as A
 from lexlink.operators import graph as G
 from lexlink.operators import ranking as R
+from lexlink.plans.sql_text import jtrim_sql
 from lexlink.plans.titles import DEFAULT_N, WIDE_N
 from lexlink.sources import text as io
 from lexlink.runtime import broadcast_if_small, spread
@@ -229,25 +230,18 @@ def write_ranking(ranked: DataFrame, out: str, mode: str = io.DEFAULT_MODE,
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_JTRIM = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-
-
-def _jtrim_sql(expr: str) -> str:
-    return _JTRIM.format(expr)
-
-
 _VALID_ID = r"(regexp_full_match({0}, '[+-]?[0-9]+') AND TRY_CAST({0} AS BIGINT) IS NOT NULL)"
 
 # Every row with its outcome; ids still text. Rows with equal values stay separate.
 LINK_ROWS_CTE = f"""
 trimmed AS (
-  SELECT line_id, line, {_jtrim_sql('line')} AS tl FROM link_lines
+  SELECT line_id, line, {jtrim_sql('line')} AS tl FROM link_lines
 ),
 split AS (
   SELECT line_id, line, tl,
-         {_jtrim_sql("split_part(tl, ':', 1)")} AS src_raw,
+         {jtrim_sql("split_part(tl, ':', 1)")} AS src_raw,
          list_transform(list_filter(string_split(split_part(tl, ':', 2), ' '), lambda x: x <> ''),
-                        lambda x: {_jtrim_sql('x')}) AS pieces
+                        lambda x: {jtrim_sql('x')}) AS pieces
   FROM trimmed
 ),
 classified AS (
@@ -274,12 +268,12 @@ deg AS (SELECT page, sum(w)::BIGINT AS cnt FROM contrib GROUP BY page)"""
 # The same rows with ids kept as trimmed, lower-cased text.
 LINK_ROWS_STR_CTE = f"""
 trimmed AS (
-  SELECT line_id, line, {_jtrim_sql('line')} AS tl FROM link_lines WHERE line IS NOT NULL
+  SELECT line_id, line, {jtrim_sql('line')} AS tl FROM link_lines WHERE line IS NOT NULL
 ),
 adj AS (
-  SELECT line_id, lower({_jtrim_sql("split_part(tl, ':', 1)")}) AS src,
+  SELECT line_id, lower({jtrim_sql("split_part(tl, ':', 1)")}) AS src,
          list_transform(list_filter(string_split(split_part(tl, ':', 2), ' '), lambda x: x <> ''),
-                        lambda x: lower({_jtrim_sql('x')})) AS targets
+                        lambda x: lower({jtrim_sql('x')})) AS targets
   FROM trimmed WHERE tl <> '' AND strpos(tl, ':') > 0
 ),
 links AS (SELECT src, unnest(targets) AS dst FROM adj),
@@ -291,7 +285,7 @@ deg AS (SELECT page, sum(w)::BIGINT AS cnt FROM contrib GROUP BY page)"""
 LEAGUE_INT_CTE = f"""
 league AS (
   SELECT DISTINCT CAST(p AS BIGINT) AS page FROM (
-    SELECT {_jtrim_sql('piece')} AS p
+    SELECT {jtrim_sql('piece')} AS p
     FROM (SELECT unnest(string_split(line, ' ')) AS piece FROM league_tokens)
     WHERE piece <> '')
   WHERE {_VALID_ID.format('p')}
@@ -299,7 +293,7 @@ league AS (
 
 LEAGUE_STR_CTE = f"""
 league AS (
-  SELECT DISTINCT lower({_jtrim_sql('line')}) AS page FROM league_lines WHERE line IS NOT NULL
+  SELECT DISTINCT lower({jtrim_sql('line')}) AS page FROM league_lines WHERE line IS NOT NULL
 )"""
 
 ACCEPTED_ADJACENCY_SQL = "WITH " + LINK_ROWS_CTE + "\nSELECT line_id, src, targets FROM adj"

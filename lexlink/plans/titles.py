@@ -20,6 +20,7 @@ from lexlink.operators import ranking as R
 from lexlink.operators import stats as S
 from lexlink.functions.text import normalize
 from lexlink.operators import text as X
+from lexlink.plans.sql_text import jtrim_sql, lower_sql
 from lexlink.sources import text as io
 from lexlink.sources.tables import stop_list, table
 
@@ -276,20 +277,6 @@ def write_summary(summary: DataFrame, out: str) -> None:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-# Java-trim (characters up to U+0020) of an expression, for the DuckDB reference queries.
-def _jtrim_sql(expr: str) -> str:
-    return rf"regexp_replace({expr}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-
-
-# Lower-casing as the JVM does it: U+0130 becomes i + U+0307 and a word-final capital
-# sigma becomes U+03C2; DuckDB's own lower() does neither.
-def _lower_sql(expr: str) -> str:
-    return (
-        "lower(regexp_replace(replace(" + expr + ", 'İ', 'i' || chr(775)),"
-        r" '([\p{Lu}\p{Ll}\p{Lt}])Σ([^\p{Lu}\p{Ll}\p{Lt}]|$)', '\1ς\2', 'g'))"
-    )
-
-
 TITLE_RAW_TOKENS_CTE = r"""
 pat AS (
   SELECT '[^' || coalesce(string_agg(DISTINCT printf('\x{%x}', unicode(ch)), ''), '')
@@ -303,7 +290,7 @@ raw AS (
 )"""
 
 TITLE_TERMS_CTE = TITLE_RAW_TOKENS_CTE + f""",
-normed AS (SELECT {_lower_sql(_jtrim_sql('tok'))} AS token FROM raw),
+normed AS (SELECT {lower_sql(jtrim_sql('tok'))} AS token FROM raw),
 terms AS (
   SELECT token FROM normed
   WHERE token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
@@ -355,10 +342,10 @@ TITLE_COUNTS_BY_TOKEN_SQL = "WITH " + TITLE_TERMS_CTE + """
 SELECT token, cnt, (row_number() OVER (ORDER BY token) - 1)::BIGINT AS pos FROM counts"""
 
 TITLE_TOKEN_COUNTS_NO_STOP_SQL = "WITH " + TITLE_RAW_TOKENS_CTE + f"""
-SELECT {_lower_sql(_jtrim_sql('tok'))} AS token, count(*)::BIGINT AS cnt FROM raw GROUP BY 1"""
+SELECT {lower_sql(jtrim_sql('tok'))} AS token, count(*)::BIGINT AS cnt FROM raw GROUP BY 1"""
 
 STOPWORD_HITS_SQL = "WITH " + TITLE_RAW_TOKENS_CTE + f""",
-normed AS (SELECT {_lower_sql(_jtrim_sql('tok'))} AS token FROM raw),
+normed AS (SELECT {lower_sql(jtrim_sql('tok'))} AS token FROM raw),
 stop AS (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL)
 SELECT s.word, count(n.token)::BIGINT AS hits
 FROM stop s LEFT JOIN normed n ON n.token = s.word GROUP BY s.word"""
@@ -371,7 +358,7 @@ raw AS (
 ),
 terms AS (
   SELECT tok AS token FROM raw
-  WHERE {_lower_sql(_jtrim_sql('tok'))} NOT IN
+  WHERE {lower_sql(jtrim_sql('tok'))} NOT IN
         ('the', 'a', 'an', 'and', 'of', 'to', 'in', 'am', 'is', 'are', 'at', 'not')
 ),
 counts AS (SELECT token, count(*)::BIGINT AS cnt FROM terms GROUP BY token)"""
@@ -398,12 +385,12 @@ SELECT line_id, pos, tok AS token FROM toks"""
 
 NORMALIZED_TITLE_TOKEN_POSITIONS_SQL = (
     "WITH " + TITLE_RAW_TOKENS_CTE + "," + _TITLE_TOKEN_ROWS + f"""
-SELECT line_id, pos, {_lower_sql(_jtrim_sql('tok'))} AS token FROM toks""")
+SELECT line_id, pos, {lower_sql(jtrim_sql('tok'))} AS token FROM toks""")
 
 NON_STOP_TITLE_TOKEN_POSITIONS_SQL = (
     "WITH " + TITLE_RAW_TOKENS_CTE + "," + _TITLE_TOKEN_ROWS + f"""
 SELECT line_id, pos, token FROM (
-  SELECT line_id, pos, {_lower_sql(_jtrim_sql('tok'))} AS token FROM toks)
+  SELECT line_id, pos, {lower_sql(jtrim_sql('tok'))} AS token FROM toks)
 WHERE token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)""")
 
 _PROSE_TOKEN_ROWS = r"""
@@ -418,14 +405,14 @@ PROSE_TOKEN_POSITIONS_SQL = _PROSE_TOKEN_ROWS + "\nSELECT line_id, pos, token FR
 
 PROSE_UNCOMMON_TOKEN_POSITIONS_SQL = _PROSE_TOKEN_ROWS + f"""
 SELECT line_id, pos, token FROM toks
-WHERE {_lower_sql(_jtrim_sql('token'))} NOT IN
+WHERE {lower_sql(jtrim_sql('token'))} NOT IN
       ('the', 'a', 'an', 'and', 'of', 'to', 'in', 'am', 'is', 'are', 'at', 'not')"""
 
 STOP_LIST_SQL = "SELECT DISTINCT word AS token FROM stop_words WHERE word IS NOT NULL"
 
 TOP_TEN_TITLE_LINES_SQL = f"""
 WITH titles AS (
-  SELECT {_lower_sql(_jtrim_sql('line'))} AS title FROM title_lines WHERE line IS NOT NULL
+  SELECT {lower_sql(jtrim_sql('line'))} AS title FROM title_lines WHERE line IS NOT NULL
 ),
 counts AS (SELECT title, count(*)::BIGINT AS cnt FROM titles WHERE title <> '' GROUP BY title)
 SELECT title, cnt FROM counts ORDER BY cnt DESC, title DESC LIMIT 10"""
