@@ -223,17 +223,17 @@ def league_members_str(league_lines: DataFrame, line_col: str = "line") -> DataF
     )
 
 
-_MARKS_TYPE = "array<struct<kind:string,a:bigint,b:bigint,w:bigint>>"
-
-
 def link_graph_summary(classified: DataFrame) -> DataFrame:
     """One-row profile of a classified crawl, from a single scan and a single shuffle.
 
-    Each row emits tagged marks: its outcome, its number of self-links
-    and, when accepted, a page mark per source and target and a pair mark
-    per link. One ``groupBy`` on (kind, a, b) folds them, with partial
-    aggregation collapsing the few outcome keys and hot pages map-side. A
-    last global aggregation reads off the figures.
+    ``posexplode`` over ``[src] + targets`` gives one row per element (one
+    row for a line that is not accepted), and each row emits two tagged
+    marks: at position 0 the line's outcome and its source's page mark, at
+    later positions the target's page mark and the link's pair mark. One
+    ``groupBy`` on (kind, a, b) folds them, with partial aggregation
+    collapsing the few outcome keys and hot pages map-side; self-links are
+    the pair marks whose two ends agree. A last global aggregation reads
+    off the figures. No lambda runs per target.
     """
     status = F.col("status")
     accepted_row = status == ACCEPTED
@@ -243,23 +243,25 @@ def link_graph_summary(classified: DataFrame) -> DataFrame:
     )
     none = F.lit(None).cast("bigint")
 
-    def mark(kind: str, a: Column, b: Column, w: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"),
-                        w.cast("bigint").alias("w"))
+    def mark(kind: Column, a: Column, b: Column, w: Column) -> Column:
+        return F.struct(kind.alias("kind"), a.cast("bigint").alias("a"),
+                        b.cast("bigint").alias("b"), w.cast("bigint").alias("w"))
 
-    src = F.col("src")
-    link_marks = F.concat(
-        F.array(mark("self", none, none, F.size(F.filter("targets", lambda t: t == src))),
-                mark("page", src, none, F.lit(0))),
-        F.transform("targets", lambda t: mark("page", t, none, F.lit(1))),
-        F.transform("targets", lambda t: mark("pair", src, t, F.lit(1))),
-    )
-    marks = F.concat(
-        F.array(mark("outcome", outcome, none, F.lit(1))),
-        F.when(accepted_row, link_marks).otherwise(F.array().cast(_MARKS_TYPE)),
+    elements = classified.select(
+        outcome.alias("outcome"), accepted_row.alias("ok"), F.col("src"),
+        F.posexplode_outer(F.when(accepted_row, F.concat(F.array("src"), F.col("targets"))))
+        .alias("i", "page"),
     )
+    first = F.col("i").isNull() | (F.col("i") == 0)
+    marks = elements.select(F.inline(F.array(
+        F.when(first, mark(F.lit("outcome"), F.col("outcome"), none, F.lit(1)))
+        .otherwise(mark(F.lit("page"), F.col("page"), none, F.lit(1))),
+        F.when(first & F.col("ok"), mark(F.lit("page"), F.col("src"), none, F.lit(0)))
+        .when(first, mark(F.lit("none"), none, none, F.lit(0)))
+        .otherwise(mark(F.lit("pair"), F.col("src"), F.col("page"), F.lit(1))),
+    )))
     folded = (
-        classified.select(F.inline(marks))
+        marks.where(F.col("kind") != "none")
         .groupBy("kind", "a", "b")
         .agg(F.sum("w").alias("s"), F.min("w").alias("mn"))
     )
@@ -278,7 +280,7 @@ def link_graph_summary(classified: DataFrame) -> DataFrame:
         total(is_page & (F.col("mn") == 0), one).alias("sources"),
         total(is_page, one).alias("pages"),
         total(is_page, F.col("s")).alias("links"),
-        total(kind == "self", F.col("s")).alias("self_links"),
+        total((kind == "pair") & (a == F.col("b")), F.col("s")).alias("self_links"),
         total(kind == "pair", one).alias("distinct_links"),
         total(is_page & (F.col("s") == 0), one).alias("orphans"),
     ).select(
