@@ -31,7 +31,7 @@ SAMPLE_ROWS = 20_000
 MOST_LISTS = 4_096
 # Part of the lists that a query probes. Vectors without clusters spread their neighbours
 # over many lists and need this much; clustered ones reach the same recall with far less.
-PROBED_SHARE = 0.5
+PROBED_SHARE = 0.65
 BLOCK = 16
 # Larger values abandon fewer candidates: the allowed error in standard deviations.
 CAUTION = 2.1
