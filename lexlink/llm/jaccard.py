@@ -8,14 +8,13 @@ never formed, and no linked pair is lost:
    document, the n-grams that another document has too. A document with fewer
    shared n-grams than the least overlap of a link has no partner.
 2. *Columns.* Documents with equal sets become one row. Of the others' n-grams,
-   rarest first, a linked pair shares one within the first ``n - least + 1``;
-   only these columns are multiplied.
-3. *Dense groups.* A group of near copies would fill a square of the product.
-   Each row is first compared with the leaders of its columns only. What these
-   links join needs no further comparison; the product then covers just the
-   pairs that are still apart.
-4. *Overlaps.* Counts are summed over columns. Pairs whose count cannot reach
-   the overlap that their sizes require are dropped, the rest counted exactly.
+   rarest first, a linked pair shares one within the first ``n - least + 1``.
+   Rows that meet in such a column, directly or through others, form a cluster;
+   no link leaves one.
+3. *Overlaps.* A cluster is cut into blocks of a bounded number of rows. Each
+   pair of blocks is one product, made in one task column by column; a pair
+   whose sizes rule out a link is dropped, and enough links are returned to
+   join what belongs together, not one for every pair of a group.
 """
 
 from __future__ import annotations
@@ -30,15 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from lexlink.llm.components import connected_components
-from lexlink.llm.rows import read_table
+from lexlink.llm.rows import read_table, shuffle_groups
 from lexlink.llm.words import WordIds, spaced_words, utf8, word_grams
 from lexlink.runtime import broadcast_if_small, cut_lineage, scratch_folder
 
 WORDS = 5
 # Least similarity of a link, in percent: 100 * intersection >= PERCENT * union.
 PERCENT = 75
-LEADERS = 3
-_SLICE = 300_000
+# Rows of a block of the product; a task multiplies two blocks at most.
+BLOCK_ROWS = 1_024
+_SLICE, _COLUMNS = 300_000, 2_048
 
 
 def shingles(text: bytes, ids: WordIds, k: int = WORDS) -> np.ndarray:
@@ -160,23 +160,72 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-@F.arrow_udf("long")
-def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True))
-                     for a, b in zip(left, right, strict=True)], pa.int64())
-
-
-def _linked(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those ``pairs(a, b)`` of classes that are similar enough, by their whole sets."""
-    left = classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    counted = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", "n_a", "n_b", _overlap("grams_a", "grams_b").alias("both"))
-    return counted.where(f"100 * both >= {PERCENT} * (n_a + n_b - both)").select("a", "b")
+def _joining(links: np.ndarray, count: int) -> list[tuple[int, int]]:
+    """Links that join all that a symmetric link matrix joins, at most one for each row."""
+    kept, waiting = [], np.ones(count, bool)
+    for first in range(count):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        while reached:
+            row = reached.pop()
+            found = np.flatnonzero(links[row] & waiting)
+            waiting[found] = False
+            kept += [(row, int(other)) for other in found]
+            reached += found.tolist()
+    return kept
+
+
+def _multiply(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between sets of n-grams, from the product of their incidence matrix with itself."""
+    sizes = np.array([len(s) for s in sets])
+    grams, column, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = spread[column] > 1
+    row, column = row[shared], (np.cumsum(spread > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        here = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        incidence = np.zeros((len(sets), _COLUMNS), np.float32)
+        incidence[row[here], column[here] - start] = 1
+        overlap += incidence @ incidence.T
+    total = sizes[:, None] + sizes[None, :]
+    within = 100 * np.minimum(sizes[:, None], sizes[None, :]) >= PERCENT * np.maximum(sizes[:, None], sizes[None, :])
+    return _joining(within & (100 * overlap.astype(np.int64) >= PERCENT * (total - overlap.astype(np.int64))), len(sets))
+
+
+def _links_in_blocks(rows: pa.Table) -> pa.Table:
+    """Links between the classes of one pair of blocks, or of a few small clusters."""
+    rows = rows.sort_by("root").combine_chunks()
+    classes, roots = rows["class"].to_numpy(), rows["root"].to_numpy()
+    links: list[tuple[int, int]] = []
+    for cut in np.split(np.arange(len(roots)), np.flatnonzero(np.diff(roots)) + 1):
+        sets = [x.values.to_numpy() for x in rows["grams"].slice(cut[0], len(cut))]
+        links += [(classes[cut[a]], classes[cut[b]]) for a, b in _multiply(sets)]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _links(classes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all classes joined by links, found within ``clusters(node, root)``."""
+    tasks = shuffle_groups(classes.sparkSession)
+    sizes = clusters.groupBy(F.col("root").alias("s_root")).agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    placed = (
+        clusters.join(sizes, F.col("root") == F.col("s_root"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+        .select("node", "root", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"),
+                # Clusters of one block share tasks; larger ones get a task for each pair of blocks.
+                F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks)) - tasks)
+                .otherwise(F.col("root")).alias("group"))
+    )
+    blocks = placed.join(classes, F.col("node") == F.col("class")).select(
+        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "root", "class", "grams")
+    return blocks.groupBy("group", "i", "j").applyInArrow(_links_in_blocks, "a long, b long")
 
 
 def _rare_columns(classes: DataFrame) -> DataFrame:
-    """``gram, class, n`` for the columns in which every linked pair meets at least once."""
+    """``gram, class`` for the columns in which every linked pair meets at least once."""
     entries = classes.select("class", "n", F.explode("grams").alias("gram"))
     spread = (entries.groupBy("gram").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
               .withColumnRenamed("gram", "s_gram"))
@@ -186,37 +235,14 @@ def _rare_columns(classes: DataFrame) -> DataFrame:
         "gram", "class", "n", F.count(F.lit(1)).over(by_class).alias("shared"),
         F.row_number().over(by_class.orderBy("classes", "gram")).alias("place"))
     # The n - shared n-grams of no other class are the rarest and come first.
-    return placed.where(f"n - shared + place <= n - {_least_overlap('n')} + 1").select("gram", "class", "n")
-
-
-def _leader_pairs(columns: DataFrame) -> DataFrame:
-    """Pairs each class with the leader it shares most columns with, for several choices of leaders."""
-    order = [F.min(F.struct(F.xxhash64(F.lit(i), "class").alias("h"), F.col("class").alias("b"))).alias(f"l{i}")
-             for i in range(LEADERS)]
-    leaders = columns.groupBy(F.col("gram").alias("l_gram")).agg(*order)
-    choices = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"l{i}.b").alias("b")) for i in range(LEADERS)])
-    met = (columns.join(leaders, F.col("gram") == F.col("l_gram"))
-           .select(F.col("class").alias("a"), F.explode(choices).alias("leader"))
-           .where("a <> leader.b").groupBy("a", "leader").agg(F.count(F.lit(1)).alias("columns")))
-    best = met.groupBy("a", "leader.i").agg(F.max(F.struct("columns", "leader.b")).alias("best"))
-    return best.select(F.greatest("a", "best.b").alias("a"), F.least(F.col("a"), F.col("best.b")).alias("b")).distinct()
-
-
-def _pairs_apart(columns: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of classes in different components whose counted overlap can still reach a link."""
-    placed = columns.join(joined, columns["class"] == joined["node"], "left").select(
-        "gram", "class", "n", F.coalesce("root", "class").alias("root"))
-    mixed = placed.groupBy(F.col("gram").alias("m_gram")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    open_columns = cut_lineage(placed.join(mixed.where("low <> high"), F.col("gram") == F.col("m_gram"))
-                               .select("gram", "class", "n", "root"))
-    a, b = (open_columns.select(*[F.col(c).alias(f"{c}_{s}") for c in open_columns.columns]) for s in "ab")
-    met = a.join(b, (F.col("gram_a") == F.col("gram_b")) & (F.col("class_a") > F.col("class_b"))
-                 & (F.col("root_a") != F.col("root_b"))
-                 & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")))
-    counts = met.groupBy("class_a", "class_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("met"))
-    needed = f"(({PERCENT}L * (n_a + n_b) + {99 + PERCENT}) div {100 + PERCENT})"
-    return counts.where(f"met + {_least_overlap('greatest(n_a, n_b)')} - 1 >= {needed}").select(
-        F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    return placed.where(f"n - shared + place <= n - {_least_overlap('n')} + 1").select("gram", "class")
+
+
+def _clusters(columns: DataFrame) -> DataFrame:
+    """``node, root`` of the classes that meet in a column, directly or through others."""
+    first = columns.groupBy(F.col("gram").alias("f_gram")).agg(F.min("class").alias("b"))
+    met = columns.join(first, F.col("gram") == F.col("f_gram")).select(F.col("class").alias("a"), "b")
+    return connected_components(met.distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,10 +269,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
      .agg(F.min("id").alias("least_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))
      .withColumn("class", F.monotonically_increasing_id()).write.parquet(f"{saved}/classes"))
     classes = spark.read.parquet(f"{saved}/classes")
-    columns = cut_lineage(_rare_columns(classes))
-    links = cut_lineage(_linked(_leader_pairs(columns), classes))
-    rest = _linked(_pairs_apart(columns, connected_components(links)), classes)
-    joined = connected_components(links.unionByName(rest))
+    joined = connected_components(_links(classes, _clusters(_rare_columns(classes))))
 
     rooted = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         F.col("print").alias("c_print"), "least_id", F.coalesce("root", "class").alias("root"))
