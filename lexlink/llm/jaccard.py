@@ -279,6 +279,24 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id.
+
+    Documents without a link all stay, and so do documents without words. Of
+    rows that repeat an id, one stays if they have words. Rows without an id go
+    if their group has a document with one.
+    """
+    groups = cut_lineage(near_duplicate_groups(docs, doc_id, text))
+    copies = groups.where("component_id is not null and not doc_id <=> component_id").select("doc_id").distinct()
+    repeated = (groups.where("doc_id = component_id and n_shingles > 0").groupBy("doc_id").count().where("count > 1")
+                .select("doc_id"))
+    copies, repeated = (broadcast_if_small(t.withColumnRenamed("doc_id", "other_id")) for t in (copies, repeated))
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("other_id"))
+    kept = docs.join(copies, same, "left_anti")
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
