@@ -50,7 +50,7 @@ def shingles(text: bytes, ids: WordIds, k: int = WORDS) -> np.ndarray:
 def _column_blocks(blocks: int):
     """Cuts the n-grams of documents into blocks of columns, one row for each block and slice of rows."""
 
-    def pack(keys: list[int], ids: list[int | None], sets: list[np.ndarray]) -> pa.RecordBatch:
+    def pack(key: int, ids: list[int | None], sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets])
         grams = np.concatenate(sets)
         order = np.argsort(grams, kind="stable")
@@ -65,66 +65,62 @@ def _column_blocks(blocks: int):
         edges = np.searchsorted(block, np.arange(blocks + 1))
         cut = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
         low = grams.astype(np.uint32)
+        once = [None] * (blocks - 1)  # what belongs to the documents goes with the first block
         return pa.record_batch({
             "block": pa.array(range(blocks), pa.int32()),
+            "slice": pa.array([key] * blocks, pa.int64()),
+            "rows": pa.array([len(sets)] * blocks, pa.int32()),
             "grams": pa.array([low[c].tobytes() for c in cut], pa.binary()),
             "docs": pa.array([docs[c].tobytes() for c in cut], pa.binary()),
-            "keys": pa.array([keys] * blocks, pa.list_(pa.int64())),
-            "ids": pa.array([ids] * blocks, pa.list_(pa.int64())),
-            "sizes": pa.array([sizes] * blocks, pa.list_(pa.int64())),
-            # Counted once, with the first block.
-            "known": pa.array([counts, *[None] * (blocks - 1)], pa.list_(pa.int64())),
+            "ids": pa.array([ids, *once], pa.list_(pa.int64())),
+            "sizes": pa.array([sizes, *once], pa.list_(pa.int64())),
+            "known": pa.array([counts, *once], pa.list_(pa.int64())),
         })
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         for batch in batches:
-            keys, ids, sets, held = [], [], [], 0
+            first, ids, sets, held = 0, [], [], 0
             for key, doc, text in zip(batch["key"].to_pylist(), batch["id"].to_pylist(), utf8(batch["text"]),
                                       strict=True):
                 found = shingles(text, words)
                 if not len(found):
                     continue
-                keys.append(key)
+                first = first if sets else key
                 ids.append(doc)
                 sets.append(found)
                 held += len(found)
                 if held >= _SLICE:
-                    yield pack(keys, ids, sets)
-                    keys, ids, sets, held = [], [], [], 0
+                    yield pack(first, ids, sets)
+                    ids, sets, held = [], [], 0
             if sets:
-                yield pack(keys, ids, sets)
+                yield pack(first, ids, sets)
 
     return cut
 
 
 def _shared_in_block(block: pa.Table) -> pa.Table:
     """How many n-grams of each document occur in another one, within one block of columns."""
-    rows = [{c: block[c][i] for c in block.column_names} for i in range(len(block))]
-    grams = [np.frombuffer(r["grams"].as_py(), np.uint32) for r in rows]
+    grams = [np.frombuffer(g.as_py(), np.uint32) for g in block["grams"]]
     columns = np.concatenate(grams)
     order = np.argsort(columns, kind="stable")
     again = columns[order][1:] == columns[order][:-1]
     shared = np.zeros(len(columns), bool)
     shared[order[1:][again]] = shared[order[:-1][again]] = True
-    out: list[tuple[np.ndarray, ...]] = []
-    at = 0
-    for row, own in zip(rows, grams, strict=True):
-        docs = np.frombuffer(row["docs"].as_py(), np.int32)[shared[at:at + len(own)]]
+    counts, at = [], 0
+    for packed, rows, own in zip(block["docs"], block["rows"].to_pylist(), grams, strict=True):
+        docs = np.frombuffer(packed.as_py(), np.int32)[shared[at:at + len(own)]]
         at += len(own)
-        sizes = row["sizes"].values.to_numpy()
-        counts = np.bincount(docs[docs >= 0], minlength=len(sizes))
-        if row["known"].is_valid:
-            counts = counts + row["known"].values.to_numpy()
-        some = np.flatnonzero(counts)
-        ids = row["ids"].values.take(pa.array(some))
-        out.append((row["keys"].values.to_numpy()[some], ids, sizes[some], counts[some]))
-    return pa.table({
-        "key": pa.array(np.concatenate([o[0] for o in out]), pa.int64()),
-        "id": pa.chunked_array([o[1] for o in out], pa.int64()).combine_chunks(),
-        "n": pa.array(np.concatenate([o[2] for o in out]), pa.int64()),
-        "shared": pa.array(np.concatenate([o[3] for o in out]), pa.int64()),
-    })
+        counts.append(np.bincount(docs[docs >= 0], minlength=rows).astype(np.int32).tobytes())
+    return block.select(["slice", "ids", "sizes", "known"]).append_column("counts", pa.array(counts, pa.binary()))
+
+
+def _possible_in_slice(rows: pa.Table) -> pa.Table:
+    """Ids of a slice's documents whose shared n-grams, summed over all blocks, allow a link."""
+    own = next(i for i, sizes in enumerate(rows["sizes"]) if sizes.is_valid)
+    sizes = rows["sizes"][own].values.to_numpy()
+    shared = rows["known"][own].values.to_numpy() + sum(np.frombuffer(c.as_py(), np.int32) for c in rows["counts"])
+    return pa.table({"near_id": rows["ids"][own].values.filter(pa.array(100 * shared >= PERCENT * sizes))})
 
 
 def _least_overlap(n: str) -> str:
@@ -135,12 +131,11 @@ def _least_overlap(n: str) -> str:
 def _with_possible_partner(docs: DataFrame) -> DataFrame:
     """Ids of the documents that share enough n-grams with others to have a link."""
     blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    documents = "ids array<long>, sizes array<long>, known array<long>"
     cut = docs.withColumn("key", F.monotonically_increasing_id()).mapInArrow(
-        _column_blocks(blocks), "block int, grams binary, docs binary, keys array<long>, ids array<long>, "
-                                "sizes array<long>, known array<long>")
-    counted = cut.groupBy("block").applyInArrow(_shared_in_block, "key long, id long, n long, shared long")
-    return (counted.groupBy("key", "id", "n").agg(F.sum("shared").alias("shared"))
-            .where(f"shared >= {_least_overlap('n')}").select(F.col("id").alias("near_id")).distinct())
+        _column_blocks(blocks), f"block int, slice long, rows int, grams binary, docs binary, {documents}")
+    counted = cut.groupBy("block").applyInArrow(_shared_in_block, f"slice long, {documents}, counts binary")
+    return counted.groupBy("slice").applyInArrow(_possible_in_slice, "near_id long").distinct()
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
