@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlink.llm.rows import read_table
@@ -192,7 +192,6 @@ def main_text(page: str | None) -> str:
     return "\n".join(line for line in lines if line)
 
 
-@F.arrow_udf("string")
 def _main_texts(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in pages:
         yield pa.array([main_text(page.as_py()) for page in batch], pa.string())
@@ -204,8 +203,8 @@ def extract_main_text(pages: DataFrame, markup: str = "html", to: str = "text")
     Every row gets a text; it is empty for NULL and empty pages and for pages
     without any text outside their boilerplate. A column named ``to`` is replaced.
     """
-    text: Column = _main_texts(F.col(f"`{markup}`"))
-    return pages.withColumn(to, text)
+    texts = F.arrow_udf(_main_texts, "string")
+    return pages.withColumn(to, texts(F.col(f"`{markup}`")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
