@@ -21,9 +21,6 @@ from lexlink.functions.text import (
 )
 from lexlink.runtime import broadcast_if_small
 
-# Most distinct characters a delimiter file may define.
-MAX_DELIMITERS = 10_000
-
 PROSE_PATTERN = token_pattern(PROSE_DELIMITERS)
 
 
@@ -31,8 +28,7 @@ def delimiter_chars(delimiter_lines: DataFrame, line_col: str = "line") -> str:
     """Every distinct character of every delimiter line, as one string.
 
     The distinct set is built by Spark, one partial set per task; only the
-    characters (a set bounded by the alphabet, checked against
-    ``MAX_DELIMITERS``) reach the driver, where they become a regex class.
+    characters (a set bounded by the alphabet) reach the driver, where they become a regex class.
     """
     chars = (
         delimiter_lines.where(F.col(line_col).isNotNull())
@@ -41,8 +37,6 @@ def delimiter_chars(delimiter_lines: DataFrame, line_col: str = "line") -> str:
         .first()
         .chars
     )
-    if len(chars) > MAX_DELIMITERS:
-        raise ValueError(f"more than {MAX_DELIMITERS} distinct delimiter characters")
     return "".join(sorted(chars))
 
 

@@ -5,7 +5,8 @@ per line, used verbatim), a delimiter file (each of its characters
 delimits), a crawl of ``src: dst dst ...`` lines and a league file. Outputs
 are ``key<TAB>value`` lines or one key per line. Every job refuses an
 existing output path except :func:`league_rank_int_files`, which replaces
-it. Crawl jobs can write their rejected lines to a quarantine table.
+it. Crawl jobs save their rejected lines as a table beside the output, named
+``<output>-rejected``, or at a given path.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ def _title_inputs(spark: SparkSession, lines: str, stopwords: str, delimiters: s
     return read_input(spark, lines, fmt), chars, stop
 
 
-def _crawl(spark: SparkSession, crawl: str, quarantine: str | None, text_ids: bool = False,
-           fmt: str = "text"):
+def _crawl(spark: SparkSession, crawl: str, out: str, quarantine: str | None = None,
+           text_ids: bool = False, fmt: str = "text", mode: str = io.DEFAULT_MODE):
+    """The accepted lines; rejected ones are saved, beside the output unless a path is given."""
     classify = G.classify_links_str if text_ids else G.classify_links
     classified = classify(read_input(spark, crawl, fmt))
-    if quarantine:
-        io.write_quarantine(G.rejected(classified), quarantine)
+    io.write_quarantine(G.rejected(classified), quarantine or f"{out.rstrip('/')}-rejected", mode)
     return G.accepted(classified)
 
 
@@ -84,13 +85,13 @@ def top_words_files(spark: SparkSession, lines: str, out: str, n: int = T.DEFAUL
 def orphan_pages_files(spark: SparkSession, crawl: str, out: str,
                        quarantine: str | None = None, fmt: str = "text") -> None:
     """One orphan page id per line, ordered by value within each file."""
-    L.write_orphans(L.orphan_pages(_crawl(spark, crawl, quarantine, fmt=fmt)), out)
+    L.write_orphans(L.orphan_pages(_crawl(spark, crawl, out, quarantine, fmt=fmt)), out)
 
 
 def top_popular_links_files(spark: SparkSession, crawl: str, out: str, n: int = T.DEFAULT_N,
                             quarantine: str | None = None, fmt: str = "text") -> None:
     """The ``n`` most linked pages as one ``page<TAB>count`` file, least linked first."""
-    top = L.top_popular_links(_crawl(spark, crawl, quarantine, fmt=fmt), n)
+    top = L.top_popular_links(_crawl(spark, crawl, out, quarantine, fmt=fmt), n)
     T.write_top(top, out, key="page")
 
 
@@ -98,7 +99,7 @@ def league_rank_str_files(spark: SparkSession, crawl: str, league: str, out: str
                           fmt: str = "text") -> None:
     """``page<TAB>rank`` in one file for pages linked from members, ids as text."""
     members = G.league_members_str(io.read_lines(spark, league))
-    adj = _crawl(spark, crawl, None, text_ids=True, fmt=fmt)
+    adj = _crawl(spark, crawl, out, text_ids=True, fmt=fmt)
     L.write_ranking(L.league_rank(adj, members), out)
 
 
@@ -106,5 +107,5 @@ def league_rank_int_files(spark: SparkSession, crawl: str, league: str, out: str
                           quarantine: str | None = None, fmt: str = "text") -> None:
     """As :func:`league_rank_str_files` with integer ids; replaces an existing output."""
     members = G.league_members_int(io.read_lines(spark, league))
-    ranked = L.league_rank(_crawl(spark, crawl, quarantine, fmt=fmt), members)
+    ranked = L.league_rank(_crawl(spark, crawl, out, quarantine, fmt=fmt, mode="overwrite"), members)
     L.write_ranking(ranked, out, mode="overwrite")

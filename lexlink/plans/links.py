@@ -21,7 +21,7 @@ from lexlink.operators import ranking as R
 from lexlink.plans.sql_text import jtrim_sql
 from lexlink.plans.titles import DEFAULT_N, WIDE_N
 from lexlink.sources import text as io
-from lexlink.runtime import broadcast_if_small, spread
+from lexlink.runtime import broadcast_if_small
 from lexlink.sources.tables import table
 
 # Quantiles reported for the in-degree distribution.
@@ -63,8 +63,8 @@ def in_degree_histogram(adj: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- table folders
 
 def _crawl(spark: SparkSession, folder: str) -> DataFrame:
-    """The crawl lines, spread over all cores when the table arrives in few splits."""
-    return spread(table(spark, folder, "link_lines").select("line_id", "line"))
+    """The crawl lines with their ids."""
+    return table(spark, folder, "link_lines").select("line_id", "line")
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,13 +218,11 @@ def write_orphans(orphans: DataFrame, out: str) -> None:
     io.write_keys(orphans, out, "page")
 
 
-def write_ranking(ranked: DataFrame, out: str, mode: str = io.DEFAULT_MODE,
-                  max_single: int = io.MAX_SINGLE_FILE_ROWS) -> None:
-    """``page<TAB>rank`` lines in rank order: one file, or ordered range files when large."""
-    io.write_sorted(
+def write_ranking(ranked: DataFrame, out: str, mode: str = io.DEFAULT_MODE) -> None:
+    """``page<TAB>rank`` lines in rank order, as one file."""
+    io.write_single_sorted(
         ranked, out, ["rank"],
         F.concat(F.col("page").cast("string"), F.lit("\t"), F.col("rank").cast("string")), mode,
-        max_single,
     )
 
 

@@ -57,7 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         # A single-machine session has no shared storage to name; its own folder serves.
         configured = tempfile.mkdtemp(prefix="lexlink-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -82,17 +81,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_tasks`` tasks when the scan yields fewer.
-
-    A large input already arrives in many splits and is returned as is. A
-    few unsplittable files (one row group each) would leave heavy per-row
-    work, such as parsing crawl lines with thousands of targets, to one
-    task; a round-robin shuffle of the scanned columns spreads it.
-    """
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -16,9 +16,6 @@ from lexlink.operators.ranking import ordinal_rank
 # Writers refuse an existing output path unless told otherwise.
 DEFAULT_MODE = "errorifexists"
 
-# Most rows a single ordered output file is meant for (a top-N or a league ranking).
-MAX_SINGLE_FILE_ROWS = 50_000_000
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line)`` for every line of a file, folder or glob of text files."""
@@ -38,7 +35,7 @@ def read_counts(spark: SparkSession, path: str, key_type: str = "string") -> Dat
     """
     value = F.col("value")
     tab = F.instr(value, "\t")
-    rest = F.substring(value, tab + 1, 1 << 30)
+    rest = F.substring(value, tab + 1, F.length(value))
     cnt = (
         F.when(tab == 0, F.raise_error(F.concat(F.lit("no tab in saved count line: "), value)))
         .when(~rest.rlike(ID_PATTERN),
@@ -74,41 +71,26 @@ def write_keys(df: DataFrame, path: str, key: str, mode: str = DEFAULT_MODE) ->
 
 def write_single_sorted(df: DataFrame, path: str, order_by: list, line: Column,
                         mode: str = DEFAULT_MODE) -> None:
-    """Write a small ranked result as exactly one file whose lines follow ``order_by``.
+    """Write a ranked result as exactly one file whose lines follow ``order_by``.
 
-    Meant for bounded results such as a top-N; the row count is checked
-    first because all rows go through one task.
+    One task sorts and writes all rows, spilling to disk as needed.
     """
-    rows = df.limit(MAX_SINGLE_FILE_ROWS + 1).count()
-    if rows > MAX_SINGLE_FILE_ROWS:
-        raise ValueError(f"{rows} rows are too many for one output file")
     (df.repartition(1).sortWithinPartitions(*order_by)
        .select(line.alias("line")).write.mode(mode).text(path))
 
 
-def write_sorted(df: DataFrame, path: str, order_by: list, line: Column,
-                 mode: str = DEFAULT_MODE, max_single: int = MAX_SINGLE_FILE_ROWS) -> None:
-    """Write lines in ``order_by`` order: one file when small, else ordered range files.
-
-    Up to ``max_single`` rows go to exactly one file. A larger result is
-    range-partitioned on the order: part files follow the order by their
-    names and each is sorted, so concatenating them in name order gives
-    the whole result in order, and no task holds more than its range.
-    """
-    rows = df.limit(max_single + 1).count()
-    if rows <= max_single:
-        out = df.repartition(1)
-    else:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(max(parts, rows // max_single + 1), *order_by)
-    out.sortWithinPartitions(*order_by).select(line.alias("line")).write.mode(mode).text(path)
+def write_range_sorted(df: DataFrame, path: str, order_by: list, line: Column, files: int,
+                       mode: str = DEFAULT_MODE) -> None:
+    """As :func:`write_single_sorted`, but in up to ``files`` files whose names follow the order."""
+    (df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+       .select(line.alias("line")).write.mode(mode).text(path))
 
 
 def write_overwrite(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``key<TAB>value`` lines, replacing whatever the output folder held.
 
-    Spark clears the folder and commits the new files through the output
-    committer, so readers never see a half-written result.
+    Spark clears the folder first and then commits the new files, so readers
+    may meet it empty, and a failed write leaves it without the earlier result.
     """
     write_pairs(df, path, key, value, mode="overwrite")
 

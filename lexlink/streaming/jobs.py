@@ -16,7 +16,6 @@ stopped, and late rows count like any other: there is no time window.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +26,9 @@ from pyspark.sql.types import StructType
 from lexlink.operators import graph as G
 from lexlink.operators import ranking as R
 from lexlink.operators import text as X
-from lexlink.runtime import checkpoint_dir, path_exists
+from lexlink.runtime import path_exists, scratch_folder
 from lexlink.sources.tables import stop_list, table
 
-# Bumped when the layout of saved state or tables changes.
-STATE_VERSION = "v3"
-
 TOP_N = 10
 
 # Every this many micro-batches the current table is saved as a snapshot, so a
@@ -44,19 +40,17 @@ _COUNT_SCHEMA = "token string, cnt long"
 _DEGREE_SCHEMA = "page long, cnt long"
 
 
-def state_root(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for a job's checkpoint and tables, one per job and source."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{STATE_VERSION}-{digest}"
-
-
 def arriving_rows(spark: SparkSession, folder: str, name_glob: str, schema: StructType,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame over the Parquet files in ``folder`` whose names match ``name_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """Streaming DataFrame over the Parquet files and tables in ``folder`` whose names match ``name_glob``."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream reads no path that is a single file, but a pattern that matches one. A
+    # pattern also covers a table that is a folder of files.
+    plain = not set(name_glob) & set("*?[{")
+    pattern = f"{name_glob[:-1]}[{name_glob[-1]}]" if plain else name_glob
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -328,17 +322,17 @@ def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str
 
 def title_count_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Title term counts kept by the streaming job over the folder's ``title_lines`` file."""
-    root = state_root(spark, "title_count", f"{folder}/title_lines.parquet")
+    root = scratch_folder(spark, "title_count-stream")
     stop = stop_list(table(spark, folder, "stop_words"))
     return title_count_stream(spark, folder, "title_lines.parquet",
                               table(spark, folder, "delimiter_lines"), stop, root)
 
 
 def in_degree_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    root = state_root(spark, "in_degree", f"{folder}/link_lines.parquet")
+    root = scratch_folder(spark, "in_degree-stream")
     return in_degree_stream(spark, folder, "link_lines.parquet", root)
 
 
 def top_popular_links_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    root = state_root(spark, "top_links", f"{folder}/link_lines.parquet")
+    root = scratch_folder(spark, "top_links-stream")
     return top_links_stream(spark, folder, "link_lines.parquet", root)

@@ -6,6 +6,8 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from lexlink.operators import graph as G
 from lexlink.plans import links as L
 from lexlink.plans import titles as T
@@ -97,10 +99,10 @@ def test_quarantine_and_ranking_files(spark, scratch):
     assert got == ["2\t0", "1\t1"]
 
 
-def test_large_ranking_goes_to_ordered_range_files(spark, scratch):
+def test_ranking_in_ordered_range_files(spark, scratch):
     ranked = spark.range(0, 1000).selectExpr("id * 7 AS page", "999 - id AS rank").repartition(5)
     out = os.path.join(scratch, "ranks")
-    L.write_ranking(ranked, out, max_single=100)
+    io.write_range_sorted(ranked, out, ["rank"], F.concat_ws("\t", "page", "rank"), files=8)
     names = sorted(n for n in os.listdir(out) if n.startswith("part-"))
     assert len(names) > 1
     lines = []

@@ -1,17 +1,12 @@
-"""Session helpers: spreading few-split inputs, checkpoint folder, scratch paths."""
+"""Session helpers: checkpoint folder, scratch paths."""
 
 from __future__ import annotations
 
-from lexlink.runtime import checkpoint_dir, cut_lineage, scratch_folder, spread
+import os
+import subprocess
+import sys
 
-
-def test_spread_only_when_few_splits(spark):
-    many = spark.range(0, 1000, numPartitions=16)
-    assert spread(many, min_tasks=8) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(few, min_tasks=8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+from lexlink.runtime import checkpoint_dir, cut_lineage, scratch_folder
 
 
 def test_checkpoint_folder_and_lineage_cut(spark):
@@ -25,3 +20,17 @@ def test_checkpoint_folder_and_lineage_cut(spark):
 def test_scratch_folders_are_fresh(spark):
     a, b = scratch_folder(spark, "demo"), scratch_folder(spark, "demo")
     assert a != b and a.startswith(checkpoint_dir(spark).rstrip("/"))
+
+
+def test_local_session_without_a_checkpoint_setting(tmp_path):
+    """A session of its own, since the shared one names a checkpoint folder."""
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from lexlink.runtime import cut_lineage\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "print('rows', cut_lineage(spark.range(5)).count())\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": root}
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=120)
+    assert "rows 5" in done.stdout, done.stderr[-2000:]

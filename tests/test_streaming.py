@@ -97,3 +97,10 @@ def test_long_running_stream_picks_up_new_files(spark, data_dir, scratch):
         quarantine.stop()
     assert rows(ST.read_top_links(spark, root)) == rows(
         L.top_popular_links(G.parse_adjacency_int(crawl)))
+
+
+def test_table_that_is_a_folder_of_files(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/odd/link_lines.parquet")
+    lines.repartition(3).write.parquet(os.path.join(scratch, "link_lines.parquet"))
+    found = ST.in_degree_stream_from_tables(spark, scratch)
+    assert sorted(rows(found)) == sorted(rows(L.in_degree_from_tables(spark, f"{data_dir}/odd")))
