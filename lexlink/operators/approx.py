@@ -1,70 +1,34 @@
 """Approximate aggregates with stated error bounds.
 
-* :func:`approx_top_tokens` finds heavy hitters with Misra-Gries
-  summaries. Each task folds its rows, one Arrow batch at a time, into at
-  most ``capacity`` counters; the per-task summaries are shuffled (at most
-  ``capacity`` rows per task instead of every distinct token) and summed
-  by token. Summaries are mergeable: each estimate undercounts by at most
-  ``T / (capacity + 1)``, where T is the number of occurrences.
+* :func:`approx_top_tokens` finds heavy hitters with Spark's frequent-items
+  sketch (``approx_top_k``): one sketch per task, merged at the end, so no
+  distinct token is shuffled.
 * :func:`approx_distinct` is HyperLogLog++ (``approx_count_distinct``).
 * :func:`approx_quantiles` is Spark's Greenwald-Khanna ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters kept per task; the count error is at most T / (DEFAULT_CAPACITY + 1).
-DEFAULT_CAPACITY = 2000
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep the positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["token"].value_counts(dropna=False)
-            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        if len(summary):
-            yield pd.DataFrame({"token": summary.index.astype(object), "cnt": summary.values})
-    return summarize
-
-
-def frequency_summary(tokens: DataFrame, col: str = "token",
-                      capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """``(token, cnt)`` lower-bound estimates of the frequent tokens of ``col``.
-
-    Each estimate is below the true count by at most ``T / (capacity + 1)``;
-    tokens missing from the result occur at most that often.
-    """
-    local = tokens.select(F.col(col).alias("token")).mapInPandas(
-        _summaries(capacity), "token string, cnt long"
-    )
-    return local.groupBy("token").agg(F.sum("cnt").alias("cnt"))
+# Tokens a sketch tracks. Its table has the next power of two of 4/3 as many places,
+# and a count is off by at most 3.5 / places of all occurrences: here 0.00043.
+DEFAULT_CAPACITY = 5_000
 
 
 def approx_top_tokens(tokens: DataFrame, n: int, col: str = "token",
                       capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """At most ``n`` heavy tokens with their estimated counts, largest first.
+    """At most ``n`` heavy tokens with their estimated counts ``(token, cnt)``, largest first.
 
-    With ``capacity >= 2000`` every estimate is within 0.0005 T of the true
-    count, so every token clearly above the true n-th count is returned and
-    none clearly below it.
+    Every token clearly above the true n-th count is returned and none
+    clearly below it. Counts are exact while the distinct tokens number at
+    most ``capacity``. NULL tokens are not counted.
     """
-    summary = frequency_summary(tokens, col, capacity)
-    return summary.orderBy(F.col("cnt").desc(), F.col("token").desc()).limit(max(int(n), 0))
+    top = tokens.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {max(int(n), 1)}, {int(capacity)})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("token"), F.col("count").alias("cnt"))
+    return found.orderBy(F.col("cnt").desc(), F.col("token").desc()).limit(max(int(n), 0))
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:

@@ -21,7 +21,7 @@ from lexlink.operators import ranking as R
 from lexlink.plans.sql_text import jtrim_sql
 from lexlink.plans.titles import DEFAULT_N, WIDE_N
 from lexlink.sources import text as io
-from lexlink.runtime import broadcast_if_small
+from lexlink.runtime import broadcast_if_small, cut_lineage
 from lexlink.sources.tables import table
 
 # Quantiles reported for the in-degree distribution.
@@ -46,9 +46,12 @@ def league_rank(adj: DataFrame, league: DataFrame) -> DataFrame:
 
 
 def league_member_rank(adj: DataFrame, league: DataFrame) -> DataFrame:
-    """Members present in the graph ranked by whole-graph in-degree; ties share a rank."""
+    """Members present in the graph ranked by whole-graph in-degree; ties share a rank.
+
+    The members' degrees are saved, because ranking reads them more than once.
+    """
     members = broadcast_if_small(league.select("page"))
-    degrees = G.in_degree(adj).join(members, "page", "left_semi")
+    degrees = cut_lineage(G.in_degree(adj).join(members, "page", "left_semi"))
     return R.competition_rank(degrees, "cnt").select("page", "rank")
 
 

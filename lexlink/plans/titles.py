@@ -21,6 +21,7 @@ from lexlink.operators import stats as S
 from lexlink.functions.text import normalize
 from lexlink.operators import text as X
 from lexlink.plans.sql_text import jtrim_sql, lower_sql
+from lexlink.runtime import broadcast_if_small
 from lexlink.sources import text as io
 from lexlink.sources.tables import stop_list, table
 
@@ -52,35 +53,30 @@ def title_corpus_summary(lines: DataFrame, delimiters, stopwords: DataFrame,
 
     ``rows``, ``null_rows``, ``empty_rows`` (lines without a token),
     ``token_occurrences`` (raw tokens), ``stop_occurrences`` (removed by the
-    stop list), ``term_occurrences`` (kept) and ``distinct_terms``. Line
-    figures come from one aggregation over the lines; term figures from the
-    term counts. The two one-row results are combined by a union and a sum.
+    stop list), ``term_occurrences`` (kept) and ``distinct_terms``. Each line is
+    tokenized once and gives a mark for itself and one for each token; equal
+    marks are counted together before they meet the stop list.
     """
-    chars = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
     line = F.col(line_col)
-    n_tokens = F.size(X.tokens_of(line, X.title_pattern(chars)))
-    cols = ["rows", "null_rows", "empty_rows", "token_occurrences", "term_occurrences",
-            "distinct_terms"]
-
-    def one_row(df: DataFrame, **values) -> DataFrame:
-        return df.agg(*[values.get(c, F.lit(None).cast("bigint")).alias(c) for c in cols])
-
-    line_stats = one_row(
-        lines,
-        rows=F.count(F.lit(1)),
-        null_rows=F.count_if(line.isNull()),
-        empty_rows=F.count_if(line.isNotNull() & (n_tokens == 0)),
-        token_occurrences=F.sum(F.when(line.isNotNull(), n_tokens)),
-    )
-    counts = title_counts(lines.select(line.alias("line")), chars, stopwords)
-    term_stats = one_row(counts, term_occurrences=F.sum("cnt"), distinct_terms=F.count(F.lit(1)))
-    total = line_stats.unionByName(term_stats).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
-    return total.select(
-        "rows", "null_rows", "empty_rows", "token_occurrences",
-        (F.col("token_occurrences") - F.col("term_occurrences")).alias("stop_occurrences"),
-        "term_occurrences", "distinct_terms",
+    tokens = X.tokens_of(line, X.title_pattern(delimiters))
+    kind = F.when(line.isNull(), "null").when(F.size(tokens) == 0, "empty").otherwise("line")
+    marks = lines.select(kind.alias("kind"), F.posexplode_outer(tokens).alias("pos", "token")).select(
+        # The first token, or the lack of one, stands for the line as well.
+        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("kind")).alias("kind"), normalize("token").alias("token"))
+    counts = marks.groupBy("kind", "token").agg(F.count(F.lit(1)).alias("cnt"))
+    stop = broadcast_if_small(stopwords.select(F.col("token").alias("stop")).distinct())
+    joined = counts.join(stop, F.col("token") == F.col("stop"), "left")
+    is_token, is_term = F.col("token").isNotNull(), F.col("token").isNotNull() & F.col("stop").isNull()
+    by_token = joined.groupBy("token").agg(
+        F.sum(F.when(F.col("kind").isNotNull(), F.col("cnt"))).alias("rows"),
+        F.sum(F.when(F.col("kind") == "null", F.col("cnt"))).alias("null_rows"),
+        F.sum(F.when(F.col("kind") == "empty", F.col("cnt"))).alias("empty_rows"),
+        F.sum(F.when(is_token, F.col("cnt"))).alias("token_occurrences"),
+        F.sum(F.when(is_token & ~is_term, F.col("cnt"))).alias("stop_occurrences"),
+        F.sum(F.when(is_term, F.col("cnt"))).alias("term_occurrences"),
+        F.max(F.when(is_term, 1)).alias("distinct_terms"),
     )
+    return by_token.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in by_token.columns[1:]])
 
 
 def title_line_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -1,23 +1,21 @@
 """Streaming jobs: term counts and in-degrees kept current as rows arrive.
 
-Rows arrive as Parquet files in a folder. Each job is a stateful
-streaming aggregation in update mode: Spark's state store keeps the
-running count per key and each micro-batch emits only the keys it
-changed. ``foreachBatch`` writes those rows to a new attempt folder under
-``<table>/batch_id=N``; a batch run again after a failure finds its
-committed attempt and writes nothing, so the table holds each batch
-exactly once and nothing is ever deleted. The current value of a key
-is its row from the highest batch. Every few batches the whole table is
-saved as a snapshot, so a read covers the newest snapshot and the
-batches after it, not the whole history. Progress (file offsets and state)
-lives in the checkpoint folder, so a restarted job resumes where it
-stopped, and late rows count like any other: there is no time window.
+Rows arrive as Parquet files in a folder. Each job is a stateful streaming
+aggregation in update mode: Spark's state store keeps the running count per
+key, and each micro-batch emits the keys it changed. ``foreachBatch`` appends
+those rows to a table. Counts never fall, so a key's current value is its
+largest saved one, and a batch that runs again after a failure changes nothing
+by appending its rows once more.
+
+The table is a row of folders, one for every ``BATCHES`` micro-batches. Each
+starts with the whole table as it was, so a read covers two folders, not the
+whole history. Progress (file offsets and state) lives in the checkpoint folder,
+so a restarted job resumes where it stopped, and late rows count like any
+other: there is no time window.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,9 +29,11 @@ from lexlink.sources.tables import stop_list, table
 
 TOP_N = 10
 
-# Every this many micro-batches the current table is saved as a snapshot, so a
-# read covers one snapshot and at most this many batches.
-SNAPSHOT_EVERY = 20
+# Micro-batches of one folder of a result table.
+BATCHES = 20
+
+# Keeps running counts on the executors' disks; the default holds every key in memory.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Schemas of the result tables.
 _COUNT_SCHEMA = "token string, cnt long"
@@ -53,129 +53,52 @@ def arriving_rows(spark: SparkSession, folder: str, name_glob: str, schema: Stru
     return reader.parquet(f"{folder}/{pattern}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _children(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """``{n: path}`` for the sub-folders of ``folder`` named ``<prefix>=<n>``."""
-    if not path_exists(spark, folder):
-        return {}
-    fs, hpath = _fs(spark, folder)
-    out = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            out[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return out
-
-
-def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """Path of the committed (``_SUCCESS``-marked) attempt inside ``folder``, if any."""
-    if not path_exists(spark, folder):
-        return None
-    fs, hpath = _fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(hpath):
-        attempt = status.getPath()
-        if attempt.getName().startswith("attempt=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
-            return attempt.toString()
-    return None
-
-
-def write_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` into a new attempt under ``folder`` unless one is already committed.
-
-    A re-run of a micro-batch after a failure carries the same rows, so a
-    committed attempt makes the re-run a no-op; an attempt left half-written
-    by a crash stays unread, and nothing is ever deleted.
-    """
-    if _committed_attempt(df.sparkSession, folder) is None:
-        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Save one micro-batch's rows as ``<table>/batch_id=N`` (once per batch)."""
-    write_once(df, f"{table_dir}/batch_id={batch_id}")
-
-
-def _snapshot_dir(table_dir: str) -> str:
-    return f"{table_dir}_snapshots"
-
-
-def _committed(spark: SparkSession, folder: str, prefix: str, after: int | None = None,
-               upto: int | None = None) -> dict[int, str]:
-    """``{n: attempt path}`` of the committed ``<prefix>=<n>`` folders with after < n <= upto."""
-    out = {}
-    for n, path in _children(spark, folder, prefix).items():
-        if (after is not None and n <= after) or (upto is not None and n > upto):
-            continue
-        attempt = _committed_attempt(spark, path)
-        if attempt is not None:
-            out[n] = attempt
-    return out
-
+def _folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """The two newest folders of a result table; the older one is complete."""
+    if not path_exists(spark, table_dir):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+    numbers = sorted(int(n.removeprefix("part=")) for n in names if n.startswith("part="))
+    return [f"{table_dir}/part={n}" for n in numbers[-2:]]
 
-def _read_tagged(spark: SparkSession, paths: dict[int, str], schema: str) -> DataFrame:
-    """Rows of the given attempts, each tagged with its batch id."""
-    tag = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id|upto)=(\d+)/", 1)
-    return spark.read.schema(schema).parquet(*paths.values()).withColumn(
-        "batch_id", tag.cast("long"))
 
+def _largest(rows: DataFrame) -> DataFrame:
+    """Each key with its largest, and so its newest, ``cnt``."""
+    key = rows.columns[0]
+    return rows.groupBy(key).agg(F.max("cnt").alias("cnt"))
 
-def _rows_since(spark: SparkSession, table_dir: str, schema: str, upto: int | None = None):
-    """Saved rows tagged with ``batch_id``: the newest snapshot plus the batches after it."""
-    snaps = _committed(spark, _snapshot_dir(table_dir), "upto", upto=upto)
-    snap = max(snaps) if snaps else None
-    paths = dict(_committed(spark, table_dir, "batch_id", after=snap, upto=upto))
-    if snap is not None:
-        paths[snap] = snaps[snap]
-    return _read_tagged(spark, paths, schema) if paths else None
 
+def current_counts(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The table that :func:`save_counts` keeps in ``table_dir``; empty before its first batch."""
+    folders = _folders(spark, table_dir)
+    return _largest(spark.read.schema(schema).parquet(*folders)) if folders else \
+        spark.createDataFrame([], schema)
 
-def _newest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+def save_counts(changed: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Appends the ``(key, cnt)`` rows that micro-batch ``batch_id`` changed."""
+    number, place = divmod(batch_id, BATCHES)
+    if number and not place:
+        before = changed.sparkSession.read.schema(changed.schema).parquet(f"{table_dir}/part={number - 1}")
+        changed = _largest(before).unionByName(changed)
+    changed.write.mode("append").parquet(f"{table_dir}/part={number}")
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: str,
-                upto: int | None = None) -> DataFrame:
-    """Current table: for each key, its row from the highest batch that wrote it."""
-    empty = spark.createDataFrame([], schema)
-    rows = _rows_since(spark, table_dir, schema, upto)
-    if rows is None:
-        return empty
-    return _newest_per_key(rows, keys, [c for c in empty.columns if c not in keys])
 
-
-def keyed_batch_writer(spark: SparkSession, table_dir: str, keys: list[str], schema: str,
-                       every: int | None = None):
-    """``foreachBatch`` function: save a batch's changed rows, and a snapshot every ``every``.
-
-    ``every`` defaults to :data:`SNAPSHOT_EVERY`. A snapshot ``upto=N``
-    holds the whole table as of batch N and, like a batch, is written once.
-    """
-    every = SNAPSHOT_EVERY if every is None else every
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, table_dir, batch_id)
-        if every and batch_id % every == every - 1:
-            snapshot = latest_rows(spark, table_dir, keys, schema, upto=batch_id)
-            write_once(snapshot, f"{_snapshot_dir(table_dir)}/upto={batch_id}")
-    return write
-
-
-def _latest_batch(spark: SparkSession, table_dir: str, schema: str, before: int | None = None):
-    """Rows of the highest committed batch (below ``before``) of a table, or ``None``."""
-    batches = _committed(spark, table_dir, "batch_id",
-                         upto=None if before is None else before - 1)
-    if not batches:
-        return None
-    last = max(batches)
-    return spark.read.schema(schema).parquet(batches[last])
+def _saved_lists(spark: SparkSession, root: str, delimiters: str | DataFrame,
+                 stopwords: DataFrame) -> tuple[str, DataFrame]:
+    """The delimiters and stop list of the first start, so that a restart counts by the same rules."""
+    path, schema = f"{root}/lists", "delimiters string, token string"
+    if not path_exists(spark, path) or spark.read.schema(schema).parquet(path).isEmpty():
+        chars = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
+        both = spark.createDataFrame([(chars, None)], schema).unionByName(
+            stopwords.select("token"), allowMissingColumns=True)
+        # One file, so that a failed start leaves both lists or none.
+        both.repartition(1).write.mode("append").parquet(path)
+    saved = spark.read.schema(schema).parquet(path)
+    return (saved.where("delimiters is not null").first().delimiters,
+            saved.where("token is not null").select("token"))
 
 
 def _start(updates: DataFrame, write, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -186,22 +109,32 @@ def _start(updates: DataFrame, write, checkpoint: str, every: str | None) -> Str
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    # A query keeps the settings that its session has when it starts.
+    conf, provider = updates.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, _STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(provider, before)
+
+
+def _saver(table_dir: str):
+    """``foreachBatch`` function that keeps a result table."""
+    return lambda changed, batch_id: save_counts(changed, table_dir, batch_id)
 
 
 def _title_count_query(spark: SparkSession, folder: str, name_glob: str, delimiters,
                        stopwords: DataFrame, root: str, files_per_batch: int | None):
     schema = spark.read.parquet(f"{folder}/{name_glob}").schema
     lines = arriving_rows(spark, folder, name_glob, schema, files_per_batch)
-    pattern_source = delimiters if isinstance(delimiters, str) else X.delimiter_chars(delimiters)
-    counts = X.count_tokens(X.title_terms(lines, pattern_source, stopwords))
-    writer = keyed_batch_writer(spark, f"{root}/counts", ["token"], _COUNT_SCHEMA)
-    return counts, writer
+    counts = X.count_tokens(X.title_terms(lines, *_saved_lists(spark, root, delimiters, stopwords)))
+    return counts, _saver(f"{root}/counts")
 
 
 def read_title_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current term counts kept by a title-count stream under ``root``."""
-    return latest_rows(spark, f"{root}/counts", ["token"], _COUNT_SCHEMA)
+    return current_counts(spark, f"{root}/counts", _COUNT_SCHEMA)
 
 
 def start_title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimiters,
@@ -221,7 +154,7 @@ def title_count_stream(spark: SparkSession, folder: str, name_glob: str, delimit
                        files_per_batch: int | None = None) -> DataFrame:
     """Process every title-line file that has arrived; return the current term counts.
 
-    ``delimiters`` and ``stopwords`` are read once, when the job starts.
+    ``delimiters`` and ``stopwords`` are read when the job first starts; restarts use the same.
     """
     counts, writer = _title_count_query(spark, folder, name_glob, delimiters, stopwords, root,
                                         files_per_batch)
@@ -248,55 +181,44 @@ def _degree_updates(spark: SparkSession, folder: str, name_glob: str, root: str,
 
 def read_in_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Current in-degree table kept by an in-degree stream under ``root``."""
-    return latest_rows(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
+    return current_counts(spark, f"{root}/degrees", _DEGREE_SCHEMA)
 
 
 def start_in_degree_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
                            every: str = "1 minute", files_per_batch: int | None = None):
     """Keep in-degrees current; returns the running (degree, quarantine) queries."""
     degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch, every)
-    writer = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
-    return _start(degrees, writer, f"{root}/checkpoint", every), quarantine
+    return _start(degrees, _saver(f"{root}/degrees"), f"{root}/checkpoint", every), quarantine
 
 
 def in_degree_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
                      files_per_batch: int | None = None) -> DataFrame:
     """Process every crawl file that has arrived; return the current in-degree table."""
     degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch)
-    writer = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
-    _start(degrees, writer, f"{root}/checkpoint", None).awaitTermination()
+    _start(degrees, _saver(f"{root}/degrees"), f"{root}/checkpoint", None).awaitTermination()
     quarantine.awaitTermination()
     return read_in_degrees(spark, root)
 
 
-def _top_links_writer(spark: SparkSession, root: str, n: int):
+def _top_links_writer(root: str, n: int):
     """``foreachBatch`` function saving the batch's degrees and the new top ``n``.
 
     In-degrees never fall, so the new top-``n`` is the top-``n`` of the
     previous top-``n`` and the pages the batch changed: a page outside both
     stays below the previous top-``n``. Each batch saves its top-``n``.
     """
-    top_dir = f"{root}/top"
-    save_degrees = keyed_batch_writer(spark, f"{root}/degrees", ["page"], _DEGREE_SCHEMA)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        save_degrees(batch, batch_id)
-        candidates = batch
-        previous = _latest_batch(spark, top_dir, _DEGREE_SCHEMA, before=batch_id)
-        if previous is not None:
-            candidates = previous.unionByName(batch).groupBy("page").agg(F.max("cnt").alias("cnt"))
-        write_batch(R.top_n(candidates, n, "page"), top_dir, batch_id)
+        save_counts(batch, f"{root}/degrees", batch_id)
+        known = current_counts(batch.sparkSession, f"{root}/top", _DEGREE_SCHEMA)
+        save_counts(R.top_n(_largest(known.unionByName(batch)), n, "page"), f"{root}/top", batch_id)
         batch.unpersist()
     return write
 
 
-def read_top_links(spark: SparkSession, root: str) -> DataFrame:
-    """Current top pages kept by a top-links stream under ``root``, least linked first."""
-    top = _latest_batch(spark, f"{root}/top", _DEGREE_SCHEMA)
-    if top is None:
-        top = spark.createDataFrame([], _DEGREE_SCHEMA)
-    return R.sort_by_count(top, "page")
+def read_top_links(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
+    """Current top ``n`` pages, least linked first, of a stream under ``root`` that keeps as many."""
+    return R.top_n_ascending(current_counts(spark, f"{root}/top", _DEGREE_SCHEMA), n, "page")
 
 
 def start_top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
@@ -304,7 +226,7 @@ def start_top_links_stream(spark: SparkSession, folder: str, name_glob: str, roo
                            files_per_batch: int | None = None):
     """Keep the ``n`` most linked pages current; returns the running queries."""
     degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch, every)
-    return _start(degrees, _top_links_writer(spark, root, n), f"{root}/checkpoint", every), \
+    return _start(degrees, _top_links_writer(root, n), f"{root}/checkpoint", every), \
         quarantine
 
 
@@ -312,10 +234,10 @@ def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str
                      n: int = TOP_N, files_per_batch: int | None = None) -> DataFrame:
     """Process every crawl file that has arrived; return the top ``n``, least linked first."""
     degrees, quarantine = _degree_updates(spark, folder, name_glob, root, files_per_batch)
-    _start(degrees, _top_links_writer(spark, root, n), f"{root}/checkpoint",
+    _start(degrees, _top_links_writer(root, n), f"{root}/checkpoint",
            None).awaitTermination()
     quarantine.awaitTermination()
-    return read_top_links(spark, root)
+    return read_top_links(spark, root, n)
 
 
 # ---------------------------------------------------------------- table folders

@@ -45,9 +45,28 @@ def test_distinct_estimate_has_no_token_shuffle(spark, data_dir):
     assert "hashpartitioning(token" not in plan
 
 
-def test_heavy_hitter_shuffle_is_bounded(spark):
-    tokens = spark.range(0, 20000).selectExpr("cast(id % 5000 as string) AS token").repartition(4)
-    plan = executed(A.frequency_summary(tokens, capacity=50))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan
-    local = tokens.mapInPandas(A._summaries(50), "token string, cnt long")
-    assert local.count() <= 50 * tokens.rdd.getNumPartitions()
+def test_heavy_hitters_shuffle_sketches_only(spark, data_dir):
+    plan = executed(T.approx_top_titles_from_tables(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(token" not in plan
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_title_profile_scans_titles_once(spark, data_dir):
+    plan = executed(T.title_corpus_summary_from_tables(spark, f"{data_dir}/sf0.001"))
+    assert plan.split("Initial Plan")[0].count("title_lines.parquet") == 1
+
+
+def test_member_rank_reads_the_crawl_once(spark, scratch):
+    crawl = spark.createDataFrame([(1, "1: 2 3"), (2, "2: 3"), (3, "4: 3 2 9")], "line_id long, line string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    adj = G.parse_adjacency_int(crawl.mapInArrow(counted, crawl.schema))
+    league = spark.createDataFrame([(1,), (2,), (3,), (9,), (50,)], "page long")
+    ranks = L.league_member_rank(adj, league).collect()
+    assert sorted(map(tuple, ranks)) == [(1, 0), (2, 2), (3, 3), (9, 1)]
+    assert read.value == 3

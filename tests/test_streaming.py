@@ -65,21 +65,48 @@ def test_in_degree_and_top_links_resume(spark, data_dir, scratch):
     assert sorted(rows(quarantined)) == sorted(rows(G.reject_link_lines(crawl)))
 
 
-def test_snapshots_bound_what_a_read_covers(spark, data_dir, scratch, monkeypatch):
-    odd = f"{data_dir}/odd"
-    crawl = spark.read.parquet(f"{odd}/link_lines.parquet")
+def test_reads_cover_two_folders_of_the_table(spark, data_dir, scratch, monkeypatch):
+    crawl = spark.read.parquet(f"{data_dir}/odd/link_lines.parquet")
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "deg")
     land(crawl, landing, 7)
-    monkeypatch.setattr(ST, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(ST, "BATCHES", 3)
     degrees = ST.in_degree_stream(spark, landing, "arrival-*.parquet", root, 1)
-    snaps = sorted(os.listdir(os.path.join(root, "degrees_snapshots")))
-    assert snaps == ["upto=2", "upto=5"]
-    ST.write_batch(spark.createDataFrame([(1, 99)], "page long, cnt long"),
-                   os.path.join(root, "degrees"), 0)
-    assert len(os.listdir(os.path.join(root, "degrees", "batch_id=0"))) == 1
+    assert sorted(os.listdir(os.path.join(root, "degrees"))) == ["part=0", "part=1", "part=2"]
+    assert {f.split("/")[-2] for f in degrees.inputFiles()} == {"part=1", "part=2"}
     assert sorted(rows(degrees)) == sorted(rows(G.in_degree(G.parse_adjacency_int(crawl))))
 
 
+def test_batch_that_runs_twice_changes_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "BATCHES", 2)
+    batches = [[(1, 1), (2, 1)], [(1, 4)], [(2, 3), (3, 1)]]
+    for number, changed in enumerate(batches):
+        for _ in range(2):
+            ST.save_counts(spark.createDataFrame(changed, "page long, cnt long"), f"{scratch}/t", number)
+    assert sorted(rows(ST.current_counts(spark, f"{scratch}/t", "page long, cnt long"))) == [(1, 4), (2, 3), (3, 1)]
+
+
+def test_restart_keeps_the_lists_of_the_first_start(spark, scratch):
+    def lines(first, *texts):
+        return spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "line_id long, line string")
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    stop = spark.createDataFrame([("the",)], "token string")
+    land(lines(0, "the red,fox"), landing, 1)
+    ST.title_count_stream(spark, landing, "arrival-*.parquet", " ,", stop, root)
+    land(lines(1, "The red,hen"), landing, 1, first=1)
+    other = spark.createDataFrame([("red",)], "token string")
+    again = ST.title_count_stream(spark, landing, "arrival-*.parquet", " ", other, root)
+    assert sorted(rows(again)) == [("fox", 1), ("hen", 1), ("red", 2)]
+
+
+def test_replaced_table_is_read_anew(spark, data_dir, scratch):
+    for size in ("odd", "sf0.001"):
+        lines = spark.read.parquet(f"{data_dir}/{size}/link_lines.parquet")
+        lines.write.mode("overwrite").parquet(os.path.join(scratch, "link_lines.parquet"))
+        found = ST.top_popular_links_stream_from_tables(spark, scratch)
+        assert rows(found) == rows(L.top_popular_links_from_tables(spark, f"{data_dir}/{size}"))
+
+
 def test_long_running_stream_picks_up_new_files(spark, data_dir, scratch):
     odd = f"{data_dir}/odd"
     crawl = spark.read.parquet(f"{odd}/link_lines.parquet")
