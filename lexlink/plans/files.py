@@ -18,6 +18,7 @@ from lexlink.operators import graph as G
 from lexlink.operators import text as X
 from lexlink.plans import links as L
 from lexlink.plans import titles as T
+from lexlink.runtime import scratch_folder
 from lexlink.sources import text as io
 
 
@@ -95,6 +96,18 @@ def top_popular_links_files(spark: SparkSession, crawl: str, out: str, n: int =
     T.write_top(top, out, key="page")
 
 
+def adjacency_files(spark: SparkSession, crawl: str, out: str, quarantine: str | None = None,
+                    text_ids: bool = False, fmt: str = "text") -> None:
+    """The accepted crawl lines as a Parquet table ``(line_id, src, targets)``."""
+    _crawl(spark, crawl, out, quarantine, text_ids, fmt).write.parquet(out)
+
+
+def in_degree_files(spark: SparkSession, crawl: str, out: str, quarantine: str | None = None,
+                    fmt: str = "text") -> None:
+    """``page<TAB>count`` for every page of the crawl, with 0 for pages without an in-link."""
+    io.write_pairs(G.in_degree(_crawl(spark, crawl, out, quarantine, fmt=fmt)), out, "page", "cnt")
+
+
 def league_rank_str_files(spark: SparkSession, crawl: str, league: str, out: str,
                           fmt: str = "text") -> None:
     """``page<TAB>rank`` in one file for pages linked from members, ids as text."""
@@ -109,3 +122,26 @@ def league_rank_int_files(spark: SparkSession, crawl: str, league: str, out: str
     members = G.league_members_int(io.read_lines(spark, league))
     ranked = L.league_rank(_crawl(spark, crawl, out, quarantine, fmt=fmt, mode="overwrite"), members)
     L.write_ranking(ranked, out, mode="overwrite")
+
+
+# ---------------------------------------------------------------- table folders
+
+def adjacency_files_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved adjacency table of the folder's crawl."""
+    out = f"{scratch_folder(spark, 'adjacency-files')}/out"
+    adjacency_files(spark, f"{folder}/link_lines.parquet", out, fmt="parquet")
+    return spark.read.parquet(out)
+
+
+def adjacency_str_files_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`adjacency_files_from_tables`, with ids as text."""
+    out = f"{scratch_folder(spark, 'adjacency-str-files')}/out"
+    adjacency_files(spark, f"{folder}/link_lines.parquet", out, text_ids=True, fmt="parquet")
+    return spark.read.parquet(out)
+
+
+def in_degree_files_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved in-degrees of the folder's crawl."""
+    out = f"{scratch_folder(spark, 'in-degree-files')}/out"
+    in_degree_files(spark, f"{folder}/link_lines.parquet", out, fmt="parquet")
+    return io.read_counts(spark, out, key_type="bigint").withColumnRenamed("key", "page")

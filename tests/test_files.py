@@ -75,6 +75,24 @@ def test_link_jobs(spark, inputs, scratch):
     assert read_out(spark, top) == ["2\t2", "9\t3", "10\t3"]
 
 
+def test_parsed_crawl_jobs_save_rejected_lines(spark, scratch):
+    # Made-up crawl with two broken lines.
+    crawl = os.path.join(scratch, "crawl")
+    spark.createDataFrame([(1, "1: 2 3"), (2, "no colon"), (3, "x: 1"), (4, "2:"), (5, "1: 3")],
+                          "line_id long, line string").write.parquet(crawl)
+    adjacency, text, degrees = (os.path.join(scratch, n) for n in ("adjacency", "text", "degrees"))
+    files.adjacency_files(spark, crawl, adjacency, fmt="parquet")
+    assert sorted(rows(spark.read.parquet(adjacency))) == [(1, 1, [2, 3]), (4, 2, []), (5, 1, [3])]
+    files.adjacency_files(spark, crawl, text, text_ids=True, fmt="parquet")
+    assert sorted(rows(spark.read.parquet(text))) == [
+        (1, "1", ["2", "3"]), (3, "x", ["1"]), (4, "2", []), (5, "1", ["3"])]
+    files.in_degree_files(spark, crawl, degrees, fmt="parquet")
+    assert sorted(read_out(spark, degrees)) == ["1\t0", "2\t1", "3\t2"]
+    broken = [(2, "no colon", "no_colon"), (3, "x: 1", "bad_id")]
+    for out, expected in ((adjacency, broken), (text, broken[:1]), (degrees, broken)):
+        assert sorted(rows(spark.read.parquet(f"{out}-rejected"))) == expected
+
+
 def test_league_jobs(spark, inputs, scratch):
     out = os.path.join(scratch, "league")
     files.league_rank_str_files(spark, inputs["links"], inputs["league"], out)

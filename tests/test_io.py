@@ -77,6 +77,25 @@ def test_overwrite_replaces_content(spark, scratch):
     assert sorted(rows(io.read_lines(spark, out))) == [("5\t0",), ("7\t1",)]
 
 
+def test_failed_overwrite_raises_and_a_later_one_succeeds(spark, scratch):
+    out = os.path.join(scratch, "ranks")
+    df = spark.createDataFrame([(5, 0), (7, 1)], "page long, rank long")
+    io.write_overwrite(df, out, "page", "rank")
+    failing = df.withColumn("rank", F.when(F.col("page") == 7, F.raise_error(F.lit("lost"))).otherwise(F.col("rank")))
+    with pytest.raises(Exception, match="lost"):
+        io.write_overwrite(failing, out, "page", "rank")
+    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+    io.write_overwrite(df, out, "page", "rank")
+    assert sorted(rows(io.read_lines(spark, out))) == [("5\t0",), ("7\t1",)]
+
+
+def test_pairs_are_in_key_order_within_a_file(spark, scratch):
+    df = spark.createDataFrame([("pear", 1), ("Zoo", 2), ("apple", 3), ("", 4), ("é", 5)], "token string, cnt long")
+    io.write_pairs(df.coalesce(1), f"{scratch}/pairs", "token", "cnt")
+    ordered = [line for _, line in rows(io.read_numbered_lines(spark, f"{scratch}/pairs").orderBy("pos"))]
+    assert ordered == ["\t4", "Zoo\t2", "apple\t3", "pear\t1", "é\t5"]
+
+
 def test_summary_file_order(spark, scratch):
     df = spark.createDataFrame([("Var", 1), ("Sum", 10), ("Mean", 3), ("Max", 4), ("Min", 3)],
                                "stat string, value long")
