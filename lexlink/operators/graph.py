@@ -223,6 +223,10 @@ def league_members_str(league_lines: DataFrame, line_col: str = "line") -> DataF
     )
 
 
+# What a mark of the crawl profile stands for; one byte in the shuffle.
+_NONE_MARK, _OUTCOME_MARK, _PAGE_MARK, _PAIR_MARK = range(4)
+
+
 def link_graph_summary(classified: DataFrame) -> DataFrame:
     """One-row profile of a classified crawl, from a single scan and a single shuffle.
 
@@ -243,8 +247,8 @@ def link_graph_summary(classified: DataFrame) -> DataFrame:
     )
     none = F.lit(None).cast("bigint")
 
-    def mark(kind: Column, a: Column, b: Column, w: Column) -> Column:
-        return F.struct(kind.alias("kind"), a.cast("bigint").alias("a"),
+    def mark(kind: int, a: Column, b: Column, w: Column) -> Column:
+        return F.struct(F.lit(kind).cast("tinyint").alias("kind"), a.cast("bigint").alias("a"),
                         b.cast("bigint").alias("b"), w.cast("bigint").alias("w"))
 
     elements = classified.select(
@@ -254,14 +258,14 @@ def link_graph_summary(classified: DataFrame) -> DataFrame:
     )
     first = F.col("i").isNull() | (F.col("i") == 0)
     marks = elements.select(F.inline(F.array(
-        F.when(first, mark(F.lit("outcome"), F.col("outcome"), none, F.lit(1)))
-        .otherwise(mark(F.lit("page"), F.col("page"), none, F.lit(1))),
-        F.when(first & F.col("ok"), mark(F.lit("page"), F.col("src"), none, F.lit(0)))
-        .when(first, mark(F.lit("none"), none, none, F.lit(0)))
-        .otherwise(mark(F.lit("pair"), F.col("src"), F.col("page"), F.lit(1))),
+        F.when(first, mark(_OUTCOME_MARK, F.col("outcome"), none, F.lit(1)))
+        .otherwise(mark(_PAGE_MARK, F.col("page"), none, F.lit(1))),
+        F.when(first & F.col("ok"), mark(_PAGE_MARK, F.col("src"), none, F.lit(0)))
+        .when(first, mark(_NONE_MARK, none, none, F.lit(0)))
+        .otherwise(mark(_PAIR_MARK, F.col("src"), F.col("page"), F.lit(1))),
     )))
     folded = (
-        marks.where(F.col("kind") != "none")
+        marks.where(F.col("kind") != _NONE_MARK)
         .groupBy("kind", "a", "b")
         .agg(F.sum("w").alias("s"), F.min("w").alias("mn"))
     )
@@ -270,18 +274,18 @@ def link_graph_summary(classified: DataFrame) -> DataFrame:
     def total(cond: Column, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("bigint")
 
-    is_page = kind == "page"
+    is_page = kind == _PAGE_MARK
     one = F.lit(1)
     return folded.agg(
-        total((kind == "outcome") & (a == 0), F.col("s")).alias("null_rows"),
-        total((kind == "outcome") & (a == 1), F.col("s")).alias("blank_rows"),
-        total((kind == "outcome") & (a == 2), F.col("s")).alias("rejected_rows"),
-        total((kind == "outcome") & (a == 3), F.col("s")).alias("accepted_rows"),
+        total((kind == _OUTCOME_MARK) & (a == 0), F.col("s")).alias("null_rows"),
+        total((kind == _OUTCOME_MARK) & (a == 1), F.col("s")).alias("blank_rows"),
+        total((kind == _OUTCOME_MARK) & (a == 2), F.col("s")).alias("rejected_rows"),
+        total((kind == _OUTCOME_MARK) & (a == 3), F.col("s")).alias("accepted_rows"),
         total(is_page & (F.col("mn") == 0), one).alias("sources"),
         total(is_page, one).alias("pages"),
         total(is_page, F.col("s")).alias("links"),
-        total((kind == "pair") & (a == F.col("b")), F.col("s")).alias("self_links"),
-        total(kind == "pair", one).alias("distinct_links"),
+        total((kind == _PAIR_MARK) & (a == F.col("b")), F.col("s")).alias("self_links"),
+        total(kind == _PAIR_MARK, one).alias("distinct_links"),
         total(is_page & (F.col("s") == 0), one).alias("orphans"),
     ).select(
         "null_rows", "blank_rows", "rejected_rows", "accepted_rows", "sources", "pages",
