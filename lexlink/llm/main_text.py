@@ -53,6 +53,10 @@ BOILERPLATE_NAMES = frozenset(
     "comment comments disqus respond reply replies popup modal overlay widget pagination pager search "
     "toolbar contentinfo complementary alert".split()
 )
+# Names that start like this describe the layout of an element that holds more, as "no-sidebar" does.
+LAYOUT_WORDS = frozenset("no has with without is hide show".split())
+# A headline beside the main text belongs to it if the text makes up this part of what surrounds both.
+HEADLINE_SHARE = 0.8
 
 
 class Element:
@@ -73,10 +77,13 @@ def _is_boilerplate(tag: str, attributes: str, within: Element) -> bool:
         while within and within.tag not in ("article", "main"):
             within = within.parent
         return within is None
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", "main"):
         return False
     names = {n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()}
-    return any(n in BOILERPLATE_NAMES or not BOILERPLATE_NAMES.isdisjoint(re.split("[-_]+", n)) for n in names)
+    if tag == "article":  # reader comments are articles too, but only a whole name tells
+        return not names.isdisjoint(BOILERPLATE_NAMES)
+    parts = [re.split("[-_]+", n) for n in names]
+    return any(p[0] not in LAYOUT_WORDS and not BOILERPLATE_NAMES.isdisjoint(p) for p in parts)
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -141,16 +148,26 @@ def _measure(root: Element, kept: list[Element]) -> None:
 def _article(root: Element, kept: list[Element]) -> Element:
     densest = node = max(kept, key=lambda e: e.density)
     threshold = densest.density
-    while node.parent and node.tag != "body":
+    while node:
         threshold = min(threshold, node.density)
-        node = node.parent
+        node = node.parent if node.tag != "body" else None
     best = max((e for e in kept if e.density >= threshold), key=lambda e: e.children_density)
     if not best.children_density:
         best = densest
     node = best
     while node and node.tag not in ("article", "main"):  # the whole article, with its headline
         node = node.parent
-    return node or best
+    return node or _with_headline(best)
+
+
+def _with_headline(best: Element) -> Element:
+    """The nearest element around ``best`` with a headline of its own, if it adds little else."""
+    node = best
+    while node and best.chars >= HEADLINE_SHARE * node.chars:
+        if any(isinstance(x, Element) and x.tag == "h1" and not x.dropped for x in node.content):
+            return node
+        node = node.parent
+    return best
 
 
 def _blocks(node: Element, done: list[str], current: list[str]) -> None:

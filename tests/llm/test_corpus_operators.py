@@ -160,6 +160,28 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == "" and found[4] == "deep" and len(found) == 5
 
 
+# Made-up article text and surroundings for page layouts without an article element.
+LONG = "The river rose slowly through the night, and by morning the lower fields were under water."
+OTHER = "Farmers moved their cattle to the hills while neighbours carried furniture upstairs and waited for news."
+STORY = f"<h1>Flood</h1><p>{LONG}</p><p>{OTHER}</p><p>More rain.</p>"
+MENU = "<div id=menu><ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul></div>"
+AROUND = (f"<div class=sidebar><p>{OTHER}</p></div><div class=user-comments><p>{OTHER}</p></div>"
+          f"<div id=footer><p>Copyright. {LONG}</p></div>")
+
+
+@pytest.mark.parametrize("body", [
+    f"{MENU}<div id=content>{STORY}</div>{AROUND}",
+    f"{MENU}{STORY}{AROUND}",
+    f"{MENU}<div><h1>Flood</h1><div>{STORY[14:]}</div></div>{AROUND}",
+    f"<table><tr><td>{MENU}</td><td>{STORY}</td><td class=ads>Buy now</td></tr></table>",
+    f"<main><article>{STORY}</article><article class=comment><p>{OTHER} {OTHER}</p></article></main>",
+    f"<div class='page no-sidebar'><div class=with-footer>{STORY}</div></div>",
+], ids=["content", "plain", "headline apart", "table", "comment article", "layout names"])
+def test_main_text_of_layouts(body):
+    found = main_text.main_text(f"<html><head><title>Flood</title></head><body class=nav-open>{body}</body></html>")
+    assert found.split("\n") == ["Flood", LONG, OTHER, "More rain."]
+
+
 def test_neighbours_reach_the_recall_of_a_full_search(spark):
     points = np.random.default_rng(1).normal(size=(1_500, 24)).astype(np.float32)
     points[700:900] = points[5]  # many equal vectors: smaller ids come first
