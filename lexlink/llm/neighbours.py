@@ -92,6 +92,8 @@ def scan_list(query: np.ndarray, rotated: np.ndarray, neighbours: int) -> np.nda
         return np.arange(count)
     first = rotated[:max(4 * neighbours, count // 16)]
     worst = np.partition(((first - query) ** 2).sum(1), neighbours - 1)[neighbours - 1]
+    # Equal vectors differ by the rounding of their rotation, which grows with their length.
+    rounding = 1e-12 * (query @ query)
     alive, partial = np.arange(count), np.zeros(count)
     for start in range(0, size, BLOCK):
         part = slice(start, min(start + BLOCK, size))
@@ -101,8 +103,8 @@ def scan_list(query: np.ndarray, rotated: np.ndarray, neighbours: int) -> np.nda
         else:
             worst = min(worst, np.partition(partial, neighbours - 1)[neighbours - 1]
                         if len(partial) >= neighbours else worst)
-            bound = worst * (1 + 1e-9) + 1e-12
-        keep = partial <= bound
+            bound = worst
+        keep = partial <= bound * (1 + 1e-9) + rounding
         alive, partial = alive[keep], partial[keep]
     return alive
 

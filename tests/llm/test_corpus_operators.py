@@ -201,6 +201,17 @@ def test_neighbours_reach_the_recall_of_a_full_search(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [384, 768])
+@pytest.mark.parametrize("scale", [1, 1e4])
+def test_scan_keeps_all_copies_of_a_query(size, scale):
+    pick = np.random.default_rng(7)
+    rotation = np.linalg.qr(pick.normal(size=(size, size)))[0]
+    rows = pick.normal(size=(2_000, size)) * scale
+    for _ in range(40):
+        rows[:700] = pick.normal(size=size) * scale
+        assert set(range(700)) <= set(neighbours.scan_list(rows[0] @ rotation, rows @ rotation, 11))
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 1 << 20])
 def test_token_counts_across_blocks(spark, tmp_path, block_bytes):
     files = {"a": [5, 9, 1, 2, 9, 9, 3, 3, 3, 9], "b": [], "c": [1, 2, 3], "d": [9]}
