@@ -69,18 +69,29 @@ def _fit_centroids(rows: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray
     return centroids
 
 
-def _assign(centroids: np.ndarray, probes: int):
-    """A function from ``(id, vector)`` rows to one row for each of their nearest lists."""
+def _assign(centroids: np.ndarray, probes: int, held: np.ndarray | None = None, wanted: int = 0):
+    """A function from ``(id, vector)`` rows to one row for each of their nearest lists.
+
+    These are ``probes`` lists, and further ones until they hold ``wanted`` ids
+    by ``held``, the number of ids of each list.
+    """
+    held = np.zeros(len(centroids), np.int64) if held is None else held
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, at = _matrix(batch["vector"], centroids.shape[1])
             count = min(probes, len(centroids))
             distances = _squared_distances(rows, centroids)
-            lists = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            places = pa.array(np.repeat(at, count))
+            nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            probed = np.zeros(distances.shape, bool)
+            np.put_along_axis(probed, nearest, True, axis=1)
+            for row in np.flatnonzero(held[nearest].sum(1) < wanted):
+                order = distances[row].argsort()
+                probed[row, order[:np.searchsorted(held[order].cumsum(), wanted) + 1]] = True
+            row, lists = np.nonzero(probed)
+            places = pa.array(at[row])
             yield pa.record_batch({"id": batch["id"].take(places), "vector": batch["vector"].take(places),
-                                   "list": pa.array(lists.ravel(), pa.int64())})
+                                   "list": pa.array(lists, pa.int64())})
 
     return assign
 
@@ -163,8 +174,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
 
     saved = scratch_folder(spark, "vector-lists")
     rows.mapInArrow(_assign(centroids, 1), schema).write.parquet(f"{saved}/rows")
-    queries.mapInArrow(_assign(centroids, probes), schema).write.parquet(f"{saved}/queries")
-    indexed, probing = spark.read.parquet(f"{saved}/rows"), spark.read.parquet(f"{saved}/queries")
+    indexed = spark.read.parquet(f"{saved}/rows")
+    # An id with several vectors counts in one list only. One row for each of MOST_LISTS lists at most.
+    held = np.zeros(len(centroids), np.int64)
+    for row in indexed.groupBy("id").agg(F.min("list").alias("list")).groupBy("list").agg(
+            F.count(F.lit(1)).alias("ids")).collect():
+        held[row.list] = row.ids
+    queries.mapInArrow(_assign(centroids, probes, held, neighbours + 1), schema).write.parquet(f"{saved}/queries")
+    probing = spark.read.parquet(f"{saved}/queries")
     sizes = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
     groups = probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_QUERIES).alias("groups"))
     # One row for each list, of which there are MOST_LISTS at most.

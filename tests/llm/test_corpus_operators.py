@@ -201,6 +201,14 @@ def test_neighbours_reach_the_recall_of_a_full_search(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [2, 5, 14])
+def test_neighbours_in_small_tables(spark, count):
+    points = np.random.default_rng(2).normal(size=(count, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<float>")
+    found = neighbours.nearest_neighbours(vectors, vectors).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(count), min(10, count - 1))
+
+
 @pytest.mark.parametrize("size", [384, 768])
 @pytest.mark.parametrize("scale", [1, 1e4])
 def test_scan_keeps_all_copies_of_a_query(size, scale):
