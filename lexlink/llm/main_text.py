@@ -1,7 +1,8 @@
 """Extracts the main text of web pages by composite text density.
 
 A page becomes a tree of elements without scripts, styles, menus, forms,
-adverts and other parts that their tag or class names mark as boilerplate. For
+adverts and other parts that their tag or class names mark as boilerplate. A
+form that wraps the page loses only its controls and their captions. For
 each element the density is its characters for each tag, lowered by the share
 of characters and tags that belong to links. The densities of an element's
 children are summed. The smallest density between the densest element and the
@@ -30,7 +31,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
+_MAY_HIDE = re.compile(r"hidden|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?+")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*+display\s*+:\s*+none\b", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -44,7 +47,12 @@ ENDED_BY = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
 }
-BOILERPLATE_TAGS = frozenset("head nav aside footer form button select dialog menu object canvas".split())
+BOILERPLATE_TAGS = frozenset("head nav aside footer button select dialog menu object canvas".split())
+# The captions of a form's controls.
+CAPTION_TAGS = frozenset("label legend".split())
+ARTICLE_TAGS = frozenset("article main".split())
+# A form with this part of the page's text wraps the page, as one with an article does.
+WRAPPING_SHARE = 0.5
 # Class, id and role names of parts that are not the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
@@ -69,12 +77,25 @@ class Element:
         self.density = self.children_density = 0.0
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style without display."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    named = ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
+    return any(name == "hidden" or name == "style" and _NO_DISPLAY.search(value) for name, value in named)
+
+
 def _is_boilerplate(tag: str, attributes: str, within: Element) -> bool:
-    if tag in BOILERPLATE_TAGS or _HIDDEN.search(attributes):
+    # Scripts reveal a hidden body once the page is loaded.
+    if tag in BOILERPLATE_TAGS or tag != "body" and _is_hidden(attributes):
         return True
+    if tag in CAPTION_TAGS:
+        while within and within.tag != "form":
+            within = within.parent
+        return within is not None
     if tag == "header":
         # A header inside an article holds its headline, any other the site's.
-        while within and within.tag not in ("article", "main"):
+        while within and within.tag not in ARTICLE_TAGS:
             within = within.parent
         return within is None
     if tag in ("html", "body", "main"):
@@ -120,7 +141,22 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             node = child
     if at < len(page):
         node.content.append(page[at:])
-    return root, kept
+    return root, _without_forms(root, kept)
+
+
+def _without_forms(root: Element, kept: list[Element]) -> list[Element]:
+    """Drops the forms among the elements, but not those that wrap the page."""
+    if not any(e.tag == "form" for e in kept):
+        return kept
+    with_article = set()
+    for e in reversed(kept):
+        e.chars = sum(len(x.strip()) if isinstance(x, str) else 0 if x.dropped else x.chars for x in e.content)
+        if e.parent and (e.tag in ARTICLE_TAGS or e in with_article):
+            with_article.add(e.parent)
+    for e in kept[1:]:
+        e.dropped = e.parent.dropped or (
+            e.tag == "form" and e not in with_article and e.chars < WRAPPING_SHARE * root.chars)
+    return [e for e in kept if not e.dropped]
 
 
 def _measure(root: Element, kept: list[Element]) -> None:
@@ -155,7 +191,7 @@ def _article(root: Element, kept: list[Element]) -> Element:
     if not best.children_density:
         best = densest
     node = best
-    while node and node.tag not in ("article", "main"):  # the whole article, with its headline
+    while node and node.tag not in ARTICLE_TAGS:  # the whole article, with its headline
         node = node.parent
     return node or _with_headline(best)
 

@@ -176,7 +176,13 @@ AROUND = (f"<div class=sidebar><p>{OTHER}</p></div><div class=user-comments><p>{
     f"<table><tr><td>{MENU}</td><td>{STORY}</td><td class=ads>Buy now</td></tr></table>",
     f"<main><article>{STORY}</article><article class=comment><p>{OTHER} {OTHER}</p></article></main>",
     f"<div class='page no-sidebar'><div class=with-footer>{STORY}</div></div>",
-], ids=["content", "plain", "headline apart", "table", "comment article", "layout names"])
+    f"<main style='overflow:hidden'><article class=overflow-hidden aria-hidden=false>{STORY}</article></main>",
+    f"<div hidden><p>{OTHER} {LONG}</p></div><div style='color:red; display: none'><p>{OTHER}</p></div>{STORY}",
+    f"<form id=form1 method=post><input type=hidden name=state>{MENU}<label>Find</label><div>{STORY}</div>"
+    f"<select><option>One</select></form>",
+    f"<div>{STORY}</div><form action=/send><p>Write to us.</p><label>Name</label><input name=n></form>",
+], ids=["content", "plain", "headline apart", "table", "comment article", "layout names", "not hidden", "hidden",
+        "page in a form", "small form"])
 def test_main_text_of_layouts(body):
     found = main_text.main_text(f"<html><head><title>Flood</title></head><body class=nav-open>{body}</body></html>")
     assert found.split("\n") == ["Flood", LONG, OTHER, "More rain."]
