@@ -32,6 +32,9 @@ PATTERNS = {
 }
 # Tokens of six or more characters with a digit or an at sign.
 IDENTIFIER = r"(?<![^\s])(?=[^\s0-9@]*+[0-9@])[^\s]{6,}+"
+SHORTEST_IDENTIFIER = 6
+# Around an identifier these belong to its sentence.
+PUNCTUATION = "\"'“”„‘’«»‹›()[]{}<>*,.;:!?…"
 # A text without the hint has no match.
 HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]", "other": "[0-9@]"}
 OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
@@ -57,12 +60,17 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", value.rlike(OCTETS))
         .when(kind == "card", F.length(digits).between(14, 19) & F.expr("luhn_check(regexp_replace(value, '[^0-9]', ''))"))
         .when(kind == "phone", F.length(digits).between(10, 15))
+        .when(kind == "other", F.length(value) >= SHORTEST_IDENTIFIER)
         .otherwise(F.lit(True))
     )
 
 
 def _finds(docs: DataFrame, text: str) -> DataFrame:
-    """Rows ``id, row, kind, start, end, value, context``; a document without a find has one, without a kind."""
+    """Rows ``id, row, kind, start, end, value, context``; a document without a find has one, without a kind.
+
+    Tokens of kind "other" stand without the punctuation around them, and have
+    no kind if they overlap a base find.
+    """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text]
     none = F.array().cast("array<struct<kind:string,at:int,value:string,gap:int,context:string>>")
@@ -71,10 +79,18 @@ def _finds(docs: DataFrame, text: str) -> DataFrame:
                         F.concat(*kinds).alias("found"))
             .select("id", "row", F.explode_outer("found").alias("m")).select("id", "row", "m.*"))
     read = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("id", "kind").orderBy("at"))
-    placed = rows.withColumn("end", read.cast("long"))
-    valid = F.when(_is_valid(F.col("kind"), F.col("value")), F.col("kind"))
-    return placed.select("id", "row", valid.alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end",
-                         "value", F.when(F.col("context") != "", F.col("context")).alias("context"))
+    other, value, outer = F.col("kind") == "other", F.col("value"), F.lit(PUNCTUATION)
+    placed = rows.repartition("id").withColumn("end", read.cast("long")).select(
+        "id", "row", "kind", "context", F.when(other, F.btrim(value, outer)).otherwise(value).alias("value"),
+        (F.col("end") - F.length(F.when(other, F.ltrim(value, outer)).otherwise(value))).alias("start"),
+        (F.col("end") - F.when(other, F.length(value) - F.length(F.rtrim(value, outer))).otherwise(0)).alias("end"))
+    valid = placed.withColumn("kind", F.when(_is_valid(F.col("kind"), value), F.col("kind")))
+    in_text, is_base = Window.partitionBy("id").orderBy("start"), F.col("kind") != "other"
+    base_end = F.max(F.when(is_base, F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
+    base_start = F.min(F.when(is_base, F.col("start"))).over(in_text.rangeBetween(0, Window.unboundedFollowing))
+    apart = (F.coalesce(base_end, F.lit(0)) <= F.col("start")) & (F.coalesce(base_start, F.col("end")) >= F.col("end"))
+    return valid.select("id", "row", F.when(is_base | apart, F.col("kind")).alias("kind"), "start", "end", "value",
+                        F.when(F.col("context") != "", F.col("context")).alias("context"))
 
 
 def trusted_contexts(finds: DataFrame) -> DataFrame:
@@ -123,19 +139,15 @@ def personal_data_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     finds = cut_lineage(_finds(docs, text))
     contexts = broadcast_if_small(trusted_contexts(finds).withColumnRenamed("context", "t_context"))
-    in_text = Window.partitionBy("id").orderBy("start")
     is_base = F.col("kind") != "other"
     marked = finds.join(contexts, (F.col("context") == F.col("t_context")) & (F.col("kind") == "other"), "left").select(
-        "id", "row", "start", "end", is_base.alias("base"), F.when(is_base, F.col("kind")).otherwise(F.col("as")).alias("kind"),
-        F.max(F.when(is_base, F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0)).alias("base_end"),
-        F.min(F.when(is_base, F.col("start"))).over(in_text.rangeBetween(0, Window.unboundedFollowing)).alias("base_start"))
+        "id", "row", "start", "end", is_base.alias("base"), F.when(is_base, F.col("kind")).otherwise(F.col("as")).alias("kind"))
     base = F.coalesce(F.col("base"), F.lit(False))
-    apart = (F.coalesce("base_end", F.lit(0)) <= F.col("start")) & (F.coalesce("base_start", F.col("end")) >= F.col("end"))
     counts = [F.count(F.when(base & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in PATTERNS]
     added = [*[f"n_{k}" for k in PATTERNS], "base_spans", "spans"]
     listed = marked.groupBy("id").agg(
         F.first("row").alias("row"), *counts, _listed(base).alias("base_spans"),
-        _listed(F.col("kind").isNotNull() & (base | apart)).alias("spans"))
+        _listed(F.col("kind").isNotNull()).alias("spans"))
     return listed.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in (text, *added)], *added)
 
 

@@ -149,6 +149,16 @@ def test_personal_data_base_and_contexts(spark):
     assert found[12].n_card == 0
 
 
+def test_personal_data_contexts_in_sentences(spark):
+    # All addresses are made up.
+    texts = [f"Reach us by email: user{i}@example.com, or call." for i in range(9)] + [
+        'Reach us by email: "someone-at-7", or call.', "email: (12345)."]
+    found = {r.doc_id: r for r in personal_data.personal_data_spans(documents(spark, texts)).collect()}
+    assert found[0].base_spans == found[0].spans == "email:19:36"
+    assert (found[9].base_spans, found[9].spans) == ("", "email:20:32")
+    assert found[10].spans == ""
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><script>var t='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>\n text"
