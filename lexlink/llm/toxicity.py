@@ -6,6 +6,7 @@ whole word becomes a whole-word entry, any other matches every word it starts.
 
 *Matching.* Entries form a trie. A Levenshtein automaton runs over it: a state
 is the set of trie nodes a word's letters can have reached and the edits spent.
+Misspelled beginnings count too, so inflected terms are found as whole words are.
 States are made deterministic when first met, so most words end after two or
 three lookups, and each distinct word is matched once per task.
 
@@ -44,21 +45,26 @@ REPORTING = frozenset(
 )
 
 
+# Edits spent on the way to a trie node; after the last kind no letter has matched yet.
+EXACT, EDITED, JUST_EDITED = range(3)
+
+
 class LexiconMatcher(dict):
     """Maps a word to ``(entry weight, edits)``, or None if no entry is near enough.
 
-    ``entries`` are ``(text, whole, weight)``. Whole-word entries of five or
-    more letters also match words one insertion, deletion or substitution
-    away; beginnings match without edits.
+    ``entries`` are ``(text, whole, weight)``. Entries of five or more letters
+    also match one insertion, deletion or substitution away. In a longer word
+    the edit must come before the last letter of a beginning, or else every
+    word that shares the letters before it would match.
     """
 
     def __init__(self, entries: list[tuple[str, bool, float]]):
         super().__init__()
         self._children: list[dict[str, int]] = [{}]
-        self._ends: list[tuple[bool, float] | None] = [None]
+        self._ends: list[tuple[bool, float, bool] | None] = [None]
         self._fuzzy = [False]  # whether an entry that allows an edit lies at or below the node
         for text, whole, weight in entries:
-            node, fuzzy = 0, whole and len(text) >= 5
+            node, fuzzy = 0, len(text) >= 5
             self._fuzzy[0] |= fuzzy
             for letter in text:
                 if letter not in self._children[node]:
@@ -68,56 +74,67 @@ class LexiconMatcher(dict):
                     self._fuzzy.append(False)
                 node = self._children[node][letter]
                 self._fuzzy[node] |= fuzzy
-            self._ends[node] = (whole, weight)
+            self._ends[node] = (whole, weight, fuzzy)
         start = self._closed({(0, 0)})
         self._number: dict[frozenset, int] = {frozenset(): 0, start: 1}
         self._states: list[frozenset] = [frozenset(), start]
         self._moves: list[dict[str, int]] = [{}, {}]
+        # The best entry that matches in each state, inside a word and at its end.
+        self._inside: list[tuple[int, float] | None] = [None, None]
+        self._at_end: list[tuple[int, float] | None] = [None, None]
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Adds the nodes reached by skipping one letter of an entry."""
         for node, edits in list(state):
-            if not edits:
-                state |= {(c, 1) for c in self._children[node].values() if self._fuzzy[c]}
-        return frozenset(x for x in state if not x[1] or (x[0], 0) not in state)
+            if edits == EXACT:
+                state |= {(c, JUST_EDITED) for c in self._children[node].values() if self._fuzzy[c]}
+        return frozenset((n, e) for n, e in state if not any((n, fewer) in state for fewer in range(e)))
+
+    def _best(self, state: frozenset, at_end: bool) -> tuple[int, float] | None:
+        """The best entry that ends in a state, as ``(-edits, weight)``."""
+        found = []
+        for node, edits in state:
+            if self._ends[node]:
+                whole, weight, fuzzy = self._ends[node]
+                if (fuzzy or edits == EXACT) and (at_end or not whole and edits != JUST_EDITED):
+                    found.append((-min(edits, 1), weight))
+        return max(found, default=None)
 
     def _step(self, number: int, letter: str) -> int:
         reached = set()
         for node, edits in self._states[number]:
             if letter in self._children[node]:
-                reached.add((self._children[node][letter], edits))
-            if not edits and self._fuzzy[node]:
-                reached.add((node, 1))
-                reached |= {(c, 1) for c in self._children[node].values() if self._fuzzy[c]}
+                reached.add((self._children[node][letter], min(edits, EDITED)))
+            if edits == EXACT and self._fuzzy[node]:
+                reached.add((node, JUST_EDITED))
+                reached |= {(c, JUST_EDITED) for c in self._children[node].values() if self._fuzzy[c]}
         state = self._closed({(n, e) for n, e in reached if not e or self._fuzzy[n]})
         if state not in self._number:
             self._number[state] = len(self._states)
             self._states.append(state)
             self._moves.append({})
+            self._inside.append(self._best(state, at_end=False))
+            self._at_end.append(self._best(state, at_end=True))
         self._moves[number][letter] = self._number[state]
         return self._number[state]
 
     def __missing__(self, word: str) -> tuple[float, int] | None:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        number, best = 1, None
+        number, found = 1, []
         for letter in word:
             number = self._moves[number].get(letter, -1) if letter in self._moves[number] \
                 else self._step(number, letter)
             if not number:
                 break
-            for node, edits in self._states[number]:
-                end = self._ends[node]
-                if end and not end[0] and not edits and (best is None or end[1] > best[0]):
-                    best = (end[1], 0)
+            if self._inside[number]:
+                found.append(self._inside[number])
         else:
-            for node, edits in self._states[number]:
-                end = self._ends[node]
-                if end and end[0] and (not edits or self._fuzzy[node]):
-                    if best is None or (-edits, end[1]) > (-best[1], best[0]):
-                        best = (end[1], edits)
-        self[word] = best
-        return best
+            if self._at_end[number]:
+                found.append(self._at_end[number])
+        best = max(found, default=None)
+        self[word] = best and (best[1], -best[0])
+        return self[word]
 
 
 def context_features(text: str | None, matcher: LexiconMatcher) -> list[float]:

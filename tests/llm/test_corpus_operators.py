@@ -256,6 +256,17 @@ def test_lexicon_allows_one_edit_and_reads_context():
     assert abuse[0] > 0 and abuse[3] == 0 and quote[0] == 0 and quote[3] > 0
 
 
+def test_lexicon_finds_misspelled_inflected_terms(spark):
+    # Made-up documents with an insult in several forms.
+    rows = [(f"you {word} number {i}", 1) for i in range(6) for word in ("idiot", "idiots", "idiotic")] + [
+        (f"a kind word number {i}", 0) for i in range(18)]
+    matcher = toxicity.LexiconMatcher(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int")))
+    for word in ("idiot", "id1ot", "idiiots", "id1otic", "idot", "idio"):
+        assert matcher[word], word
+    for word in ("idiosyncratic", "idiomatic", "patriot", "kind"):
+        assert matcher[word] is None, word
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = toxicity.document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").toPandas()
