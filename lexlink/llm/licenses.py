@@ -11,6 +11,7 @@ the notice's pairs stand in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,17 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted "
     "provided that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by 4 0": "cc-by",
 }
+# Creative Commons licenses differ only in their conditions, in codes or spelled out.
+CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"),
+}
+COMBINATIONS = ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+# "cc by" alone may be ordinary words; one of these must stand beside it.
+BEFORE_BY = ("under", "under a", "under the", "license", "licence", "licensed")
+AFTER_BY = ("1", "2", "3", "4", "license", "licence")
 PAIR = 2
 # Diagonals of one copy may lie this many words apart, and this part of a notice must be there.
 SLACK = 3
@@ -64,14 +72,36 @@ def _pairs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ["n_words", "pairs"])
 
 
+def _creative_commons() -> Iterator[tuple[str, str, int]]:
+    """Phrases that tell a license, its label, and the place in the phrase where its conditions start.
+
+    They hold no more than that, so the words around them and the version may be any.
+    """
+    for codes in COMBINATIONS:
+        label = "-".join(("cc-by", *codes))
+        for spelled in product(*(CONDITIONS[c] for c in codes)):
+            yield " ".join(("creative commons attribution", *spelled)), label, 2
+        yield " ".join(("creativecommons org licenses by", *codes)), label, 3
+        for name in ("cc", "creative commons"):
+            phrase, at = " ".join((name, "by", *codes)), len(name.split())
+            if codes:
+                yield phrase, label, at
+                continue
+            for before in BEFORE_BY:
+                yield f"{before} {phrase}", label, len(before.split()) + at
+            for after in AFTER_BY:
+                yield f"{phrase} {after}", label, at
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     """One row for each word pair of each name and notice, and one for the end mark."""
-    ids, rows = WordIds(), [(_END, -1, 0, 1, "", False)]
-    for number, (phrase, label) in enumerate((NAMES | NOTICES).items()):
+    ids, rows = WordIds(), [(_END, -1, 0, 1, "", False, None)]
+    phrases = [(phrase, label, None) for phrase, label in (NAMES | NOTICES).items()]
+    for number, (phrase, label, conditions) in enumerate([*phrases, *_creative_commons()]):
         pairs = word_grams(ids.of(phrase.encode().split()), PAIR).view(np.int64).tolist()
-        rows += [(pair, number, at, len(pairs), label, phrase in NAMES) for at, pair in enumerate(pairs)]
+        rows += [(pair, number, at, len(pairs), label, phrase in NAMES, conditions) for at, pair in enumerate(pairs)]
     return spark.createDataFrame(
-        rows, "pair long, template int, at int, size int, label string, name boolean")
+        rows, "pair long, template int, at int, size int, label string, name boolean, conditions int")
 
 
 def license_mentions(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -94,26 +124,30 @@ def license_mentions(docs: DataFrame, text: str = "text") -> DataFrame:
         # A few hundred rows made from the constants above.
         .join(F.broadcast(_templates(docs.sparkSession)), "pair")
         .select("id", F.when(F.col("template") < 0, F.struct("n_words", "row")).alias("doc"), "template", "at",
-                "size", "label", "name", (F.col("place") - F.col("at")).alias("diagonal"))
+                "size", "label", "name", "conditions", (F.col("place") - F.col("at")).alias("diagonal"))
         .repartition("id")
     )
-    diagonals = votes.groupBy("id", "template", "size", "label", "name", F.when(
+    diagonals = votes.groupBy("id", "template", "size", "label", "name", "conditions", F.when(
         F.col("template") >= 0, F.col("diagonal")).alias("diagonal")).agg(
         F.collect_set("at").alias("hits"), F.first("doc", ignorenulls=True).alias("doc"))
     in_order = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK, F.lit(False))
+    exact = F.col("name") | F.col("conditions").isNotNull()
     spans = (
-        diagonals.withColumn("span", F.when(F.col("name"), F.col("diagonal")).otherwise(
+        diagonals.withColumn("span", F.when(exact, F.col("diagonal")).otherwise(
             F.sum((apart).cast("int")).over(in_order)))
-        .groupBy("id", "template", "size", "label", "name", "span")
+        .groupBy("id", "template", "size", "label", "name", "conditions", "span")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("covered"),
              F.min("diagonal").alias("start"), F.first("doc", ignorenulls=True).alias("doc"))
         .withColumn("coverage", F.col("covered") / F.col("size"))
     )
     named = F.col("name") & (F.col("covered") == F.col("size"))
-    noticed = (F.col("template") >= 0) & ~F.col("name") & (F.col("coverage") >= COVERAGE)
-    accepted = named | noticed
-    found = spans.groupBy("id").agg(
+    noticed = (F.col("template") >= 0) & ~F.col("name") & (F.col("coverage") >= F.when(exact, 1.0).otherwise(COVERAGE))
+    # "by nc sa" also starts like "by" and "by nc": of the conditions at one place the longest count.
+    length = F.col("size") - F.col("conditions")
+    longest = F.max(F.when(noticed, length)).over(Window.partitionBy("id", F.col("start") + F.col("conditions")))
+    accepted = named | (noticed & F.col("whole"))
+    found = spans.withColumn("whole", F.coalesce(length == longest, F.lit(True))).groupBy("id").agg(
         F.first("doc", ignorenulls=True).alias("doc"),
         F.count(F.when(named, 1)).alias("n_base"),
         F.min(F.when(named, F.col("start"))).cast("long").alias("first_word"),

@@ -136,6 +136,18 @@ def test_license_names_and_notices(spark):
     assert (found[3].base_labels, found[3].labels) == ("", "bsd")
 
 
+def test_creative_commons_licenses(spark):
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 3.0": "cc-by-sa",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa", "Creative Commons Attribution 4.0": "cc-by", "Text: CC-BY 4.0": "cc-by",
+        "This work is under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 license": "cc-by-nc-nd",
+        "Creative Commons Attribution-Share Alike": "cc-by-sa", "licensed under CC BY": "cc-by",
+        "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd", "CC BY 4.0 and CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "send it in cc by email": "", "a Creative Commons license": "", "MIT License, CC BY-NC": "cc-by-nc,mit"}
+    found = licenses.license_mentions(documents(spark, list(expected))).collect()
+    assert {list(expected)[r.doc_id]: r.labels for r in found} == expected
+
+
 def test_personal_data_base_and_contexts(spark):
     # All addresses and numbers are made up.
     texts = [f"write to phone: +1 (234) 555-{1000 + i} soon" for i in range(9)] + [
