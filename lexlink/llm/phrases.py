@@ -36,7 +36,9 @@ BEST = 2_000
 MOST_FILTER_BITS = 1 << 29
 
 # Words of a shard at most. Three of their numbers fit into 63 bits.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
+# Reported phrases that one task puts together, about.
+GROUP_PHRASES = 4_000_000
 _BITS = 21
 _MASK = np.int64((1 << _BITS) - 1)
 
@@ -58,7 +60,7 @@ class WordNumbers(dict):
     def of(self, text: bytes) -> np.ndarray:
         words = text.translate(_TABLE).replace(_BREAK, b" . ").split()
         words.append(_BREAK)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 class Shard:
@@ -83,7 +85,7 @@ class Shard:
         for column in numbers:
             hashed = (hashed ^ self._hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
             hashed ^= hashed >> np.uint64(32)
-        return numbers, hashed.view(np.int64), counts
+        return numbers, hashed, counts
 
     def texts(self, numbers: np.ndarray) -> list[bytes]:
         return [b" ".join(words) for words in self.words[numbers].T.tolist()]
@@ -94,8 +96,9 @@ def _cut(lang: str, known: WordNumbers, texts: list[np.ndarray]) -> Iterator[Sha
     for start in range(0, len(numbers), SHARD_WORDS):
         # Phrases that start at the end of a shard reach into the next one.
         part = numbers[start:start + SHARD_WORDS + LONGEST - 1]
-        used, part = np.unique(np.concatenate([[0], part]), return_inverse=True)
-        yield Shard(lang, words[used], part[1:], min(SHARD_WORDS, len(numbers) - start))
+        present = np.bincount(part) > 0
+        present[0] = True  # the end of a piece keeps its number
+        yield Shard(lang, words[:len(present)][present], (present.cumsum() - 1)[part], min(SHARD_WORDS, len(numbers) - start))
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -117,45 +120,75 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         yield from _cut(name, known[name], texts[name])
 
 
-def _reports(totals: dict[str, tuple[int, bool]], support: int):
-    """The phrases that each shard reports, with the occurrences that they may have in all shards."""
+def _reports(totals: dict[str, tuple[int, bool]], support: int, groups: int):
+    """The phrases that each shard reports, dealt by their hash into ``groups``.
+
+    With each comes the number of occurrences that it may have in all shards, as
+    far as this shard knows; more than ``support`` makes no difference.
+    """
+    bits = groups.bit_length() - 1
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             total, coarse = totals[shard.lang]
             least = 1 + (support - 1) * shard.size // total if coarse and total else 1
-            for length in range(1, LONGEST + 1):
-                _, hashed, counts = shard.phrases(length)
-                kept = counts >= least
-                may_have = np.full(int(kept.sum()), support) if coarse else counts[kept]
-                yield pa.record_batch({"hashed": pa.array(hashed[kept]), "cnt": pa.array(may_have.astype(np.int64))})
+            found = [shard.phrases(length)[1:] for length in range(1, LONGEST + 1)]
+            hashed, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+            hashed, counts = hashed[counts >= least], counts[counts >= least]
+            order = hashed.argsort()
+            hashed = hashed[order]
+            may_have = np.full(len(order), support) if coarse else np.minimum(counts[order], support)
+            group = (hashed >> np.uint64(32)).astype(np.int64) >> 32 - bits
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            cut = list(zip(starts, np.append(starts[1:], len(group))))
+            may_have = may_have.astype(np.int32)
+            yield pa.record_batch({
+                "group": pa.array(group[starts]),
+                "hashed": pa.array([hashed[a:b].tobytes() for a, b in cut], pa.binary()),
+                "cnt": pa.array([may_have[a:b].tobytes() for a, b in cut], pa.binary())})
 
     return mine
 
 
-def _filter(reports: DataFrame, support: int, bits: int) -> np.ndarray:
-    """A table of ``bits`` bits, set at the hash of every phrase that may have enough occurrences."""
-    cells = (
-        reports.groupBy("hashed").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") >= support)
-        .select(F.pmod("hashed", F.lit(bits)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set"))
-    ).toArrow()  # at most bits / 64 short rows
-    table = np.zeros(bits // 64, np.int64)
-    table[cells["cell"].to_numpy()] = cells["set"].to_numpy()
-    return table
+def _filter(docs: DataFrame, totals: dict[str, tuple[int, bool]], support: int) -> np.ndarray:
+    """Bits that are set at the first bits of the hash of every phrase that may have ``support`` occurrences."""
+    words = sum(n for n, _ in totals.values())
+    groups, size = 1, 1 << 20
+    while groups * GROUP_PHRASES < LONGEST * words:
+        groups *= 2
+    while size < max(min(2 * words, MOST_FILTER_BITS), 8 * groups):
+        size *= 2
+    shift = np.uint64(65 - size.bit_length())
+
+    def join(reports: pa.Table) -> pa.Table:
+        hashed = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in reports["hashed"]])
+        counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in reports["cnt"]])
+        order = hashed.argsort()
+        hashed = hashed[order]
+        starts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
+        enough = np.add.reduceat(counts[order], starts, dtype=np.int64) >= support
+        part = np.zeros(size // groups, bool)
+        part[(hashed[starts][enough] >> shift).astype(np.int64) % len(part)] = True
+        return pa.table({"group": reports["group"][:1], "bits": pa.array([np.packbits(part).tobytes()], pa.binary())})
+
+    parts = docs.mapInArrow(_reports(totals, support, groups), "group long, hashed binary, cnt binary").groupBy(
+        "group").applyInArrow(join, "group long, bits binary")
+    table = np.zeros((groups, size // groups // 8), np.uint8)
+    for row in parts.toLocalIterator():  # MOST_FILTER_BITS in all, or one byte for each group
+        table[row.group] = np.frombuffer(row.bits, np.uint8)
+    return table.reshape(-1)
 
 
 def _counts(candidates: np.ndarray):
     """The counts of all candidates in each shard, by their text."""
-    bits = np.int64(64 * len(candidates) - 1)
+    shift = np.uint64(65 - (8 * len(candidates)).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             for length in range(1, LONGEST + 1):
                 numbers, hashed, counts = shard.phrases(length)
-                bit = hashed & bits
-                kept = (candidates[bit >> 6] >> (bit & 63) & 1).astype(bool)
+                bit = (hashed >> shift).astype(np.int64)
+                kept = (candidates[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)
                 texts = pa.array(shard.texts(numbers[:, kept]), pa.binary())
                 yield pa.record_batch({
                     "lang": pa.array([shard.lang] * len(texts), pa.string()), "phrase": texts.cast(pa.string()),
@@ -178,10 +211,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
     )
     # One row for each language. Where no task holds enough of one, each shard's lowered support is one.
     totals = {r.lang: (r.n, (support - 1) * r.most >= r.n) for r in sizes.collect()}
-    bits = 1 << 20
-    while bits < min(2 * sum(n for n, _ in totals.values()), MOST_FILTER_BITS):
-        bits *= 2
-    candidates = _filter(docs.mapInArrow(_reports(totals, support), "hashed long, cnt long"), support, bits)
+    candidates = _filter(docs, totals, support)
 
     saved = scratch_folder(spark, "frequent-phrases")
     (docs.mapInArrow(_counts(candidates), "lang string, phrase string, words int, cnt long")

@@ -13,9 +13,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +35,16 @@ PAGE_ROWS = 1_000
 
 _REMEMBERED = 500_000
 _SPACE_AFTER_TEXT = re.compile(r"(?<=\S)(?= )")
+_MARK_AFTER_WORD = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-/:-@\[-`{-~])")
 
 
-def _cuts_at_spaces(tokenizer: str) -> bool:
-    """Whether no token of this tokenizer reaches from a visible character over a space.
+def _cuts_words(settings: dict) -> bool:
+    """Whether no token reaches from a visible character over a space, or from a letter or digit over a mark.
 
     This holds for byte-level tokenizers that split texts by their usual pattern:
-    a space there always starts something new, whatever stood before it.
+    there a space or a mark always starts something new, whatever stood before it.
+    Added tokens are the exception.
     """
-    settings = json.loads(tokenizer)
     before = settings["pre_tokenizer"] or {}
     return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
             and not settings["normalizer"] and not settings["truncation"] and not settings["padding"]
@@ -54,13 +57,20 @@ class TokenBytes(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
+        settings = json.loads(tokenizer)
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.cuts = _cuts_at_spaces(tokenizer)
+        self.cuts = _cuts_words(settings)
+        self.added = [t["content"] for t in settings["added_tokens"]]
 
     def __missing__(self, text: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        value = self[text] = self.whole(text)
+        parts = _MARK_AFTER_WORD.split(text)
+        if len(parts) == 1 or any(t in text for t in self.added):
+            value = self.whole(text)
+        else:
+            value = b"".join(map(self.__getitem__, parts))
+        self[text] = value
         return value
 
     def whole(self, text: str) -> bytes:
@@ -71,11 +81,19 @@ class TokenBytes(dict):
         return b"".join(map(self.__getitem__, _SPACE_AFTER_TEXT.split(text))) if self.cuts else self.whole(text)
 
 
+def _remembered(tokenizer: str) -> TokenBytes:
+    """The ids of frequent words, kept for all tasks that one Python worker runs."""
+    kept = vars(sys.modules.setdefault("lexlink_worker_memory", ModuleType("lexlink_worker_memory")))
+    if tokenizer not in kept:
+        kept[tokenizer] = TokenBytes(tokenizer)
+    return kept[tokenizer]
+
+
 def _encode(tokenizer: str, end: int):
     """A function from ``(doc_id, text)`` rows of one file to the rows of a token table."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = TokenBytes(tokenizer), 0
+        known, before = _remembered(tokenizer), 0
         last = np.array([end], "<u4").tobytes()
         for whole in batches:
             for start in range(0, len(whole), PAGE_ROWS):
