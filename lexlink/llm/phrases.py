@@ -4,19 +4,21 @@
 shard is mined completely for phrases, at a support lowered in proportion to its share of
 the language: of the ``support - 1`` occurrences that a rare phrase may have, a shard gets
 its share, rounded down, and reports the phrases that have more. So no frequent phrase
-is missed by all shards. The reports are put together to a filter of all candidates.
+is missed by all shards. The reports are put together to a filter of candidates: phrases
+that reach the support if every shard that did not report them hides its full share.
 
 *Second scan.* Every shard counts the candidates, by their text, and the exact sums decide.
 
-Where a language is so large that every shard's lowered support is one, the shards report
-all phrases, and the sums of their reports narrow down the candidates. The filter is a
-table of bits of bounded size. If it fills up, more phrases are counted than needed, and
-the result stays the same.
+The smaller a shard's share of a language, the more it reports, down to phrases that occur
+once; then the sums alone narrow down the candidates. The filter is a table of bits of
+bounded size. If it fills up, more phrases are counted than needed, and the result stays
+the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -120,75 +122,91 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         yield from _cut(name, known[name], texts[name])
 
 
-def _reports(totals: dict[str, tuple[int, bool]], support: int, groups: int):
-    """The phrases that each shard reports, dealt by their hash into ``groups``.
+class Filter(NamedTuple):
+    """How the candidates of one language are kept: groups of phrases, and bits set at their hashes."""
 
-    With each comes the number of occurrences that it may have in all shards, as
-    far as this shard knows; more than ``support`` makes no difference.
+    words: int
+    groups: int
+    bits: int
+
+
+def _filters(totals: dict[str, int]) -> dict[str, Filter]:
+    """A filter for each language with ``totals`` words; together about ``MOST_FILTER_BITS`` at most."""
+    share = min(2, MOST_FILTER_BITS / max(sum(totals.values()), 1))
+    found = {}
+    for lang, words in totals.items():
+        groups = 1 << max(LONGEST * words // GROUP_PHRASES, 0).bit_length()
+        found[lang] = Filter(words, groups, max(1 << int(share * words).bit_length(), 8 * groups))
+    return found
+
+
+def _reports(filters: dict[str, Filter], support: int):
+    """The phrases that each shard finds frequent, dealt by their hash into the groups of their language.
+
+    ``hidden`` is the number of occurrences that an unreported phrase may have in the
+    shard, and ``cnt`` tells how many more each reported one has.
     """
-    bits = groups.bit_length() - 1
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            total, coarse = totals[shard.lang]
-            least = 1 + (support - 1) * shard.size // total if coarse and total else 1
+            words, groups, _ = filters[shard.lang]
+            hidden = (support - 1) * shard.size // max(words, 1)
             found = [shard.phrases(length)[1:] for length in range(1, LONGEST + 1)]
             hashed, counts = (np.concatenate(c) for c in zip(*found, strict=True))
-            hashed, counts = hashed[counts >= least], counts[counts >= least]
+            hashed, counts = hashed[counts > hidden], counts[counts > hidden]
             order = hashed.argsort()
-            hashed = hashed[order]
-            may_have = np.full(len(order), support) if coarse else np.minimum(counts[order], support)
-            group = (hashed >> np.uint64(32)).astype(np.int64) >> 32 - bits
-            starts = np.flatnonzero(np.diff(group, prepend=-1))
-            cut = list(zip(starts, np.append(starts[1:], len(group))))
-            may_have = may_have.astype(np.int32)
+            hashed, more = hashed[order], np.minimum(counts[order] - hidden, support).astype(np.int32)
+            cuts = np.searchsorted(hashed >> np.uint64(32), np.arange(groups + 1, dtype=np.uint64) * np.uint64((1 << 32) // groups))
+            # A shard that hides phrases tells every group; there are fewer than ``support`` of them.
+            told = [(i, slice(*cuts[i:i + 2])) for i in range(groups) if hidden or cuts[i] < cuts[i + 1]]
             yield pa.record_batch({
-                "group": pa.array(group[starts]),
-                "hashed": pa.array([hashed[a:b].tobytes() for a, b in cut], pa.binary()),
-                "cnt": pa.array([may_have[a:b].tobytes() for a, b in cut], pa.binary())})
+                "lang": pa.array([shard.lang] * len(told), pa.string()), "group": pa.array([i for i, _ in told], pa.int64()),
+                "hidden": pa.array([hidden] * len(told), pa.int64()),
+                "hashed": pa.array([hashed[part].tobytes() for _, part in told], pa.binary()),
+                "cnt": pa.array([more[part].tobytes() for _, part in told], pa.binary())})
 
     return mine
 
 
-def _filter(docs: DataFrame, totals: dict[str, tuple[int, bool]], support: int) -> np.ndarray:
-    """Bits that are set at the first bits of the hash of every phrase that may have ``support`` occurrences."""
-    words = sum(n for n, _ in totals.values())
-    groups, size = 1, 1 << 20
-    while groups * GROUP_PHRASES < LONGEST * words:
-        groups *= 2
-    while size < max(min(2 * words, MOST_FILTER_BITS), 8 * groups):
-        size *= 2
-    shift = np.uint64(65 - size.bit_length())
+def _candidates(docs: DataFrame, filters: dict[str, Filter], support: int) -> dict[str, np.ndarray]:
+    """For each language, bits set at the first bits of the hash of every phrase that may be frequent."""
 
     def join(reports: pa.Table) -> pa.Table:
+        _, groups, bits = filters[reports["lang"][0].as_py()]
         hashed = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in reports["hashed"]])
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in reports["cnt"]])
+        more = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in reports["cnt"]])
+        hidden = sum(reports["hidden"].to_pylist())
         order = hashed.argsort()
         hashed = hashed[order]
-        starts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
-        enough = np.add.reduceat(counts[order], starts, dtype=np.int64) >= support
-        part = np.zeros(size // groups, bool)
-        part[(hashed[starts][enough] >> shift).astype(np.int64) % len(part)] = True
-        return pa.table({"group": reports["group"][:1], "bits": pa.array([np.packbits(part).tobytes()], pa.binary())})
+        starts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]])) if len(hashed) else order
+        enough = np.add.reduceat(more[order], starts, dtype=np.int64) + hidden >= support if len(hashed) else order
+        part = np.zeros(bits // groups, bool)
+        part[_bit(hashed[starts][enough], bits) % len(part)] = True
+        return pa.table({"lang": reports["lang"][:1], "group": reports["group"][:1],
+                         "bits": pa.array([np.packbits(part).tobytes()], pa.binary())})
+
+    parts = docs.mapInArrow(_reports(filters, support), "lang string, group long, hidden long, hashed binary, cnt binary")
+    found = {lang: np.zeros((f.groups, f.bits // f.groups // 8), np.uint8) for lang, f in filters.items()}
+    for row in parts.groupBy("lang", "group").applyInArrow(join, "lang string, group long, bits binary").toLocalIterator():
+        found[row.lang][row.group] = np.frombuffer(row.bits, np.uint8)
+    return {lang: table.reshape(-1) for lang, table in found.items()}
 
-    parts = docs.mapInArrow(_reports(totals, support, groups), "group long, hashed binary, cnt binary").groupBy(
-        "group").applyInArrow(join, "group long, bits binary")
-    table = np.zeros((groups, size // groups // 8), np.uint8)
-    for row in parts.toLocalIterator():  # MOST_FILTER_BITS in all, or one byte for each group
-        table[row.group] = np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
 
+def _bit(hashed: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each hash in a table of ``bits`` bits, a power of two."""
+    return (hashed >> np.uint64(65 - bits.bit_length())).astype(np.int64)
 
-def _counts(candidates: np.ndarray):
+
+def _counts(candidates: dict[str, np.ndarray]):
     """The counts of all candidates in each shard, by their text."""
-    shift = np.uint64(65 - (8 * len(candidates)).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
+            table = candidates[shard.lang]
             for length in range(1, LONGEST + 1):
                 numbers, hashed, counts = shard.phrases(length)
-                bit = (hashed >> shift).astype(np.int64)
-                kept = (candidates[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)
+                bit = _bit(hashed, 8 * len(table))
+                kept = (table[bit >> 3] >> (7 - (bit & 7)) & 1).astype(bool)
                 texts = pa.array(shard.texts(numbers[:, kept]), pa.binary())
                 yield pa.record_batch({
                     "lang": pa.array([shard.lang] * len(texts), pa.string()), "phrase": texts.cast(pa.string()),
@@ -204,21 +222,17 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
     ``phrase``, ``words`` (its length) and ``a``, its count; the second ``lang`` and ``n``.
     """
     spark = docs.sparkSession
-    sizes = (
-        docs.groupBy("lang", F.spark_partition_id().alias("task"))
-        .agg(F.sum(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("n"))
-        .groupBy("lang").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    )
-    # One row for each language. Where no task holds enough of one, each shard's lowered support is one.
-    totals = {r.lang: (r.n, (support - 1) * r.most >= r.n) for r in sizes.collect()}
-    candidates = _filter(docs, totals, support)
+    # One row for each language.
+    totals = {r.lang: r.n for r in docs.groupBy("lang").agg(
+        F.sum(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("n")).collect()}
+    candidates = _candidates(docs, _filters(totals), support)
 
     saved = scratch_folder(spark, "frequent-phrases")
     (docs.mapInArrow(_counts(candidates), "lang string, phrase string, words int, cnt long")
      .groupBy("lang", "phrase", "words").agg(F.sum("cnt").alias("a")).where(F.col("a") >= support)
      .write.parquet(saved))
     return spark.read.parquet(saved), spark.createDataFrame(
-        [(lang, n) for lang, (n, _) in totals.items()], "lang string, n long")
+        list(totals.items()), "lang string, n long")
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", support: int = SUPPORT,

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import sys
 import zlib
 from collections.abc import Iterator
@@ -34,12 +35,19 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 1_000
 
 _REMEMBERED = 500_000
-_SPACE_AFTER_TEXT = re.compile(r"(?<=\S)(?= )")
-_MARK_AFTER_WORD = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-/:-@\[-`{-~])")
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_MARK = r"!-/:-@\[-`{-~"
+# White space and what follows it, or a plain word without the marks after it.
+_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PARTS = re.compile(rf"[{_SPACE}]*+(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]++(?=[{_SPACE}{_MARK}]|\Z)|[^{_SPACE}]++)|[{_SPACE}]++")
+
+# Byte-level vocabularies write visible bytes as themselves, and the others as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_WRITTEN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _VISIBLE))}
 
 
 def _cuts_words(settings: dict) -> bool:
-    """Whether no token reaches from a visible character over a space, or from a letter or digit over a mark.
+    """Whether no token reaches from a visible character into a space, or from a letter or digit into a mark.
 
     This holds for byte-level tokenizers that split texts by their usual pattern:
     there a space or a mark always starts something new, whatever stood before it.
@@ -53,32 +61,35 @@ def _cuts_words(settings: dict) -> bool:
 
 
 class TokenBytes(dict):
-    """Maps a text to its token ids as 32-bit numbers, and remembers frequent texts."""
+    """Maps a part of a text to its token ids as 32-bit numbers, and remembers what it met lately."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
         settings = json.loads(tokenizer)
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.cuts = _cuts_words(settings)
+        self.model, self.cuts = self.tokenizer.model, _cuts_words(settings)
         self.added = [t["content"] for t in settings["added_tokens"]]
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
         if len(self) >= _REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        parts = _MARK_AFTER_WORD.split(text)
-        if len(parts) == 1 or any(t in text for t in self.added):
-            value = self.whole(text)
-        else:
-            value = b"".join(map(self.__getitem__, parts))
-        self[text] = value
+        value = self[text] = self.earlier.get(text) or self.whole(text)
         return value
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.cuts and _LETTERS.fullmatch(text):  # one word, which the model takes as it is
+            ids = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(_WRITTEN))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text, put together from its words where that gives the same ids."""
-        return b"".join(map(self.__getitem__, _SPACE_AFTER_TEXT.split(text))) if self.cuts else self.whole(text)
+        if not self.cuts or any(t in text for t in self.added):
+            return self.whole(text)
+        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
 
 
 def _remembered(tokenizer: str) -> TokenBytes:
