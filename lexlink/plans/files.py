@@ -18,7 +18,7 @@ from lexlink.operators import graph as G
 from lexlink.operators import text as X
 from lexlink.plans import links as L
 from lexlink.plans import titles as T
-from lexlink.runtime import scratch_folder
+from lexlink.runtime import path_exists, scratch_folder
 from lexlink.sources import text as io
 
 
@@ -47,10 +47,17 @@ def _title_inputs(spark: SparkSession, lines: str, stopwords: str, delimiters: s
 
 def _crawl(spark: SparkSession, crawl: str, out: str, quarantine: str | None = None,
            text_ids: bool = False, fmt: str = "text", mode: str = io.DEFAULT_MODE):
-    """The accepted lines; rejected ones are saved, beside the output unless a path is given."""
+    """The accepted lines; rejected ones are saved, beside the output unless a path is given.
+
+    Nothing is written if either path exists and may not be replaced.
+    """
+    rejects = quarantine or f"{out.rstrip('/')}-rejected"
+    for path in (out, rejects):
+        if mode == io.DEFAULT_MODE and path_exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
     classify = G.classify_links_str if text_ids else G.classify_links
     classified = classify(read_input(spark, crawl, fmt))
-    io.write_quarantine(G.rejected(classified), quarantine or f"{out.rstrip('/')}-rejected", mode)
+    io.write_quarantine(G.rejected(classified), rejects, mode)
     return G.accepted(classified)
 
 

@@ -35,6 +35,9 @@ BATCHES = 20
 # Keeps running counts on the executors' disks; the default holds every key in memory.
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream ignores files that are this much older than its newest one; a week unless set.
+_ANY_AGE = "36500d"
+
 # Schemas of the result tables.
 _COUNT_SCHEMA = "token string, cnt long"
 _DEGREE_SCHEMA = "page long, cnt long"
@@ -43,7 +46,7 @@ _DEGREE_SCHEMA = "page long, cnt long"
 def arriving_rows(spark: SparkSession, folder: str, name_glob: str, schema: StructType,
                   files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame over the Parquet files and tables in ``folder`` whose names match ``name_glob``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream reads no path that is a single file, but a pattern that matches one. A

@@ -120,3 +120,16 @@ def test_command_line(spark, inputs, scratch):
     out = os.path.join(scratch, "cli-top")
     main(["top-popular-links", "-n", "2", inputs["links"], out])
     assert read_out(spark, out) == ["9\t3", "10\t3"]
+
+
+def test_refused_crawl_job_leaves_nothing_behind(spark, scratch):
+    out, crawl = os.path.join(scratch, "orphans"), os.path.join(scratch, "lines")
+    with open(crawl, "w") as file:
+        file.write("1: 2 3\nno colon\n")
+    os.makedirs(out)
+    with pytest.raises(FileExistsError):
+        files.orphan_pages_files(spark, crawl, out)
+    assert not os.path.exists(f"{out}-rejected")
+    os.rename(out, f"{out}-earlier")
+    files.orphan_pages_files(spark, crawl, out)
+    assert read_out(spark, out) == ["1"]

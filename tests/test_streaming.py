@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -131,3 +132,25 @@ def test_table_that_is_a_folder_of_files(spark, data_dir, scratch):
     lines.repartition(3).write.parquet(os.path.join(scratch, "link_lines.parquet"))
     found = ST.in_degree_stream_from_tables(spark, scratch)
     assert sorted(rows(found)) == sorted(rows(L.in_degree_from_tables(spark, f"{data_dir}/odd")))
+
+
+def test_files_dated_long_ago_count_too(spark, data_dir, scratch):
+    odd = f"{data_dir}/odd"
+    delims = spark.read.parquet(f"{odd}/delimiter_lines.parquet")
+    stop = stop_list(spark.read.parquet(f"{odd}/stop_words.parquet"))
+    titles, crawl = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("title_lines", "link_lines"))
+    adj = G.parse_adjacency_int(crawl)
+    jobs = {
+        "counts": (titles, T.title_counts(titles, delims, stop),
+                   lambda folder, root: ST.title_count_stream(spark, folder, "arrival-*.parquet", delims, stop, root)),
+        "degrees": (crawl, G.in_degree(adj), lambda folder, root: ST.in_degree_stream(spark, folder, "arrival-*.parquet", root)),
+        "top": (crawl, L.top_popular_links(adj), lambda folder, root: ST.top_links_stream(spark, folder, "arrival-*.parquet", root)),
+    }
+    for name, (lines, expected, job) in jobs.items():
+        landing, root = os.path.join(scratch, name), os.path.join(scratch, f"{name}-state")
+        land(lines.where("line_id % 2 = 0"), landing, 1)
+        job(landing, root)
+        land(lines.where("line_id % 2 = 1"), landing, 1, first=1)
+        old = time.time() - 10 * 86_400
+        os.utime(os.path.join(landing, "arrival-1.parquet"), (old, old))
+        assert sorted(rows(job(landing, root))) == sorted(rows(expected)), name
