@@ -1,9 +1,10 @@
 """Extracts the main text of web pages by composite text density.
 
-A page becomes a tree of elements without scripts, styles, menus, forms,
-adverts and other parts that their tag or class names mark as boilerplate. A
-form that wraps the page loses only its controls and their captions. For
-each element the density is its characters for each tag, lowered by the share
+A page becomes a tree of elements without scripts, styles, menus and other parts
+whose tag marks them as boilerplate. Forms, and elements with class names such as
+``sidebar`` or ``comments``, are doubted: they go too, unless they hold the headline
+or most of the text, as wrappers around a whole page do; of a form that stays, the
+controls and their captions go. For each element the density is its characters for each tag, lowered by the share
 of characters and tags that belong to links. The densities of an element's
 children are summed. The smallest density between the densest element and the
 body is the threshold; among elements at or above it, the one with the largest
@@ -15,6 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ _MARKUP = re.compile(
     r"|</?[a-z!?][^>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _MAY_HIDE = re.compile(r"hidden|display\s*:\s*none", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?+")
 _NO_DISPLAY = re.compile(r"(?:^|;)\s*+display\s*+:\s*+none\b", re.IGNORECASE)
@@ -51,28 +53,36 @@ BOILERPLATE_TAGS = frozenset("head nav aside footer button select dialog menu ob
 # The captions of a form's controls.
 CAPTION_TAGS = frozenset("label legend".split())
 ARTICLE_TAGS = frozenset("article main".split())
-# A form with this part of the page's text wraps the page, as one with an article does.
+# A doubted element with this part of the page's text wraps the page.
 WRAPPING_SHARE = 0.5
+# If less of the text than this would be left, names are no guide to the page.
+LEAST_LEFT = 0.2
 # Class, id and role names of parts that are not the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice "
     "newsletter subscribe subscription signup login share sharing social related recommended recommendations "
-    "comment comments disqus respond reply replies popup modal overlay widget pagination pager search "
+    "comment comments disqus respond responses reactions discussion reply replies popup modal overlay widget pagination pager search "
     "toolbar contentinfo complementary alert".split()
 )
-# Names that start like this describe the layout of an element that holds more, as "no-sidebar" does.
-LAYOUT_WORDS = frozenset("no has with without is hide show".split())
+# Names with such a word describe the layout of an element that holds more, as "no-sidebar" does.
+LAYOUT_WORDS = frozenset("no has with without is hide show free open closed".split())
+# Headings above reader comments, with or without their number.
+_COMMENTS = re.compile(r"\W*(?:\d+\s+)?(?:reader\s+)?(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
+                       r"(?:\s*\(?\d+\)?)?\W*", re.IGNORECASE)
+_HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # A headline beside the main text belongs to it if the text makes up this part of what surrounds both.
 HEADLINE_SHARE = 0.8
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "dropped", "chars", "link_chars", "tags", "link_tags",
-                 "density", "children_density")
+    __slots__ = ("tag", "parent", "content", "dropped", "doubted", "in_article", "in_form", "chars", "headlines",
+                 "link_chars", "tags", "link_tags", "density", "children_density")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, doubted: bool = False):
+        self.tag, self.parent, self.dropped, self.doubted = tag, parent, dropped, doubted
+        self.in_article = tag in ARTICLE_TAGS or parent is not None and parent.in_article
+        self.in_form = tag == "form" or parent is not None and parent.in_form
         self.content: list[str | Element] = []
         self.density = self.children_density = 0.0
 
@@ -89,28 +99,35 @@ def _is_boilerplate(tag: str, attributes: str, within: Element) -> bool:
     # Scripts reveal a hidden body once the page is loaded.
     if tag in BOILERPLATE_TAGS or tag != "body" and _is_hidden(attributes):
         return True
-    if tag in CAPTION_TAGS:
-        while within and within.tag != "form":
-            within = within.parent
-        return within is not None
-    if tag == "header":
-        # A header inside an article holds its headline, any other the site's.
-        while within and within.tag not in ARTICLE_TAGS:
-            within = within.parent
-        return within is None
+    # A header inside an article holds its headline, any other the site's.
+    return tag in CAPTION_TAGS and within.in_form or tag == "header" and not within.in_article
+
+
+def _is_doubted(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main"):
         return False
     names = {n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()}
     if tag == "article":  # reader comments are articles too, but only a whole name tells
         return not names.isdisjoint(BOILERPLATE_NAMES)
+    # The first or the last word tells what an element is, those between belong to a longer name.
     parts = [re.split("[-_]+", n) for n in names]
-    return any(p[0] not in LAYOUT_WORDS and not BOILERPLATE_NAMES.isdisjoint(p) for p in parts)
+    return any((p[0] in BOILERPLATE_NAMES or p[-1] in BOILERPLATE_NAMES) and LAYOUT_WORDS.isdisjoint(p) for p in parts)
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
     """The root of the page's tree and all kept elements, parents first."""
     root = node = Element("html", None)
     kept, at = [root], 0
+    opened_tags: Counter[str] = Counter()
+
+    def close(last: Element) -> Element:
+        """Ends the open elements up to ``last`` and returns the one around it."""
+        inner = node
+        while inner is not last.parent:
+            opened_tags[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     for markup in _MARKUP.finditer(page):
         if markup.start() > at:
             node.content.append(page[at:markup.start()])
@@ -119,44 +136,56 @@ def parse(page: str) -> tuple[Element, list[Element]]:
         if not tag or tag == "html":
             continue
         if markup["end"]:
-            opened = node
+            opened = node if opened_tags[tag] else None
             while opened and opened.tag != tag:
                 # An inline end tag does not reach beyond its block.
                 opened = None if tag not in BLOCKS and opened.tag in BLOCKS else opened.parent
             if opened and opened.parent:
-                node = opened.parent
+                node = close(opened)
             continue
         if tag in BLOCKS or tag in ENDED_BY:
             ends, bounds = ENDED_BY.get(tag, ({"p"}, BLOCKS - {"p"}))
-            opened = node
+            opened = node if any(opened_tags[t] for t in ends) else None
             while opened and opened.tag not in ends and opened.tag not in bounds:
                 opened = opened.parent
             if opened and opened.tag in ends:
-                node = opened.parent
-        child = Element(tag, node, node.dropped or _is_boilerplate(tag, markup["attributes"], node))
+                node = close(opened)
+        child = Element(tag, node, node.dropped or _is_boilerplate(tag, markup["attributes"], node),
+                        tag == "form" or _is_doubted(tag, markup["attributes"]))
         node.content.append(child)
         if not child.dropped:
             kept.append(child)
         if tag not in VOID and not markup["attributes"].endswith("/"):
             node = child
+            opened_tags[tag] += 1
     if at < len(page):
         node.content.append(page[at:])
-    return root, _without_forms(root, kept)
+    return root, _without_doubted(root, kept)
 
 
-def _without_forms(root: Element, kept: list[Element]) -> list[Element]:
-    """Drops the forms among the elements, but not those that wrap the page."""
-    if not any(e.tag == "form" for e in kept):
-        return kept
-    with_article = set()
+def _without_doubted(root: Element, kept: list[Element]) -> list[Element]:
+    """Drops the doubted elements, but not those that hold the headline or most of the text."""
     for e in reversed(kept):
-        e.chars = sum(len(x.strip()) if isinstance(x, str) else 0 if x.dropped else x.chars for x in e.content)
-        if e.parent and (e.tag in ARTICLE_TAGS or e in with_article):
-            with_article.add(e.parent)
+        inner = [x for x in e.content if isinstance(x, Element) and not x.dropped]
+        own = "".join(x for x in e.content if isinstance(x, str)) if e.tag in _HEADINGS else ""
+        e.chars = sum(len(x.strip()) for x in e.content if isinstance(x, str)) + sum(x.chars for x in inner)
+        e.headlines = (e.tag == "h1") + sum(x.headlines for x in inner)
+        if own and _COMMENTS.fullmatch(own) and e.parent.tag not in ARTICLE_TAGS and e.parent.tag != "body":
+            e.parent.doubted = True
+    doubted = [e for e in kept[1:] if e.doubted and not e.headlines
+               and (root.headlines or e.chars < WRAPPING_SHARE * root.chars)]
+    if not doubted:
+        return kept
+    for e in doubted:
+        e.dropped = True
     for e in kept[1:]:
-        e.dropped = e.parent.dropped or (
-            e.tag == "form" and e not in with_article and e.chars < WRAPPING_SHARE * root.chars)
-    return [e for e in kept if not e.dropped]
+        e.dropped = e.dropped or e.parent.dropped
+    left = [e for e in kept if not e.dropped]
+    if sum(len(x.strip()) for e in left for x in e.content if isinstance(x, str)) >= LEAST_LEFT * root.chars:
+        return left
+    for e in kept:
+        e.dropped = False
+    return kept
 
 
 def _measure(root: Element, kept: list[Element]) -> None:
