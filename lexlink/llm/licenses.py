@@ -3,9 +3,9 @@
 Every pair of consecutive words of a document is joined to the places where a
 notice has the same pair. Pairs that belong to one copy of a notice share the
 same offset between the document and the notice, a diagonal. Votes are counted
-for each diagonal; close diagonals are merged, since an inserted or missing
-word moves the rest of a copy to the next one. A span is accepted if enough of
-the notice's pairs stand in it.
+for each diagonal and a few after it, since an inserted or missing word moves
+the rest of a copy to the next one. Such a span is hardly longer than the notice
+and keeps its order; it is accepted if enough of the notice's pairs stand in it.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ COMBINATIONS = ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd"))
 BEFORE_BY = ("under", "under a", "under the", "license", "licence", "licensed")
 AFTER_BY = ("1", "2", "3", "4", "license", "licence")
 PAIR = 2
-# Diagonals of one copy may lie this many words apart, and this part of a notice must be there.
-SLACK = 3
+# All diagonals of one copy lie within this many words, and this part of a notice must be there.
+SLACK = 5
 COVERAGE = 0.85
 _END = 0
 
@@ -130,15 +130,11 @@ def license_mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     diagonals = votes.groupBy("id", "template", "size", "label", "name", "conditions", F.when(
         F.col("template") >= 0, F.col("diagonal")).alias("diagonal")).agg(
         F.collect_set("at").alias("hits"), F.first("doc", ignorenulls=True).alias("doc"))
-    in_order = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK, F.lit(False))
+    near = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(0, SLACK)
     exact = F.col("name") | F.col("conditions").isNotNull()
+    covered = F.when(exact, F.col("hits")).otherwise(F.array_distinct(F.flatten(F.collect_list("hits").over(near))))
     spans = (
-        diagonals.withColumn("span", F.when(exact, F.col("diagonal")).otherwise(
-            F.sum((apart).cast("int")).over(in_order)))
-        .groupBy("id", "template", "size", "label", "name", "conditions", "span")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("covered"),
-             F.min("diagonal").alias("start"), F.first("doc", ignorenulls=True).alias("doc"))
+        diagonals.withColumn("covered", F.size(covered)).withColumnRenamed("diagonal", "start")
         .withColumn("coverage", F.col("covered") / F.col("size"))
     )
     named = F.col("name") & (F.col("covered") == F.col("size"))

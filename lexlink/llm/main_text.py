@@ -61,26 +61,29 @@ LEAST_LEFT = 0.2
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice "
-    "newsletter subscribe subscription signup login share sharing social related recommended recommendations "
-    "comment comments disqus respond responses reactions discussion reply replies popup modal overlay widget pagination pager search "
+    "newsletter subscribe subscription signup login share sharing social related recommended "
+    "recommendations popup modal overlay widget pagination pager search "
     "toolbar contentinfo complementary alert".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus respond responses reactions discussion reply replies".split())
 # Names with such a word describe the layout of an element that holds more, as "no-sidebar" does.
 LAYOUT_WORDS = frozenset("no has with without is hide show free open closed".split())
 # Headings above reader comments, with or without their number.
 _COMMENTS = re.compile(r"\W*(?:\d+\s+)?(?:reader\s+)?(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
                        r"(?:\s*\(?\d+\)?)?\W*", re.IGNORECASE)
 _HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# Links with this part of the characters beside a text are a menu.
+LINKS_BESIDE = 0.95
 # A headline beside the main text belongs to it if the text makes up this part of what surrounds both.
 HEADLINE_SHARE = 0.8
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "dropped", "doubted", "in_article", "in_form", "chars", "headlines",
+    __slots__ = ("tag", "parent", "content", "dropped", "doubted", "comments", "in_article", "in_form", "chars", "headlines",
                  "link_chars", "tags", "link_tags", "density", "children_density")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False, doubted: bool = False):
-        self.tag, self.parent, self.dropped, self.doubted = tag, parent, dropped, doubted
+        self.tag, self.parent, self.dropped, self.doubted, self.comments = tag, parent, dropped, doubted, False
         self.in_article = tag in ARTICLE_TAGS or parent is not None and parent.in_article
         self.in_form = tag == "form" or parent is not None and parent.in_form
         self.content: list[str | Element] = []
@@ -103,15 +106,16 @@ def _is_boilerplate(tag: str, attributes: str, within: Element) -> bool:
     return tag in CAPTION_TAGS and within.in_form or tag == "header" and not within.in_article
 
 
-def _is_doubted(tag: str, attributes: str) -> bool:
+def _is_named(tag: str, attributes: str, words: frozenset[str]) -> bool:
+    """Whether a class, id or role name says that the element is one of ``words``."""
     if tag in ("html", "body", "main"):
         return False
     names = {n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()}
     if tag == "article":  # reader comments are articles too, but only a whole name tells
-        return not names.isdisjoint(BOILERPLATE_NAMES)
+        return not names.isdisjoint(words)
     # The first or the last word tells what an element is, those between belong to a longer name.
     parts = [re.split("[-_]+", n) for n in names]
-    return any((p[0] in BOILERPLATE_NAMES or p[-1] in BOILERPLATE_NAMES) and LAYOUT_WORDS.isdisjoint(p) for p in parts)
+    return any((p[0] in words or p[-1] in words) and LAYOUT_WORDS.isdisjoint(p) for p in parts)
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -151,7 +155,8 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             if opened and opened.tag in ends:
                 node = close(opened)
         child = Element(tag, node, node.dropped or _is_boilerplate(tag, markup["attributes"], node),
-                        tag == "form" or _is_doubted(tag, markup["attributes"]))
+                        tag == "form" or _is_named(tag, markup["attributes"], BOILERPLATE_NAMES))
+        child.comments = _is_named(tag, markup["attributes"], COMMENT_NAMES)
         node.content.append(child)
         if not child.dropped:
             kept.append(child)
@@ -171,21 +176,21 @@ def _without_doubted(root: Element, kept: list[Element]) -> list[Element]:
         e.chars = sum(len(x.strip()) for x in e.content if isinstance(x, str)) + sum(x.chars for x in inner)
         e.headlines = (e.tag == "h1") + sum(x.headlines for x in inner)
         if own and _COMMENTS.fullmatch(own) and e.parent.tag not in ARTICLE_TAGS and e.parent.tag != "body":
-            e.parent.doubted = True
-    doubted = [e for e in kept[1:] if e.doubted and not e.headlines
+            e.parent.comments = True
+    doubted = [e for e in kept[1:] if (e.doubted or e.comments) and not e.headlines
                and (root.headlines or e.chars < WRAPPING_SHARE * root.chars)]
-    if not doubted:
-        return kept
-    for e in doubted:
-        e.dropped = True
-    for e in kept[1:]:
-        e.dropped = e.dropped or e.parent.dropped
-    left = [e for e in kept if not e.dropped]
-    if sum(len(x.strip()) for e in left for x in e.content if isinstance(x, str)) >= LEAST_LEFT * root.chars:
-        return left
-    for e in kept:
-        e.dropped = False
-    return kept
+    for dropped in (doubted, [e for e in doubted if e.comments]):
+        for e in kept:
+            e.dropped = False
+        for e in dropped:
+            e.dropped = True
+        for e in kept[1:]:
+            e.dropped = e.dropped or e.parent.dropped
+        left = [e for e in kept if not e.dropped]
+        text = sum(len(x.strip()) for e in left for x in e.content if isinstance(x, str))
+        if text >= LEAST_LEFT * (root.chars - sum(e.chars for e in doubted if e.comments and not e.parent.dropped)):
+            break
+    return left
 
 
 def _measure(root: Element, kept: list[Element]) -> None:
@@ -219,12 +224,24 @@ def _article(root: Element, kept: list[Element]) -> Element:
     best = max((e for e in kept if e.density >= threshold), key=lambda e: e.children_density)
     if not best.children_density:
         best = densest
+    best = _without_links_around(best)
     node = best
     while node and node.tag not in ARTICLE_TAGS:  # the whole article, with its headline
         node = node.parent
     return node or _with_headline(best)
 
 
+def _without_links_around(best: Element) -> Element:
+    """The smallest element in ``best`` beside which there are only links."""
+    while True:
+        inner = max((x for x in best.content if isinstance(x, Element) and not x.dropped), key=lambda x: x.chars - x.link_chars,
+                    default=best)
+        beside = best.chars - inner.chars
+        if not beside or inner.tag not in BLOCKS or best.link_chars - inner.link_chars < LINKS_BESIDE * beside:
+            return best
+        best = inner
+
+
 def _with_headline(best: Element) -> Element:
     """The nearest element around ``best`` with a headline of its own, if it adds little else."""
     node = best

@@ -3,6 +3,8 @@
 *Base.* E-mail addresses, IP addresses, card numbers and phone numbers are
 found by their form and checked (parts of an address, Luhn digit, digit counts).
 
+*Secrets.* Long tokens that look random, as keys and access tokens do, are found too.
+
 *Contexts.* Each find is a seed. The word before it is a lexical pattern, and
 patterns and the values they introduce form a graph with other tokens that look
 like identifiers. A pattern is trusted for a kind if enough different values of
@@ -30,9 +32,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Tokens of six or more characters with a digit or an at sign.
-IDENTIFIER = r"(?<![^\s])(?=[^\s0-9@]*+[0-9@])[^\s]{6,}+"
+# Tokens of six or more characters with a digit or an at sign; "key=value" is two.
+IDENTIFIER = r"(?<![^\s=])(?=[^\s=0-9@]*+[0-9@])[^\s=]{6,}+={0,2}"
 SHORTEST_IDENTIFIER = 6
+# At least 20 letters and digits in turns, without a part that could be a word.
+SECRET = r"^(?=(?:[^0-9]*+[0-9]++){3})(?=(?:[^A-Za-z]*[A-Za-z]){3})(?!.*[A-Za-z]{9})[A-Za-z0-9+/_]{20,}+={0,2}$"
 # Around an identifier these belong to its sentence.
 PUNCTUATION = "\"'“”„‘’«»‹›()[]{}<>*,.;:!?…"
 # A text without the hint has no match.
@@ -50,7 +54,9 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap"))
     rows = F.transform(found, lambda m, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("at"), m["value"].alias("value"), m["gap"]["n"].alias("gap"),
-        F.lower(F.regexp_extract(m["gap"]["tail"], r"(?:^|\s)([\p{L}_-]{2,}[:=#]?)[\s\"'(]*$", 1)).alias("context")))
+        # "key=", "key =" and "Key = '" are one pattern.
+        F.lower(F.replace(F.regexp_extract(m["gap"]["tail"], r"(?:^|\s)([\p{L}_-]{2,}(?:\x20?[:=#])?)[\s\"'(]*$", 1), F.lit(" "), F.lit("")))
+        .alias("context")))
     return F.when(text.rlike(HINTS[kind]), F.filter(rows, lambda m: m["value"].isNotNull()))
 
 
@@ -68,8 +74,8 @@ def _is_valid(kind: Column, value: Column) -> Column:
 def _finds(docs: DataFrame, text: str) -> DataFrame:
     """Rows ``id, row, kind, start, end, value, context``; a document without a find has one, without a kind.
 
-    Tokens of kind "other" stand without the punctuation around them, and have
-    no kind if they overlap a base find.
+    Tokens of kind "other" and "secret" stand without the punctuation around
+    them, and have no kind if they overlap a base find.
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text]
@@ -89,7 +95,8 @@ def _finds(docs: DataFrame, text: str) -> DataFrame:
     base_end = F.max(F.when(is_base, F.col("end"))).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
     base_start = F.min(F.when(is_base, F.col("start"))).over(in_text.rangeBetween(0, Window.unboundedFollowing))
     apart = (F.coalesce(base_end, F.lit(0)) <= F.col("start")) & (F.coalesce(base_start, F.col("end")) >= F.col("end"))
-    return valid.select("id", "row", F.when(is_base | apart, F.col("kind")).alias("kind"), "start", "end", "value",
+    kind = F.when(is_base, F.col("kind")).when(apart, F.when(value.rlike(SECRET), "secret").otherwise(F.col("kind")))
+    return valid.select("id", "row", kind.alias("kind"), "start", "end", "value",
                         F.when(F.col("context") != "", F.col("context")).alias("context"))
 
 
@@ -121,7 +128,7 @@ def trusted_contexts(finds: DataFrame) -> DataFrame:
 
 def _listed(condition: Column) -> Column:
     """``kind:start:end`` of the spans that meet ``condition``, by start, then by kind as listed above."""
-    order = F.array_position(F.array(*[F.lit(k) for k in PATTERNS]), F.col("kind"))
+    order = F.array_position(F.array(*[F.lit(k) for k in (*PATTERNS, "secret")]), F.col("kind"))
     span = F.concat_ws(":", "kind", "start", "end")
     found = F.array_sort(F.collect_list(F.when(condition, F.struct("start", order.alias("order"), "end", span.alias("span")))))
     return F.array_join(F.transform(found, lambda s: s["span"]), ",")
@@ -131,7 +138,7 @@ def personal_data_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """The columns of ``docs`` except its text, with the personal data of each row.
 
     ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` count the base finds;
-    ``base_spans`` and ``spans`` list them, and all finds, as
+    ``base_spans`` lists them, and ``spans`` all finds with secrets and those by context, as
     ``kind:start:end`` in characters, end exclusive. Matches of one kind do not
     overlap, and a find by context overlaps no base find. A NULL or empty text
     has none. Repeated rows are treated each for itself. Columns with the added
@@ -139,9 +146,9 @@ def personal_data_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     finds = cut_lineage(_finds(docs, text))
     contexts = broadcast_if_small(trusted_contexts(finds).withColumnRenamed("context", "t_context"))
-    is_base = F.col("kind") != "other"
+    is_base, known = F.col("kind").isin(*PATTERNS), F.col("kind") != "other"
     marked = finds.join(contexts, (F.col("context") == F.col("t_context")) & (F.col("kind") == "other"), "left").select(
-        "id", "row", "start", "end", is_base.alias("base"), F.when(is_base, F.col("kind")).otherwise(F.col("as")).alias("kind"))
+        "id", "row", "start", "end", is_base.alias("base"), F.when(known, F.col("kind")).otherwise(F.col("as")).alias("kind"))
     base = F.coalesce(F.col("base"), F.lit(False))
     counts = [F.count(F.when(base & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in PATTERNS]
     added = [*[f"n_{k}" for k in PATTERNS], "base_spans", "spans"]

@@ -136,6 +136,30 @@ def test_license_names_and_notices(spark):
     assert (found[3].base_labels, found[3].labels) == ("", "bsd")
 
 
+def test_notices_must_stand_together(spark):
+    notice = next(n for n, label in licenses.NOTICES.items() if label == "mit").split()
+    changed = [*notice[:9], "anybody", *notice[10:]]
+    longer = [*notice[:12], "very", "kindly", *notice[12:]]
+    scattered = [w for i in range(0, len(notice), 2) for w in (*notice[i:i + 2], "filler", f"w{i}")]
+    overlapping = [w for i in range(len(notice) - 1) for w in (*notice[i:i + 2], "x", "y")]
+    texts = [" ".join(t) for t in (notice, changed, longer, scattered, overlapping, notice[::-1], notice * 3)]
+    found = {r.doc_id: r.labels for r in licenses.license_mentions(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == ["mit", "mit", "mit", "", "", "", "mit"]
+
+
+def test_license_names_match_a_plain_search(spark):
+    pick = random.Random(8)
+    words = ["MIT", "license", "Apache", "general", "public", "License", "é", "a1"]
+    texts = ["".join(pick.choice(words) + pick.choice([" ", "-", ", ", "\n"]) for _ in range(pick.randrange(30))) for _ in range(400)]
+    found = licenses.license_mentions(documents(spark, texts)).collect()
+    for row in found:
+        own = re.findall("[^\\x00-\\x2f:-`{-\\x7f]+", texts[row.doc_id].lower())
+        at = {i: label for name, label in licenses.NAMES.items() for i in range(len(own)) if own[i:i + len(name.split())] == name.split()}
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (
+            len(own), len(at), min(at, default=None), max(at, default=None))
+        assert row.base_labels == ",".join(sorted(set(at.values())))
+
+
 def test_creative_commons_licenses(spark):
     expected = {
         "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 3.0": "cc-by-sa",
@@ -171,6 +195,17 @@ def test_personal_data_contexts_in_sentences(spark):
     assert found[10].spans == ""
 
 
+def test_secrets_and_what_stands_in_their_place(spark):
+    # All keys are made up.
+    texts = [f'Set token = "{i:02d}dbebab91ab85687d33eeaaf9ac699e1188f962" there.' for i in range(9)] + [
+        "Set token='abc-123' there.", "state_of_the_art_in_2023_or_so", "1234567890123456789012345", "write a1b2c3d4e5f6a7b8c9d0 x@y.zz"]
+    found = {r.doc_id: r for r in personal_data.personal_data_spans(documents(spark, texts)).collect()}
+    assert (found[0].base_spans, found[0].spans) == ("", "secret:13:53")
+    assert found[9].spans == "secret:11:18"
+    assert (found[10].spans, found[11].spans) == ("", "")
+    assert (found[12].base_spans, found[12].spans) == ("email:27:33", "secret:6:26,email:27:33")
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><script>var t='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>\n text"
