@@ -280,7 +280,33 @@ def test_scan_keeps_all_copies_of_a_query(size, scale):
     rows = pick.normal(size=(2_000, size)) * scale
     for _ in range(40):
         rows[:700] = pick.normal(size=size) * scale
-        assert set(range(700)) <= set(neighbours.scan_list(rows[0] @ rotation, rows @ rotation, 11))
+        query, row, _ = neighbours.scan_list(rows[:1] @ rotation, rows @ rotation, np.zeros(1))
+        assert set(range(700)) <= set(row) and not query.any()
+
+
+def test_scan_abandons_far_rows_early():
+    rows = np.random.default_rng(3).normal(size=(50_000, 64))
+    found, full = neighbours.Nearest(np.arange(5), np.full(5, np.inf), 10), 5 * rows.size
+    read = 0
+    for members in np.array_split(np.arange(len(rows)), 450):
+        query, row, numbers = neighbours.scan_list(rows[:5], rows[members], found.worst)
+        read += numbers
+        for q in range(5):
+            near = members[row[query == q]]
+            near = near[near != q]
+            found.add(q, near, ((rows[near] - rows[q]) ** 2).sum(1))
+    assert read < 0.75 * full
+    for q in range(5):
+        squares = ((rows - rows[q]) ** 2).sum(1)
+        assert len(set(squares.argsort()[1:11]) & set(found.ids[q])) >= 9
+
+
+def test_clustered_vectors_probe_few_lists():
+    pick = np.random.default_rng(5)
+    spread = pick.normal(size=(6_000, 32))
+    clustered = (pick.normal(size=(100, 32)) * 10)[pick.integers(0, 100, 6_000)] + pick.normal(size=(6_000, 32))
+    probes = [neighbours.lists_to_probe(rows, neighbours._fit_centroids(rows, 150), 10) for rows in (spread, clustered)]
+    assert probes[1] < 15 < probes[0]
 
 
 @pytest.mark.parametrize("block_bytes", [2, 6, 1 << 20])
