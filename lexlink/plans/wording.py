@@ -1,8 +1,8 @@
-"""Likely misspellings of title words, and fixed phrases of the prose."""
+"""Likely misspellings of title words, words on the rise, and fixed phrases of the prose."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexlink.functions.text import COMMON_WORDS, java_trim, lower_root, tokens_of
@@ -17,6 +17,7 @@ SHORTEST_WORD = 5
 # Fixed phrases: least occurrences, and a score that chance exceeds once in a thousand pairs.
 PHRASE_COUNT = 5
 PHRASE_SCORE = 10.83
+RISING = 10
 
 
 def _with_letters_left_out(words: DataFrame, word: str) -> DataFrame:
@@ -88,6 +89,36 @@ def fixed_phrases(lines: DataFrame, least: int = PHRASE_COUNT, score: float = PH
         F.col("score") >= score)
 
 
+def rising_words(words: DataFrame, n: int = RISING) -> DataFrame:
+    """``(hour, token, cnt, rise)``: for each hour the ``n`` words that rose most against the day before.
+
+    ``words(at, token)`` has one row for each occurrence. ``rise`` is how many more there are
+    in the hour than the word's share of the 24 hours before lets expect, rounded to six
+    decimals. Hours without a word in the day before have no rows, and words that did not
+    rise none either; the greater word wins a tie. Words are counted for each hour first,
+    so what follows handles at most one row for each word and hour.
+    """
+    spark = words.sparkSession
+    saved = scratch_folder(spark, "hourly-words")
+    (words.groupBy(F.expr("unix_micros(at) div 3600000000").alias("h"), "token")
+     .agg(F.count(F.lit(1)).alias("cnt")).write.parquet(saved))
+    counts = spark.read.parquet(saved)
+
+    def day_before(amount: str, *key: str) -> Column:
+        return F.coalesce(F.sum(amount).over(Window.partitionBy(*key).orderBy("h").rangeBetween(-24, -1)), F.lit(0))
+
+    hours = counts.groupBy("h").agg(F.sum("cnt").alias("n"))  # one short row for each hour
+    hours = hours.select("h", "n", day_before("n").alias("all_before")).where("all_before > 0")
+    rise = F.round(F.col("cnt") - F.col("n") * F.col("before") / F.col("all_before"), 6)
+    place = F.row_number().over(Window.partitionBy("h").orderBy(F.desc("rise"), F.desc("token")))
+    return (
+        counts.withColumn("before", day_before("cnt", "token")).join(broadcast_if_small(hours), "h")
+        .select("h", "token", "cnt", rise.alias("rise")).where("rise > 0")
+        .withColumn("place", place).where(F.col("place") <= n)
+        .select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "token", "cnt", "rise")
+    )
+
+
 # ---------------------------------------------------------------- table folders
 
 def title_misspellings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +129,13 @@ def title_misspellings_from_tables(spark: SparkSession, folder: str) -> DataFram
     return misspellings(spark.read.parquet(saved))
 
 
+def rising_title_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    raw = X.tokenize_titles(table(spark, folder, "title_lines"), table(spark, folder, "delimiter_lines"),
+                            keep=("loaded_at",), with_position=False)
+    terms = X.drop_stopwords(X.normalize_tokens(raw), stop_list(table(spark, folder, "stop_words")))
+    return rising_words(terms.withColumnRenamed("loaded_at", "at"))
+
+
 def prose_phrases_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return fixed_phrases(table(spark, folder, "prose_lines"))
 

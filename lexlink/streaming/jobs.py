@@ -41,6 +41,7 @@ _ANY_AGE = "36500d"
 # Schemas of the result tables.
 _COUNT_SCHEMA = "token string, cnt long"
 _DEGREE_SCHEMA = "page long, cnt long"
+_SEEN_SCHEMA = "link struct<src: long, dst: long>, cnt long"
 
 
 def arriving_rows(spark: SparkSession, folder: str, name_glob: str, schema: StructType,
@@ -243,6 +244,43 @@ def top_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str
     return read_top_links(spark, root, n)
 
 
+def _first_sightings(spark: SparkSession, folder: str, name_glob: str, root: str,
+                     files_per_batch: int | None, every: str | None) -> StreamingQuery:
+    """Starts the query that keeps the earliest time of every link.
+
+    The table keeps a key's largest number, so times are saved with their sign turned.
+    """
+    schema = spark.read.parquet(f"{folder}/{name_glob}").schema
+    rows = arriving_rows(spark, folder, name_glob, schema, files_per_batch)
+    dated = G.parse_adjacency_int(rows, id_col="crawled_at")
+    links = dated.select("src", F.explode("targets").alias("dst"), F.col("line_id").alias("at"))
+    earliest = links.groupBy(F.struct("src", "dst").alias("link")).agg(F.max(-F.unix_micros("at")).alias("cnt"))
+    return _start(earliest, _saver(f"{root}/links"), f"{root}/checkpoint", every)
+
+
+def read_new_links(spark: SparkSession, root: str) -> DataFrame:
+    """``(hour, new_links)``: how many links were first seen in each hour, by a stream under ``root``."""
+    seen = current_counts(spark, f"{root}/links", _SEEN_SCHEMA)
+    hour = F.date_trunc("hour", F.timestamp_micros(-F.col("cnt")))
+    return seen.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("new_links"))
+
+
+def start_new_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str, every: str = "1 minute",
+                           files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the hours of new links current; :func:`read_new_links` reads them."""
+    return _first_sightings(spark, folder, name_glob, root, files_per_batch, every)
+
+
+def new_links_stream(spark: SparkSession, folder: str, name_glob: str, root: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Process every crawl file that has arrived; return how many links were new in each hour.
+
+    An earlier sighting that arrives late moves its link to the earlier hour.
+    """
+    _first_sightings(spark, folder, name_glob, root, files_per_batch, None).awaitTermination()
+    return read_new_links(spark, root)
+
+
 # ---------------------------------------------------------------- table folders
 
 def title_count_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,3 +299,8 @@ def in_degree_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 def top_popular_links_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "top_links-stream")
     return top_links_stream(spark, folder, "link_lines.parquet", root)
+
+
+def new_links_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_folder(spark, "new_links-stream")
+    return new_links_stream(spark, folder, "link_lines.parquet", root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexlink.operators import graph as G
 from lexlink.plans import links as L
+from lexlink.plans import surfing
 from lexlink.plans import titles as T
 from lexlink.sources.tables import stop_list
 from lexlink.streaming import jobs as ST
@@ -154,3 +155,15 @@ def test_files_dated_long_ago_count_too(spark, data_dir, scratch):
         old = time.time() - 10 * 86_400
         os.utime(os.path.join(landing, "arrival-1.parquet"), (old, old))
         assert sorted(rows(job(landing, root))) == sorted(rows(expected)), name
+
+
+def test_new_links_move_to_the_hour_of_their_earliest_sighting(spark, data_dir, scratch):
+    crawl = spark.read.parquet(f"{data_dir}/odd/link_lines.parquet")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "new")
+    half = crawl.approxQuantile("line_id", [0.5], 0)[0]
+    land(crawl.where(F.col("line_id") > half), landing, 2)  # the later part of the crawl arrives first
+    ST.new_links_stream(spark, landing, "arrival-*.parquet", root, 1)
+    land(crawl.where(F.col("line_id") <= half), landing, 2, first=2)
+    found = ST.new_links_stream(spark, landing, "arrival-*.parquet", root, 1)
+    first = surfing.link_history(crawl).groupBy(F.date_trunc("hour", "first_seen")).count()
+    assert sorted(rows(found)) == sorted(rows(first))

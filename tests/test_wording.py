@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -62,3 +64,27 @@ def test_phrase_of_a_made_up_text(spark):
     lines = spark.createDataFrame([("red fox, red hen. Blue fox",)] * 3 + [("New York the end",)] * 9 + [(None,), ("",)], "line string")
     assert [r[:3] for r in rows(W.fixed_phrases(lines))] == [("new", "york", 9)]
     assert rows(W.fixed_phrases(lines.limit(0))) == []
+
+
+def test_rising_words_match_a_plain_count(spark):
+    pick, start = random.Random(6), datetime(2026, 3, 2)
+    seen = [(start + timedelta(hours=pick.choice((0, 1, 2, 20, 25, 26, 49, 90)), minutes=pick.randrange(60)),
+             pick.choice("aabbcdefghijklmnop")) for _ in range(900)]
+    counts = Counter((at.replace(minute=0), word) for at, word in seen)
+    expected = []
+    for hour in {h for h, _ in counts}:
+        base = {k: c for k, c in counts.items() if hour - timedelta(hours=24) <= k[0] < hour}
+        size = sum(c for (h, _), c in counts.items() if h == hour)
+        rises = []
+        for (h, word), cnt in counts.items():
+            if h == hour and base:
+                before = sum(c for (_, w), c in base.items() if w == word)
+                rises.append((round(cnt - size * before / sum(base.values()), 6), word, cnt))
+        expected += [(hour, word, cnt, rise) for rise, word, cnt in sorted(rises, reverse=True)[:3] if rise > 0]
+    found = W.rising_words(spark.createDataFrame(seen, "at timestamp, token string"), n=3)
+    assert sorted(rows(found)) == sorted(expected)
+
+
+def test_rising_title_words(spark, data_dir):
+    found = rows(W.rising_title_words_from_tables(spark, f"{data_dir}/odd"))
+    assert found and max(Counter(r[0] for r in found).values()) <= 10 and all(r[3] > 0 for r in found)
