@@ -9,6 +9,7 @@
   unique), sorted within partitions and checkpointed; each row's rank is
   the number of rows in earlier partitions plus its index in its own. The
   per-partition table has one row per partition, so broadcasting it is safe.
+* :func:`running_total` adds up a column in a total order in the same way.
 * :func:`competition_rank` gives tied rows the same rank: the number of
   rows with a strictly smaller value, from a histogram of the value whose
   size is the number of distinct values.
@@ -87,6 +88,25 @@ def ordinal_rank(
     )
 
 
+def running_total(df: DataFrame, order_by: list, amount: Column, total_col: str = "total") -> DataFrame:
+    """Adds ``total_col``: the sum of ``amount`` over each row and all before it in ``order_by`` order.
+
+    ``order_by`` must be unique per row. As for :func:`ordinal_rank`, rows are
+    range-partitioned and saved; a range's total is its own running sum on top
+    of what the ranges before it add up to.
+    """
+    order = _cols(order_by)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = cut_lineage(df.withColumn("_amount", amount).repartitionByRange(parts, *order)).withColumn(
+        "_part", F.spark_partition_id())
+    sums = ranges.groupBy("_part").agg(F.sum("_amount").alias("_sum"))
+    offsets = sums.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_offset"))
+    within = F.sum("_amount").over(Window.partitionBy("_part").orderBy(*order))
+    # At most one row per range partition: bounded by construction, so no size check.
+    return ranges.withColumn("_within", within).join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_within")).alias(total_col))
+
+
 def competition_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Adds ``rank_col``: the number of rows whose ``value`` is strictly smaller.
 
