@@ -21,8 +21,8 @@ FOLLOW = 0.85
 # Scoring ends when no page's score changes by more than this part of it.
 TOLERANCE = 1e-9
 COMPANIONS = 10
-# Rounds after which the pages reached so far are saved as one table again.
-_ROUNDS_KEPT = 16
+# Rounds after which the pages reached so far are saved as one table, and links to them are left out.
+_ROUNDS_KEPT = 4
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
@@ -97,6 +97,8 @@ def league_distance(adj: DataFrame, league: DataFrame) -> DataFrame:
         reached = reached.union(newest)
         if step % _ROUNDS_KEPT == 0:
             reached = _saved(reached, "reached-pages")
+            known = reached.select(F.col("page").alias("dst"))
+            links = _saved(links.join(known, "dst", "left_anti"), "open-links")
     return pages.join(reached, "page", "left").select("page", "distance")
 
 
