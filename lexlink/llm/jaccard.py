@@ -11,10 +11,12 @@ never formed, and no linked pair is lost:
    rarest first, a linked pair shares one within the first ``n - least + 1``.
    Rows that meet in such a column, directly or through others, form a cluster;
    no link leaves one.
-3. *Overlaps.* A cluster is cut into blocks of a bounded number of rows. Each
-   pair of blocks is one product, made in one task column by column; a pair
-   whose sizes rule out a link is dropped, and enough links are returned to
-   join what belongs together, not one for every pair of a group.
+3. *Overlaps.* Rows are ordered by cluster and size and cut into blocks of a
+   bounded number of rows and n-grams. Each block is multiplied with itself,
+   and with another one only by the rows that meet a row of similar size there
+   in a rare column. A product is made in one task, column by column. It
+   returns enough links to join what belongs together, not one for every pair
+   of a group.
 """
 
 from __future__ import annotations
@@ -29,16 +31,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from lexlink.llm.components import connected_components
-from lexlink.llm.rows import read_table, shuffle_groups
+from lexlink.llm.rows import read_table
 from lexlink.llm.words import WordIds, spaced_words, utf8, word_grams
+from lexlink.operators.ranking import running_total
 from lexlink.runtime import broadcast_if_small, cut_lineage, scratch_folder
 
 WORDS = 5
 # Least similarity of a link, in percent: 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# Rows of a block of the product; a task multiplies two blocks at most.
-BLOCK_ROWS = 1_024
-_SLICE, _COLUMNS = 300_000, 2_048
+# Most rows and about the most n-grams of a block of the product; a task multiplies two blocks at most.
+BLOCK_ROWS, BLOCK_GRAMS = 512, 300_000
+# Bytes of text whose n-grams fill a block of columns.
+COLUMN_BLOCK_BYTES = 16 << 20
+_COLUMNS = 2_048
 
 
 def shingles(text: bytes, ids: WordIds, k: int = WORDS) -> np.ndarray:
@@ -49,6 +54,8 @@ def shingles(text: bytes, ids: WordIds, k: int = WORDS) -> np.ndarray:
 
 def _column_blocks(blocks: int):
     """Cuts the n-grams of documents into blocks of columns, one row for each block and slice of rows."""
+    # Slices grow along with the number of blocks, so that a piece keeps a hundred n-grams or more.
+    slice_grams = min(max(300_000, 150 * blocks), 4_000_000)
 
     def pack(key: int, ids: list[int | None], sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets])
@@ -63,13 +70,13 @@ def _column_blocks(blocks: int):
         grams = grams[~again]
         block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         edges = np.searchsorted(block, np.arange(blocks + 1))
-        cut = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
         low = grams.astype(np.uint32)
-        once = [None] * (blocks - 1)  # what belongs to the documents goes with the first block
+        filled = [0, *(b for b in range(1, blocks) if edges[b] < edges[b + 1])]
+        cut = [slice(edges[b], edges[b + 1]) for b in filled]
+        once = [None] * (len(filled) - 1)  # what belongs to the documents goes with the first block
         return pa.record_batch({
-            "block": pa.array(range(blocks), pa.int32()),
-            "slice": pa.array([key] * blocks, pa.int64()),
-            "rows": pa.array([len(sets)] * blocks, pa.int32()),
+            "block": pa.array(filled, pa.int32()),
+            "slice": pa.array([key] * len(filled), pa.int64()),
             "grams": pa.array([low[c].tobytes() for c in cut], pa.binary()),
             "docs": pa.array([docs[c].tobytes() for c in cut], pa.binary()),
             "ids": pa.array([ids, *once], pa.list_(pa.int64())),
@@ -90,7 +97,7 @@ def _column_blocks(blocks: int):
                 ids.append(doc)
                 sets.append(found)
                 held += len(found)
-                if held >= _SLICE:
+                if held >= slice_grams:
                     yield pack(first, ids, sets)
                     ids, sets, held = [], [], 0
             if sets:
@@ -100,26 +107,27 @@ def _column_blocks(blocks: int):
 
 
 def _shared_in_block(block: pa.Table) -> pa.Table:
-    """How many n-grams of each document occur in another one, within one block of columns."""
+    """The document of each n-gram that occurs in another one too, within one block of columns."""
     grams = [np.frombuffer(g.as_py(), np.uint32) for g in block["grams"]]
     columns = np.concatenate(grams)
     order = np.argsort(columns, kind="stable")
     again = columns[order][1:] == columns[order][:-1]
     shared = np.zeros(len(columns), bool)
     shared[order[1:][again]] = shared[order[:-1][again]] = True
-    counts, at = [], 0
-    for packed, rows, own in zip(block["docs"], block["rows"].to_pylist(), grams, strict=True):
+    found, at = [], 0
+    for packed, own in zip(block["docs"], grams, strict=True):
         docs = np.frombuffer(packed.as_py(), np.int32)[shared[at:at + len(own)]]
         at += len(own)
-        counts.append(np.bincount(docs[docs >= 0], minlength=rows).astype(np.int32).tobytes())
-    return block.select(["slice", "ids", "sizes", "known"]).append_column("counts", pa.array(counts, pa.binary()))
+        found.append(docs[docs >= 0].tobytes())
+    return block.select(["slice", "ids", "sizes", "known"]).append_column("docs", pa.array(found, pa.binary()))
 
 
 def _possible_in_slice(rows: pa.Table) -> pa.Table:
     """Ids of a slice's documents whose shared n-grams, summed over all blocks, allow a link."""
     own = next(i for i, sizes in enumerate(rows["sizes"]) if sizes.is_valid)
     sizes = rows["sizes"][own].values.to_numpy()
-    shared = rows["known"][own].values.to_numpy() + sum(np.frombuffer(c.as_py(), np.int32) for c in rows["counts"])
+    found = np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int32)
+    shared = rows["known"][own].values.to_numpy() + np.bincount(found, minlength=len(sizes))
     return pa.table({"near_id": rows["ids"][own].values.filter(pa.array(100 * shared >= PERCENT * sizes))})
 
 
@@ -130,12 +138,14 @@ def _least_overlap(n: str) -> str:
 
 def _with_possible_partner(docs: DataFrame) -> DataFrame:
     """Ids of the documents that share enough n-grams with others to have a link."""
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(size // COLUMN_BLOCK_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     documents = "ids array<long>, sizes array<long>, known array<long>"
     cut = docs.withColumn("key", F.monotonically_increasing_id()).mapInArrow(
-        _column_blocks(blocks), f"block int, slice long, rows int, grams binary, docs binary, {documents}")
-    counted = cut.groupBy("block").applyInArrow(_shared_in_block, f"slice long, {documents}, counts binary")
-    return counted.groupBy("slice").applyInArrow(_possible_in_slice, "near_id long").distinct()
+        _column_blocks(blocks), f"block int, slice long, grams binary, docs binary, {documents}")
+    shared = cut.repartition(blocks, "block").groupBy("block").applyInArrow(
+        _shared_in_block, f"slice long, {documents}, docs binary")
+    return shared.groupBy("slice").applyInArrow(_possible_in_slice, "near_id long").distinct()
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,53 +180,79 @@ def _joining(links: np.ndarray, count: int) -> list[tuple[int, int]]:
     return kept
 
 
-def _multiply(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between sets of n-grams, from the product of their incidence matrix with itself."""
+def _multiply(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links of the rows ``left`` with the rows ``right``, from the product of their incidence matrices."""
     sizes = np.array([len(s) for s in sets])
-    grams, column, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
     shared = spread[column] > 1
     row, column = row[shared], (np.cumsum(spread > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    overlap = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         here = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
         incidence = np.zeros((len(sets), _COLUMNS), np.float32)
         incidence[row[here], column[here] - start] = 1
-        overlap += incidence @ incidence.T
-    total = sizes[:, None] + sizes[None, :]
-    within = 100 * np.minimum(sizes[:, None], sizes[None, :]) >= PERCENT * np.maximum(sizes[:, None], sizes[None, :])
-    return _joining(within & (100 * overlap.astype(np.int64) >= PERCENT * (total - overlap.astype(np.int64))), len(sets))
+        overlap += incidence[left] @ incidence[right].T
+    common = overlap.astype(np.int64)
+    links = np.zeros((len(sets), len(sets)), bool)
+    links[np.ix_(left, right)] = 100 * common >= PERCENT * (sizes[left][:, None] + sizes[right][None, :] - common)
+    return _joining(links | links.T, len(sets))
 
 
 def _links_in_blocks(rows: pa.Table) -> pa.Table:
-    """Links between the classes of one pair of blocks, or of a few small clusters."""
+    """Links between the classes of two blocks, or within each cluster of one block."""
     rows = rows.sort_by("root").combine_chunks()
     classes, roots = rows["class"].to_numpy(), rows["root"].to_numpy()
+    first, second = (rows["block"].to_numpy() == rows[side][0].as_py() for side in ("i", "j"))
     links: list[tuple[int, int]] = []
     for cut in np.split(np.arange(len(roots)), np.flatnonzero(np.diff(roots)) + 1):
-        sets = [x.values.to_numpy() for x in rows["grams"].slice(cut[0], len(cut))]
-        links += [(classes[cut[a]], classes[cut[b]]) for a, b in _multiply(sets)]
+        left, right = np.flatnonzero(first[cut]), np.flatnonzero(second[cut])
+        if len(cut) > 1 and len(left) and len(right):
+            sets = [x.values.to_numpy() for x in rows["grams"].slice(cut[0], len(cut))]
+            links += [(classes[cut[a]], classes[cut[b]]) for a, b in _multiply(sets, left, right)]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _links(classes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all classes joined by links, found within ``clusters(node, root)``."""
-    tasks = shuffle_groups(classes.sparkSession)
-    sizes = clusters.groupBy(F.col("root").alias("s_root")).agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-    placed = (
-        clusters.join(sizes, F.col("root") == F.col("s_root"))
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .select("node", "root", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"),
-                # Clusters of one block share tasks; larger ones get a task for each pair of blocks.
-                F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks)) - tasks)
-                .otherwise(F.col("root")).alias("group"))
-    )
-    blocks = placed.join(classes, F.col("node") == F.col("class")).select(
-        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "root", "class", "grams")
-    return blocks.groupBy("group", "i", "j").applyInArrow(_links_in_blocks, "a long, b long")
+def _block_pairs(classes: DataFrame, met: DataFrame) -> DataFrame:
+    """``class, root, block, i, j``: the products of blocks ``i`` and ``j`` that each class takes part in.
+
+    ``met`` tells which classes meet in which rare column. Every two classes
+    that meet in one and whose sizes allow a link take part in one product.
+    """
+    clusters = connected_components(met.select(F.col("class").alias("a"), F.col("least").alias("b")).distinct())
+    # Near copies have similar sizes and often the same smallest n-gram, so this order keeps them together.
+    rows = clusters.join(classes, F.col("node") == F.col("class")).select(
+        "class", "root", "n", F.array_min("grams").alias("low"))
+    least_weight = BLOCK_GRAMS // BLOCK_ROWS
+    weight = F.greatest("n", F.lit(least_weight))
+    placed = running_total(rows, ["root", "n", "low", "class"], weight, "total").select(
+        "class", "root", "n", F.expr(f"total div {least_weight * BLOCK_ROWS}").alias("block"))
+    in_block = Window.partitionBy("root", "block")
+    placed = cut_lineage(placed.select("class", "root", "n", "block", F.struct(
+        "block", F.min("n").over(in_block).alias("least"), F.max("n").over(in_block).alias("most")).alias("range")))
+
+    cut = (placed.groupBy(F.col("root").alias("c_root")).agg(F.min("block").alias("first"), F.max("block").alias("last"))
+           .where("first < last").select("c_root"))
+    parted = placed.join(broadcast_if_small(cut), F.col("root") == F.col("c_root"), "left_semi")
+    entries = parted.join(met.select("gram", F.col("class").alias("m_class")), F.col("class") == F.col("m_class"))
+    reach = (entries.groupBy(F.col("gram").alias("r_gram")).agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+             .where("size(ranges) > 1"))
+    # The columns of a large group reach the same blocks, so few different lists are left to expand.
+    others = (entries.join(reach, F.col("gram") == F.col("r_gram")).select("class", "root", "n", "block", "ranges")
+              .distinct().select("class", "root", "n", "block", F.explode("ranges").alias("other"))
+              .where(f"block <> other.block and 100 * n >= {PERCENT} * other.least and 100 * other.most >= {PERCENT} * n")
+              .select("class", "root", "block", F.least("block", "other.block").alias("i"),
+                      F.greatest("block", "other.block").alias("j")).distinct())
+    return placed.select("class", "root", "block", F.col("block").alias("i"), F.col("block").alias("j")).unionByName(others)
+
+
+def _links(classes: DataFrame, met: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all classes joined by links."""
+    pairs = _block_pairs(classes, met).withColumnRenamed("class", "p_class")
+    return (pairs.join(classes, F.col("p_class") == F.col("class")).select("i", "j", "block", "root", "class", "grams")
+            .groupBy("i", "j").applyInArrow(_links_in_blocks, "a long, b long"))
 
 
 def _rare_columns(classes: DataFrame) -> DataFrame:
@@ -233,11 +269,11 @@ def _rare_columns(classes: DataFrame) -> DataFrame:
     return placed.where(f"n - shared + place <= n - {_least_overlap('n')} + 1").select("gram", "class")
 
 
-def _clusters(columns: DataFrame) -> DataFrame:
-    """``node, root`` of the classes that meet in a column, directly or through others."""
-    first = columns.groupBy(F.col("gram").alias("f_gram")).agg(F.min("class").alias("b"))
-    met = columns.join(first, F.col("gram") == F.col("f_gram")).select(F.col("class").alias("a"), "b")
-    return connected_components(met.distinct())
+def _meetings(columns: DataFrame) -> DataFrame:
+    """``gram, class, least`` for columns with several classes; ``least`` is the smallest of them."""
+    several = (columns.groupBy(F.col("gram").alias("s_gram"))
+               .agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most"))
+    return columns.join(several, F.col("gram") == F.col("s_gram")).select("gram", "class", "least")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -264,7 +300,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
      .agg(F.min("id").alias("least_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))
      .withColumn("class", F.monotonically_increasing_id()).write.parquet(f"{saved}/classes"))
     classes = spark.read.parquet(f"{saved}/classes")
-    joined = connected_components(_links(classes, _clusters(_rare_columns(classes))))
+    _meetings(_rare_columns(classes)).write.parquet(f"{saved}/meetings")
+    joined = connected_components(_links(classes, spark.read.parquet(f"{saved}/meetings")))
 
     rooted = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         F.col("print").alias("c_print"), "least_id", F.coalesce("root", "class").alias("root"))

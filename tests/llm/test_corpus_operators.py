@@ -101,6 +101,19 @@ def test_near_copies_match_all_pairs(spark):
     assert kept == set(root)
 
 
+def test_chained_documents_are_compared_with_near_ones_only(spark, monkeypatch):
+    # Each document is similar to the one before and the one after it, and to no other.
+    text = [f"w{i}" for i in range(20 * 1_200 + 200)]
+    docs = documents(spark, [" ".join(text[20 * i:20 * i + 200]) for i in range(1_200)])
+    products, block_pairs = [], jaccard._block_pairs
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(jaccard, "_block_pairs", lambda *a: products.append(block_pairs(*a)) or products[-1])
+    assert {r.component_id for r in jaccard.near_duplicate_groups(docs).collect()} == {0}
+    sides = products[0].groupBy("i", "j").agg(F.expr("count_if(block = i) a"), F.expr("count_if(block = j) b"))
+    compared = sides.agg(F.sum(F.expr("a * b"))).first()[0]
+    assert 1_200 < compared < 1_200 ** 2 / 10
+
+
 def test_benchmark_search_matches_plain_search(spark):
     texts = sentences(60)
     items = [(1, texts[3]), (2, "Short item!"), (3, None), (4, texts[9][:70]), (None, "solo"), (5, "--")]
