@@ -9,7 +9,7 @@ row for each block supplies both, which joins the documents cut by block ends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,24 @@ BLOCK_BYTES = 16 << 20
 MOST_TASKS = 50_000
 
 
-def _scan_blocks(separator: int, token_type: str, block_bytes: int):
+# Hadoop's names of file systems that pyarrow knows by another one.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_by_uri(uri: str) -> pyarrow.NativeFile:
+    """Opens a file by the path that Spark lists it under."""
+    scheme, colon, rest = uri.partition(":")
+    files, path = pyarrow.fs.FileSystem.from_uri(_SCHEMES.get(scheme, scheme) + colon + rest)
+    return files.open_input_file(path)
+
+
+def _scan_blocks(separator: int, token_type: str, block_bytes: int, open_file: Callable):
     """A function from ``(path, length, first byte)`` rows to the separators of each block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                files, path = pyarrow.fs.FileSystem.from_uri(row["path"])
-                with files.open_input_file(path) as file:
+                with open_file(row["path"]) as file:
                     file.seek(row["start"])
                     data = file.read(min(block_bytes, row["length"] - row["start"]))
                 tokens = np.frombuffer(data, np.dtype(token_type).newbyteorder("<"))
@@ -47,7 +57,8 @@ def _scan_blocks(separator: int, token_type: str, block_bytes: int):
 
 
 def document_token_counts(spark: SparkSession, folder: str, separator: int,
-                          token_type: str = "uint16", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                          token_type: str = "uint16", block_bytes: int = BLOCK_BYTES,
+                          open_file: Callable = open_by_uri) -> DataFrame:
     """One row for each document in the token files of ``folder``.
 
     ``path``; ``document``, its number in the file from 0; ``first_token``, its
@@ -55,6 +66,10 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int,
     document. Tokens after a file's last separator count as a document. Empty
     files have none. Names that start with ``_`` or ``.`` are no token files. A
     file whose length is no multiple of the token size raises an error.
+
+    Tasks open files with ``open_file``, which takes a path as Spark lists it and
+    returns a binary file that can seek. The default serves the file systems of
+    pyarrow, S3 under ``s3a:`` too; pass one of your own for other stores.
     """
     width = np.dtype(token_type).itemsize
     if block_bytes <= 0 or block_bytes % width:
@@ -69,7 +84,7 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int,
         F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long"))).alias("start"))
     saved = scratch_folder(spark, "token-blocks")
     (blocks.repartition(min(count or 1, MOST_TASKS))
-     .mapInArrow(_scan_blocks(separator, token_type, block_bytes),
+     .mapInArrow(_scan_blocks(separator, token_type, block_bytes, open_file),
                  "path string, block long, ends array<long>, after long").write.parquet(saved))
     scanned = spark.read.parquet(saved)
 

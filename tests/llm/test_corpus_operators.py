@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,6 +333,19 @@ def test_token_counts_across_blocks(spark, tmp_path, block_bytes):
         ("a", 0, 0, 1), ("a", 1, 2, 2), ("a", 2, 5, 0), ("a", 3, 6, 3), ("c", 0, 0, 3), ("d", 0, 0, 0)]
 
 
+def test_token_files_open_by_uri_or_by_the_callers_function(spark, tmp_path, monkeypatch):
+    (tmp_path / "a").write_bytes(np.array([1, 9, 2, 3, 9], "<u2").tobytes())
+    asked = []
+    monkeypatch.setattr(token_files.pyarrow.fs, "FileSystem", type("Asked", (), {
+        "from_uri": staticmethod(lambda uri: asked.append(uri) or (pyarrow.fs.LocalFileSystem(), str(tmp_path / "a")))}))
+    for uri in ("s3a://bucket/a", "file:/a", "abfss://box@host/a"):
+        token_files.open_by_uri(uri).close()
+    assert asked == ["s3://bucket/a", "file:/a", "abfss://box@host/a"]
+    found = token_files.document_token_counts(
+        spark, str(tmp_path), 9, block_bytes=4, open_file=lambda path: open(path.removeprefix("file:"), "rb"))
+    assert sorted((r.document, r.n_tokens) for r in found.collect()) == [(0, 1), (1, 2)]
+
+
 def test_lexicon_allows_one_edit_and_reads_context():
     matcher = toxicity.LexiconMatcher([("badword", True, 4.0), ("vile", False, 3.0)])
     for word in ("badword", "badwrd", "baddword", "bedword", "vile", "vilest"):
