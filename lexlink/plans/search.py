@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlink.functions.text import lower_root, normalize, tokens_of
@@ -15,6 +15,8 @@ from lexlink.sources.tables import table
 
 # Small row groups, so that a lookup reads few rows beside the word's own.
 INDEX_GROUP_BYTES = 8 << 20
+# First words of a title that a place must share before the whole title is compared.
+_START_WORDS = 3
 
 
 def prose_index(lines: DataFrame) -> DataFrame:
@@ -60,38 +62,45 @@ def title_mentions(titles: DataFrame, prose: DataFrame, delimiters: str | DataFr
 
     A title is mentioned where all its words stand together, in order and in any case,
     within one line of ``prose(doc_id, line)``. Mentions may overlap. At each word of the
-    prose only the lengths of titles that begin with it are tried, so a frequent word
-    meets one row and never all its titles.
+    prose only the lengths of titles that begin with the same few words are tried, and
+    only the place of that word is compared with the titles, never the rest of its line.
     """
     spark = prose.sparkSession
     words = F.filter(F.transform(tokens_of("line", X.title_pattern(delimiters)), normalize), lambda w: w != "")
-    saved = scratch_folder(spark, "title-words")
+    saved, saved_lines = scratch_folder(spark, "title-words"), scratch_folder(spark, "prose-words")
     # No word holds a line break, so joined by them the words stay apart.
     (titles.select(words.alias("w")).where("size(w) > 0")
-     .select(F.array_join("w", "\n").alias("phrase"), F.col("w")[0].alias("first"), F.size("w").alias("length"))
+     .select(F.array_join("w", "\n").alias("phrase"), _start("w", 1, _START_WORDS).alias("start"), F.size("w").alias("length"))
      .distinct().write.parquet(saved))
     known = spark.read.parquet(saved)
-    longest = known.agg(F.max("length")).first()[0] or 0
-    lengths = known.groupBy("first").agg(F.collect_set("length").alias("lengths"))
+    lengths = known.groupBy("start").agg(F.collect_set("length").alias("lengths"))
+    (prose.select("doc_id", words.alias("w")).where("size(w) > 0")
+     .select(F.monotonically_increasing_id().alias("row"), "doc_id", "w").write.parquet(saved_lines))
+    lines = spark.read.parquet(saved_lines)
 
+    starts = F.array_distinct(F.array(*[_start("w", F.col("at") + 1, n) for n in range(1, _START_WORDS + 1)]))
     places = (
-        prose.select("doc_id", words.alias("w")).where("size(w) > 0")
-        .select("doc_id", "w", F.posexplode("w").alias("at", "first"))
-        .select("doc_id", "first", F.slice("w", F.col("at") + 1, F.lit(longest)).alias("rest"))
+        lines.select("row", "w", F.explode(F.sequence(F.lit(0), F.size("w") - 1)).alias("at"))
+        .select("row", "at", F.explode(starts).alias("start"))
+        .join(broadcast_if_small(lengths), "start").select("row", "at", F.explode("lengths").alias("length"))
     )
     phrases = (
-        places.join(broadcast_if_small(lengths), "first")
-        .select("doc_id", "rest", F.explode("lengths").alias("length")).where("length <= size(rest)")
-        .select("doc_id", F.array_join(F.slice("rest", F.lit(1), F.col("length")), "\n").alias("phrase"))
+        places.join(lines, "row").where("at + length <= size(w)")
+        .select("doc_id", F.array_join(F.slice("w", F.col("at") + 1, F.col("length")), "\n").alias("phrase"))
     )
     return (
-        phrases.join(broadcast_if_small(known.select("phrase")), "phrase", "left_semi")
-        .groupBy("phrase", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+        phrases.groupBy("phrase", "doc_id").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("phrase").agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("docs"))
+        .join(broadcast_if_small(known.select("phrase")), "phrase", "left_semi")
         .select(F.translate("phrase", "\n", " ").alias("title"), "mentions", "docs")
     )
 
 
+def _start(words: str, at: int | Column, n: int) -> Column:
+    """A number for the ``n`` words from place ``at`` (from 1) on, or for those that are left."""
+    return F.xxhash64(F.slice(words, at, n))
+
+
 # ---------------------------------------------------------------- table folders
 
 def prose_index_from_tables(spark: SparkSession, folder: str) -> DataFrame:

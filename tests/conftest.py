@@ -46,3 +46,24 @@ def rows(df, *cols):
     """Collected rows as plain tuples, in the frame's order."""
     picked = df.select(*cols) if cols else df
     return [tuple(r) for r in picked.collect()]
+
+
+def exchanged_bytes(spark, make) -> int:
+    """Bytes that the shuffles of the DataFrame from ``make()`` carry, saved steps before it left out."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = make()
+        df.collect()
+        todo, total = [df._jdf.queryExecution().executedPlan()], 0
+        while todo:
+            node = todo.pop()
+            if node.nodeName() == "Exchange":
+                total += node.metrics().apply("dataSize").value()
+            children = node.children()
+            todo += [children.apply(i) for i in range(children.size())]
+        return total
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexlink.plans import search as P
-from tests.conftest import rows
+from tests.conftest import exchanged_bytes, rows
 
 LINES = "doc_id long, line_no int, line_id long, line string"
 
@@ -46,6 +46,14 @@ def test_mentions_overlap_and_ignore_case(spark):
     assert rows(P.title_mentions(titles.limit(0), prose, " ")) == []
 
 
+def test_frequent_words_do_not_meet_all_their_titles(spark, monkeypatch):
+    monkeypatch.setattr(P, "broadcast_if_small", lambda df: df)
+    titles = spark.createDataFrame([("the " + " ".join(f"word{i}" for i in range(n)),) for n in range(1, 60)], "line string")
+    prose = spark.createDataFrame([(1, "the " * 200 + "word0 word1")], "doc_id long, line string")
+    assert sorted(rows(P.title_mentions(titles, prose, " "))) == [("the word0", 1, 1), ("the word0 word1", 1, 1)]
+    assert exchanged_bytes(spark, lambda: P.title_mentions(titles, prose, " ")) < 200_000
+
+
 @pytest.mark.parametrize("part", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("job, sql", [(P.prose_index_from_tables, P.PROSE_INDEX_SQL),
                                       (P.title_mentions_from_tables, P.TITLE_MENTIONS_SQL)], ids=["index", "mentions"])
