@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexlink.operators import graph as G
 from lexlink.plans.links import LEAGUE_INT_CTE, LINK_ROWS_CTE
-from lexlink.runtime import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage, scratch_folder
+from lexlink.runtime import DEFAULT_BROADCAST_ROWS, ROWS_COMPARED_AT_ONCE, broadcast_if_small, cut_lineage, scratch_folder
 from lexlink.sources.tables import read_league_tokens, table
 
 # How likely a reader follows a link of the page instead of opening any page at random.
@@ -107,17 +107,18 @@ def related_pages(adj: DataFrame, league: DataFrame, n: int = COMPANIONS) -> Dat
 
     ``cnt`` is the number of crawl rows that list both; a target repeated within
     a row counts once, and the greater page wins a tie. Only pairs with a member
-    are formed, and they are counted before any of them is shuffled.
+    are formed, and they are dealt out to as many tasks as their number asks for.
     """
     members = broadcast_if_small(league.select(F.col("page").alias("member")).distinct())
+    listed = _saved(adj.select(F.array_distinct("targets").alias("targets")).where("size(targets) > 1"), "listed-pages")
     pairs = (
-        adj.select(F.array_distinct("targets").alias("targets"))
-        .select("targets", F.explode("targets").alias("member"))
+        listed.select("targets", F.explode("targets").alias("member"))
         .join(members, "member", "left_semi")
         .select("member", F.explode("targets").alias("page"))
         .where("page <> member")
     )
-    counts = pairs.groupBy("member", "page").agg(F.count(F.lit(1)).alias("cnt"))
+    dealt = pairs.repartition(1 + pairs.count() // ROWS_COMPARED_AT_ONCE, "member", "page")
+    counts = dealt.groupBy("member", "page").agg(F.count(F.lit(1)).alias("cnt"))
     place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("cnt"), F.desc("page")))
     return counts.withColumn("place", place).where(F.col("place") <= n).select("member", "page", "cnt")
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType
 # Side tables (stop lists, leagues, small histograms) within both bounds are broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 << 20
+# Rows with mostly different keys that one task groups; it holds every key in memory.
+ROWS_COMPARED_AT_ONCE = 1_000_000
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -108,3 +108,11 @@ def test_job_matches_reference_sql(spark, data_dir, part, job, sql):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{part}/{name}.parquet'")
     found = sorted(rows(job(spark, f"{data_dir}/{part}")))
     assert found and found == sorted(con.sql(sql).fetchall())
+
+
+def test_companions_are_counted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_COMPARED_AT_ONCE", 2)
+    adj = adjacency(spark, [(9, [1, 2, 2]), (9, [1, 2, 3]), (8, [1]), (7, [2, 3]), (7, [1, 4, 5])])
+    found = P.related_pages(adj, spark.createDataFrame([(1,), (6,)], "page long"))
+    assert sorted(rows(found)) == [(1, 2, 2), (1, 3, 1), (1, 4, 1), (1, 5, 1)]
+    assert ", 3), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
