@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexlink.operators import graph as G
 from lexlink.operators.ranking import running_total
 from lexlink.plans.links import LINK_ROWS_CTE
-from lexlink.runtime import scratch_folder
+from lexlink.runtime import ROWS_COMPARED_AT_ONCE, scratch_folder
 from lexlink.sources.tables import table
 
 _HOUR_MICROS = 3_600_000_000
@@ -39,7 +39,10 @@ def crawl_visits(lines: DataFrame) -> DataFrame:
     counts its distinct rows, ``links`` the distinct targets of all of them. Rows of
     one hour always belong to one visit, so visits are put together from hours.
     """
-    rows = _dated_rows(lines)
+    saved = scratch_folder(lines.sparkSession, "dated-rows")
+    _dated_rows(lines).withColumn("targets", F.array_distinct("targets")).write.parquet(saved)
+    rows = lines.sparkSession.read.parquet(saved)
+    count = rows.agg(F.sum(F.size("targets") + 1)).first()[0] or 0
     hours = rows.groupBy("src", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     in_order = Window.partitionBy("src").orderBy("hour")
     goes_on = F.col("first") <= F.lag("last").over(in_order) + F.expr("interval 1 hour")
@@ -47,11 +50,19 @@ def crawl_visits(lines: DataFrame) -> DataFrame:
         hours.select("src", "hour", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first")).alias("start"))
         .select(F.col("src").alias("v_src"), F.col("hour").alias("v_hour"), F.max("start").over(in_order).alias("started_at"))
     )
+    placed = rows.join(visits, (F.col("src") == F.col("v_src")) & (F.col("hour") == F.col("v_hour"))).select(
+        "src", "started_at", "at", "line_id", "targets")
+    # A row's first mark tells its id and time, the others one target each.
+    ids = F.struct(F.lit(True).alias("is_line"), F.col("line_id").alias("id"))
+    found = F.transform("targets", lambda t: F.struct(F.lit(False).alias("is_line"), t.alias("id")))
+    marks = placed.select("src", "started_at", "at", F.inline(F.concat(F.array(ids), found)))
+    # Few marks repeat, so they are dealt out before they are compared, to as many tasks as their number asks for.
+    key = ["src", "started_at", "is_line", "id"]
     return (
-        rows.join(visits, (F.col("src") == F.col("v_src")) & (F.col("hour") == F.col("v_hour")))
-        .select("src", "started_at", "at", "line_id", F.explode_outer("targets").alias("dst"))
+        marks.repartition(1 + count // ROWS_COMPARED_AT_ONCE, *key).groupBy(*key).agg(F.max("at").alias("at"))
         .groupBy("src", "started_at")
-        .agg(F.max("at").alias("ended_at"), F.count_distinct("line_id").alias("lines"), F.count_distinct("dst").alias("links"))
+        .agg(F.max("at").alias("ended_at"), F.count_if(F.expr("is_line and id is not null")).alias("lines"),
+             F.count_if(~F.col("is_line")).alias("links"))
     )
 
 

@@ -35,6 +35,12 @@ def test_visits_split_after_more_than_an_hour(spark):
     assert rows(P.crawl_visits(lines.limit(0))) == []
 
 
+def test_links_of_visits_are_dealt_out_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_COMPARED_AT_ONCE", 2)
+    plan = P.crawl_visits(crawl(spark, [(1, "1: 2 3 4", 0)]))._jdf.queryExecution().executedPlan().toString()
+    assert ", 3), REPARTITION_BY_NUM" in plan and "Expand" not in plan
+
+
 def test_live_links_follow_the_newest_rows(spark):
     lines = crawl(spark, [
         (1, "1: 2 3 3", 0), (3, "1: 3 4", 10), (2, "1: 9", 10), (4, "2: 2", 10), (3, "1: 3 4", 10),
