@@ -48,6 +48,10 @@ def rows(df, *cols):
     return [tuple(r) for r in picked.collect()]
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def exchanged_bytes(spark, make) -> int:
     """Bytes that the shuffles of the DataFrame from ``make()`` carry, saved steps before it left out."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
