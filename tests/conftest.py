@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from lexlink.operators import packed
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,6 +54,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rounds_of(monkeypatch) -> list[str]:
+    """The plans of all rounds over packed links from now on."""
+    plans, kept = [], packed.cut_lineage
+    monkeypatch.setattr(packed, "cut_lineage", lambda df: plans.append(plan_of(df)) or kept(df))
+    return plans
+
+
 def exchanged_bytes(spark, make) -> int:
     """Bytes that the shuffles of the DataFrame from ``make()`` carry, saved steps before it left out."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
