@@ -8,12 +8,15 @@ aggregation; side tables are broadcast only after their size is checked.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexlink.operators import graph as G
+from lexlink.operators.packed import gather, pack_links, saved
 from lexlink.plans.links import LEAGUE_INT_CTE, LINK_ROWS_CTE
-from lexlink.runtime import DEFAULT_BROADCAST_ROWS, ROWS_COMPARED_AT_ONCE, broadcast_if_small, cut_lineage, scratch_folder
+from lexlink.runtime import ROWS_COMPARED_AT_ONCE, broadcast_if_small, cut_lineage
 from lexlink.sources.tables import read_league_tokens, table
 
 # How likely a reader follows a link of the page instead of opening any page at random.
@@ -23,13 +26,7 @@ TOLERANCE = 1e-9
 COMPANIONS = 10
 # Rounds after which the pages reached so far are saved as one table, and links to them are left out.
 _ROUNDS_KEPT = 4
-
-
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the checkpoint folder and read from there."""
-    path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+_SCORES = "source long, score binary, links binary, loose double, change double"
 
 
 def page_rank(adj: DataFrame, follow: float = FOLLOW, tolerance: float = TOLERANCE) -> DataFrame:
@@ -39,41 +36,54 @@ def page_rank(adj: DataFrame, follow: float = FOLLOW, tolerance: float = TOLERAN
     without links the reader goes anywhere. Scores sum to 1; a crawl without
     pages gives no rows.
 
-    Every page has the same basic score, and linked pages have a share of their
-    sources' scores on top. Only the latter is kept as a table from round to
-    round; the basic score is what is missing to 1, spread over all pages.
+    The links are packed once. Each round passes on the scores of the one before and saves
+    two numbers for each page.
     """
-    counted = _saved(adj.select("src", F.explode_outer("targets").alias("dst"))
-                     .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "counted-links")
-    pages = _saved(counted.select(F.col("src").alias("page")).union(counted.select("dst"))
-                   .where("page is not null").distinct(), "pages")
-    count = pages.count()
-    out = broadcast_if_small(counted.where("dst is not null").groupBy(F.col("src").alias("o_src"))
-                             .agg(F.sum("n").alias("links")))
-    links = _saved(counted.where("dst is not null").join(out, F.col("src") == F.col("o_src"))
-                   .select("src", "dst", (F.col("n") / F.col("links")).alias("share")), "link-shares")
-
-    gained = pages.limit(0).select("page", F.lit(0.0).alias("gain"), F.lit(0.0).alias("before"))
-    basic, change = 1 / max(count, 1), 1.0
-    least = (1 - follow) / max(count, 1)
+    listed = saved(adj.select("src", F.explode_outer("targets").alias("dst")), "listed-links")
+    pages = listed.select("src").union(listed.select("dst")).toDF("page").where("page is not null").distinct()
+    packed = pack_links(pages, listed.where("dst is not null").select(F.col("dst").alias("page"), F.col("src").alias("other")))
+    count, size = packed.count, packed.size
+    out = listed.groupBy(F.col("src").alias("page")).agg(F.count("dst").alias("links"))
+    scores = cut_lineage(
+        packed.numbers.join(out, "page", "left")
+        .select(F.expr(f"number div {size}").alias("source"), "number", F.coalesce("links", F.lit(0)).alias("links"))
+        .groupBy("source").applyInArrow(_first_scores(count), _SCORES))
+    change = 1.0
     while count and change > tolerance:
-        scores = gained.select(F.col("page").alias("s_page"), "gain")
-        # One row of two numbers for each page at most, so the number of pages bounds its size.
-        scores = F.broadcast(scores) if count <= DEFAULT_BROADCAST_ROWS else scores
-        passed = links.join(scores, F.col("src") == F.col("s_page"), "left").select(
-            F.col("dst").alias("page"),
-            (follow * F.col("share") * (F.coalesce("gain", F.lit(0.0)) + basic)).alias("gain"), F.lit(0.0).alias("before"))
-        # The last round's gains join the sum as their own column, which saves a join to compare them.
-        gained = cut_lineage(passed.union(gained.select("page", F.lit(0.0), "gain"))
-                             .groupBy("page").agg(F.sum("gain").alias("gain"), F.sum("before").alias("before")))
-        # No score is below the least one, so this change is an upper bound.
-        moved = F.abs(F.col("gain") - F.col("before")) / (F.col("gain") + least)
-        total, moved = gained.agg(F.coalesce(F.sum("gain"), F.lit(0.0)), F.coalesce(F.max(moved), F.lit(0.0))).first()
-        now = (1 - total) / count
-        change, basic = moved + abs(now - basic) / least, now
-    gains = gained.select(F.col("page").alias("g_page"), "gain")
-    return pages.join(gains, F.col("page") == F.col("g_page"), "left").select(
-        "page", (F.coalesce("gain", F.lit(0.0)) + basic).alias("score"))
+        loose = scores.agg(F.sum("loose")).first()[0]
+        basic = (1 - follow + follow * loose) / count
+        scores = gather(packed, scores, _next_scores(count, size, basic, follow), _SCORES)
+        change = scores.agg(F.max("change")).first()[0]
+    return packed.unpacked(scores, "score", "score", "float64", "double")
+
+
+def _first_scores(count: int):
+    """The same score for every page of a part, with its number of links."""
+    def first(pages: pa.Table) -> pa.Table:
+        links = pages.sort_by("number")["links"].to_numpy()
+        return pa.Table.from_pylist([{
+            "source": pages["source"][0].as_py(), "score": np.full(len(links), 1 / count).tobytes(), "links": links.tobytes(),
+            "loose": np.count_nonzero(links == 0) / count, "change": 1.0}])
+
+    return first
+
+
+def _next_scores(count: int, size: int, basic: float, follow: float):
+    """For one part: the basic score and what each page gets from the pages that link to it."""
+    def scored(part, rows):
+        gained = np.zeros(min(size, count - part * size))
+        for row in rows:
+            page, first, other = (np.frombuffer(row[c], np.int32) for c in ("page", "first", "other"))
+            score, links = np.frombuffer(row["score"]), np.frombuffer(row["links"], np.int64)
+            if row["source"] == part:
+                before, own = score, links
+            if len(page):
+                gained[page] += np.add.reduceat((score / np.maximum(links, 1))[other], first)
+        score = basic + follow * gained
+        return {"source": part, "score": score.tobytes(), "links": own.tobytes(), "loose": float(score[own == 0].sum()),
+                "change": float((np.abs(score - before) / score).max())}
+
+    return scored
 
 
 def league_distance(adj: DataFrame, league: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def league_distance(adj: DataFrame, league: DataFrame) -> DataFrame:
     that the crawl does not mention get no row. Each round follows the links of
     the pages found in the round before, so every link is followed once.
     """
-    rows = _saved(adj.select("src", F.explode_outer("targets").alias("dst")).distinct(), "distinct-links")
+    rows = saved(adj.select("src", F.explode_outer("targets").alias("dst")).distinct(), "distinct-links")
     links = rows.where("dst <> src")
     pages = rows.select(F.col("src").alias("page")).union(rows.select("dst")).where("page is not null").distinct()
     newest = cut_lineage(league.select("page", F.lit(0).cast("bigint").alias("distance")).distinct())
@@ -96,9 +106,9 @@ def league_distance(adj: DataFrame, league: DataFrame) -> DataFrame:
                              .select("page", F.lit(step).cast("bigint").alias("distance")))
         reached = reached.union(newest)
         if step % _ROUNDS_KEPT == 0:
-            reached = _saved(reached, "reached-pages")
+            reached = saved(reached, "reached-pages")
             known = reached.select(F.col("page").alias("dst"))
-            links = _saved(links.join(known, "dst", "left_anti"), "open-links")
+            links = saved(links.join(known, "dst", "left_anti"), "open-links")
     return pages.join(reached, "page", "left").select("page", "distance")
 
 
@@ -110,7 +120,7 @@ def related_pages(adj: DataFrame, league: DataFrame, n: int = COMPANIONS) -> Dat
     are formed, and they are dealt out to as many tasks as their number asks for.
     """
     members = broadcast_if_small(league.select(F.col("page").alias("member")).distinct())
-    listed = _saved(adj.select(F.array_distinct("targets").alias("targets")).where("size(targets) > 1"), "listed-pages")
+    listed = saved(adj.select(F.array_distinct("targets").alias("targets")).where("size(targets) > 1"), "listed-pages")
     pairs = (
         listed.select("targets", F.explode("targets").alias("member"))
         .join(members, "member", "left_semi")

@@ -13,7 +13,7 @@ from lexlink.operators import graph as G
 from lexlink.plans import keywords as K
 from lexlink.plans import surfing as P
 from lexlink.sources.tables import read_league_tokens, table
-from tests.conftest import rows
+from tests.conftest import rounds_of, rows
 
 # Sources with their targets: repeated links, a self-link, pages without links, an island.
 CRAWL = [(1, [2, 3, 3]), (2, [2, 1]), (3, []), (5, [6]), (6, [5]), (1, [4])]
@@ -55,6 +55,13 @@ def test_page_scores_solve_their_equations(spark, data_dir):
     check_scores(dict(rows(P.page_rank_from_tables(spark, folder))), accepted_rows(spark, folder))
 
 
+def test_rounds_of_scores_shuffle_nothing(spark, monkeypatch):
+    monkeypatch.setattr("lexlink.operators.packed.PAGES_OF_A_PART", 3)
+    plans = rounds_of(monkeypatch)
+    check_scores(dict(rows(P.page_rank(adjacency(spark, CRAWL)))), CRAWL)
+    assert len(plans) > 3 and not any("Exchange" in plan for plan in plans[1:])
+
+
 def test_distances_match_a_breadth_first_search(spark, data_dir):
     league = spark.createDataFrame([(2,), (2,), (99,)], "page long")
     assert dict(rows(P.league_distance(adjacency(spark, CRAWL), league))) == {
